@@ -1,0 +1,22 @@
+"""Plain SQL statements of the reports, for cross-checking in another engine.
+
+Each `sql/<report>.sql` file states one report's result over the store's
+tables registered under their own names, written independently of the Spark
+plans. They use DuckDB's dialect and exact integer arithmetic for percentages.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def statement(report: str) -> str:
+    """The SQL text stating `report`."""
+    return (SQL_DIR / f"{report}.sql").read_text()
+
+
+def reports() -> list[str]:
+    """Names of the reports that have a SQL statement."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
