@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import DEFAULT_AS_OF
 from shelfwise.plans import audits, baskets, customers, inventory, returns, sales
+from shelfwise.sources import layouts, store
 from shelfwise.sources.tables import read_store, typed_scan
+from shelfwise.sources.workspace import fresh_folder
 
 
 def _scan(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
@@ -239,3 +241,73 @@ def audit_column_bounds(spark: SparkSession, source: str) -> DataFrame:
 
 def integrity_audit_summary(spark: SparkSession, source: str) -> DataFrame:
     return audits.integrity_audit_summary(read_store(spark, source).by_name())
+
+
+# Loads and store build
+
+
+def _target(spark: SparkSession, target: str | None, purpose: str) -> str:
+    return target or fresh_folder(spark, purpose)
+
+
+def load_products(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    return store.load_from_source(spark, source, "products", _target(spark, target, "store"))
+
+
+def load_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    return store.load_from_source(spark, source, "customers", _target(spark, target, "store"))
+
+
+def load_customer_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    return store.load_from_source(spark, source, "customer_orders", _target(spark, target, "store"))
+
+
+def load_order_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    return store.load_from_source(spark, source, "order_items", _target(spark, target, "store"))
+
+
+def load_inventory_ledger(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    return store.load_from_source(spark, source, "inventory_ledger", _target(spark, target, "store"))
+
+
+def retail_store_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load all tables into a typed store with quarantine and layouts; return the per-table summary."""
+    folder = _target(spark, target, "store")
+    stored, summary = store.build_store(spark, source, folder)
+    layouts.write_all(spark, stored, folder)
+    return summary
+
+
+# Layouts and lookups
+
+
+def layout_orders_by_customer(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    (orders,) = _scan(spark, source, "customer_orders")
+    return layouts.layout_orders_by_customer(orders, _target(spark, target, "orders-by-customer"))
+
+
+def layout_ledger_by_date(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    (ledger,) = _scan(spark, source, "inventory_ledger")
+    return layouts.layout_ledger_by_date(ledger, _target(spark, target, "ledger-by-date"))
+
+
+def layout_ledger_by_product(
+    spark: SparkSession, source: str, buckets: int = 16, table: str = "ledger_by_product", target: str | None = None
+) -> DataFrame:
+    (ledger,) = _scan(spark, source, "inventory_ledger")
+    return layouts.layout_ledger_by_product(ledger, table, buckets, _target(spark, target, "ledger-by-product"))
+
+
+def layout_products_by_sku(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    (products,) = _scan(spark, source, "products")
+    return layouts.layout_products_by_sku(products, _target(spark, target, "products-by-sku"))
+
+
+def customer_order_lookup(spark: SparkSession, source: str, customer_id: int | None = 1) -> DataFrame:
+    (orders,) = _scan(spark, source, "customer_orders")
+    return layouts.customer_order_lookup(orders, customer_id)
+
+
+def product_sku_lookup(spark: SparkSession, source: str, sku: str | None = "SKU-0-000007") -> DataFrame:
+    (products,) = _scan(spark, source, "products")
+    return layouts.product_sku_lookup(products, sku)

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from shelfwise import jobs
-from shelfwise.plans import reference_sql
+from shelfwise import reference_sql
 from shelfwise.sources.schema import TABLES
 
 ORDERED = {
