@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import DEFAULT_AS_OF
-from shelfwise.plans import audits, baskets, customers, inventory, returns, sales
+from shelfwise.plans import audits, baskets, catalog, customers, inventory, reports, returns, sales
 from shelfwise.sources import layouts, store
 from shelfwise.sources.tables import read_store, typed_scan
 from shelfwise.sources.workspace import fresh_folder
@@ -311,3 +311,26 @@ def customer_order_lookup(spark: SparkSession, source: str, customer_id: int | N
 def product_sku_lookup(spark: SparkSession, source: str, sku: str | None = "SKU-0-000007") -> DataFrame:
     (products,) = _scan(spark, source, "products")
     return layouts.product_sku_lookup(products, sku)
+
+
+# SQL access and stored reports
+
+
+def register_analytics_views(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return catalog.register_analytics_views(spark, read_store(spark, source), as_of)
+
+
+def category_performance_sql(
+    spark: SparkSession,
+    source: str,
+    category: str | None = sales.ELECTRONICS,
+    start=sales.REPORT_START,
+    end=sales.REPORT_END,
+) -> DataFrame:
+    ledger, products = _scan(spark, source, "inventory_ledger", "products")
+    catalog.register_category_performance(spark, ledger, products)
+    return catalog.call_category_performance(spark, category, start, end)
+
+
+def retail_reports_refresh(spark: SparkSession, source: str, target: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.refresh_reports(spark, read_store(spark, source), _target(spark, target, "reports"), as_of)
