@@ -9,13 +9,16 @@ collapse on their ids.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import DEFAULT_AS_OF
 from shelfwise.plans import audits, baskets, catalog, customers, inventory, reports, returns, sales
 from shelfwise.sources import layouts, store
-from shelfwise.sources.tables import read_store, typed_scan
+from shelfwise.sources.tables import read_store, table_path, typed_scan
+from shelfwise.streaming import live
 from shelfwise.sources.workspace import fresh_folder
 
 
@@ -334,3 +337,84 @@ def category_performance_sql(
 
 def retail_reports_refresh(spark: SparkSession, source: str, target: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
     return reports.refresh_reports(spark, read_store(spark, source), _target(spark, target, "reports"), as_of)
+
+
+# Streams: each job runs its stream until it has caught up with the files at
+# `source`, then returns the result table. Checkpoints and outputs go to fresh
+# folders unless given, so a rerun with the same folders resumes.
+
+
+def _stream_folders(spark: SparkSession, purpose: str, target: str | None, checkpoint: str | None) -> tuple[str, str]:
+    base = fresh_folder(spark, purpose) if target is None or checkpoint is None else ""
+    return target or os.path.join(base, "out"), checkpoint or os.path.join(base, "checkpoint")
+
+
+def _ledger_stream(spark: SparkSession, source: str) -> DataFrame:
+    return live.table_stream(spark, table_path(source, "inventory_ledger"), "inventory_ledger")
+
+
+def ledger_stream_ingest(spark: SparkSession, source: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    out, ck = _stream_folders(spark, "ledger-ingest", target, checkpoint)
+    warehouses, products = _scan(spark, source, "warehouses", "products")
+    live.ingest(_ledger_stream(spark, source), "inventory_ledger", {"warehouses": warehouses, "products": products}, out, ck)
+    return live.read_ingested(spark, out, "inventory_ledger")
+
+
+def order_stream_ingest(spark: SparkSession, source: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    out, ck = _stream_folders(spark, "order-ingest", target, checkpoint)
+    (customers_table,) = _scan(spark, source, "customers")
+    orders = live.table_stream(spark, table_path(source, "customer_orders"), "customer_orders")
+    live.ingest(orders, "customer_orders", {"customers": customers_table}, out, ck)
+    return live.read_ingested(spark, out, "customer_orders")
+
+
+def stream_stock_on_hand(spark: SparkSession, source: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    out, ck = _stream_folders(spark, "stock-on-hand", target, checkpoint)
+    live.live_stock_on_hand(_ledger_stream(spark, source), out, ck)
+    return spark.read.parquet(out)
+
+
+def stream_daily_kpis(spark: SparkSession, source: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    out, ck = _stream_folders(spark, "daily-kpis", target, checkpoint)
+    (products,) = _scan(spark, source, "products")
+    live.live_daily_kpis(_ledger_stream(spark, source), products, out, ck)
+    return spark.read.parquet(out)
+
+
+def stream_daily_sales_trend(spark: SparkSession, source: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    out, ck = _stream_folders(spark, "daily-sales-trend", target, checkpoint)
+    live.live_daily_sales_trend(_ledger_stream(spark, source), out, ck)
+    return spark.read.parquet(out)
+
+
+def stream_returned_order_movements(
+    spark: SparkSession, source: str, target: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    out, ck = _stream_folders(spark, "returns-log", target, checkpoint)
+    (orders,) = _scan(spark, source, "customer_orders")
+    live.live_returned_order_movements(_ledger_stream(spark, source), orders, out, ck)
+    return spark.read.parquet(out)
+
+
+def stream_supplier_returns(spark: SparkSession, source: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    out, ck = _stream_folders(spark, "supplier-returns", target, checkpoint)
+    products, suppliers = _scan(spark, source, "products", "suppliers")
+    live.live_supplier_returns(_ledger_stream(spark, source), products, suppliers, out, ck)
+    return spark.read.parquet(out)
+
+
+def stream_dead_stock(
+    spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, target: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    out, ck = _stream_folders(spark, "dead-stock", target, checkpoint)
+    products, warehouses = _scan(spark, source, "products", "warehouses")
+    live.live_dead_stock(_ledger_stream(spark, source), products, warehouses, out, ck, as_of)
+    return spark.read.parquet(out)
+
+
+def stream_basket_pairs(spark: SparkSession, source: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    out, ck = _stream_folders(spark, "basket-pairs", target, checkpoint)
+    (products,) = _scan(spark, source, "products")
+    items = live.table_stream(spark, table_path(source, "order_items"), "order_items")
+    live.live_basket_pairs(items, products, out, ck)
+    return spark.read.parquet(out)

@@ -26,6 +26,11 @@ def _positions(ledger: DataFrame, where, copies: bool) -> DataFrame:
         where=where,
         copies=copies,
     )
+    return position_sums(mv)
+
+
+def position_sums(mv: DataFrame) -> DataFrame:
+    """Per (warehouse, product): net quantity, last sale and last movement."""
     return mv.groupBy("warehouse_id", "product_id").agg(
         F.sum(q()).alias("quantity"),
         F.max(F.when(is_sale(), F.col("transaction_date"))).alias("last_sale"),
@@ -79,6 +84,13 @@ def dead_stock(
     so it can be under `idle_days`, or negative.
     """
     pos = _positions(ledger, non_null("warehouse_id", "product_id"), copies)
+    return dead_stock_of_positions(pos, products, warehouses, as_of, idle_days)
+
+
+def dead_stock_of_positions(
+    pos: DataFrame, products: DataFrame, warehouses: DataFrame, as_of: TimeLike = DEFAULT_AS_OF, idle_days: int = 90
+) -> DataFrame:
+    """Dead stock from per-position sums: (warehouse_id, product_id, quantity, last_sale, last_movement)."""
     joined = pos.join(
         products.select("product_id", "product_name", "category", "unit_cost"), "product_id"
     ).join(warehouses.select("warehouse_id", "location_name"), "warehouse_id")

@@ -34,13 +34,21 @@ def supplier_returns(
     100, so it is a whole percent. Movements are summed per product first, so
     the distinct product count needs no second shuffle.
     """
-    per = (
-        movements(
-            ledger, ["product_id", "quantity_change", "transaction_type"], where=non_null("product_id"), copies=copies
-        )
-        .groupBy("product_id")
-        .agg(_sold().alias("sold"), _returned().alias("returned"))
+    mv = movements(
+        ledger, ["product_id", "quantity_change", "transaction_type"], where=non_null("product_id"), copies=copies
     )
+    return supplier_returns_of_products(product_sale_return_sums(mv), products, suppliers, min_units)
+
+
+def product_sale_return_sums(mv: DataFrame) -> DataFrame:
+    """Per product: the signed sums of sold and returned quantities (0 when none)."""
+    return mv.groupBy("product_id").agg(_sold().alias("sold"), _returned().alias("returned"))
+
+
+def supplier_returns_of_products(
+    per: DataFrame, products: DataFrame, suppliers: DataFrame, min_units: int = 50
+) -> DataFrame:
+    """The supplier report from per-product sums (product_id, sold, returned)."""
     joined = per.join(products.select("product_id", "supplier_id"), "product_id").join(
         suppliers.select("supplier_id", "supplier_name"), "supplier_id"
     )

@@ -176,6 +176,31 @@ def _kpi_terms(ledger: DataFrame, products: DataFrame, grain: list[Column], wher
     )
 
 
+def kpi_row_terms(rows: DataFrame) -> DataFrame:
+    """Row-level KPI terms of movements already joined to unit_price and unit_cost."""
+    sold = F.when(is_sale(), abs_q()).otherwise(F.lit(0))
+    return rows.select(
+        F.to_date("transaction_date").alias("report_date"),
+        (F.when(is_sale(), abs_q() * F.col("unit_price")).otherwise(F.lit(0))).alias("revenue_term"),
+        (F.when(is_sale(), abs_q() * F.col("unit_cost")).otherwise(F.lit(0))).alias("cost_term"),
+        F.when(is_return(), q()).otherwise(F.lit(0)).alias("returned"),
+        sold.alias("sold"),
+    )
+
+
+def kpis_of_terms(terms: DataFrame) -> DataFrame:
+    """The daily dashboard from KPI terms (report_date, revenue_term, cost_term, returned, sold)."""
+    return _kpis(terms, ["report_date"], "report_date", [])
+
+
+def trend_of_daily_sums(daily: DataFrame) -> DataFrame:
+    """The daily sales trend from (sale_date, signed_units) sums of sales."""
+    units = daily.select("sale_date", F.abs(F.col("signed_units")).alias("units"))
+    return _trend(units, "sale_date", []).select(
+        "sale_date", count(F.col("units")).alias("units"), "moving_avg_units", "trend"
+    )
+
+
 def _kpis(terms: DataFrame, keys: list[str], date_key: str, partition: list[str]) -> DataFrame:
     day = terms.groupBy(*keys).agg(
         F.sum("revenue_term").alias("revenue"),

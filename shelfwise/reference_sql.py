@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-SQL_DIRS = (_HERE / "plans" / "sql", _HERE / "sources" / "sql")
+SQL_DIRS = (_HERE / "plans" / "sql", _HERE / "sources" / "sql", _HERE / "streaming" / "sql")
 
 
 def _files() -> dict[str, Path]:

@@ -141,6 +141,24 @@ def validate(df: DataFrame, table: str, parents: dict[str, DataFrame] | None = N
     return Validated(table, accepted, rejected)
 
 
+def validate_batch(df: DataFrame, table: str, parents: dict[str, DataFrame] | None = None) -> Validated:
+    """Size, check and link rules for an arriving batch whose repeats are already dropped.
+
+    Key uniqueness across batches is kept by the stream's de-duplication, not here.
+    """
+    rows = apply_defaults(df, table).withColumn(RULE, F.lit(None).cast(T.StringType()))
+    rows = _first_rule(rows, "primary_key", F.col(TABLES[table].key).isNull())
+    rows = _size_rules(rows, table)
+    rows = _check_rules(rows, table)
+    rows = _link_rules(rows, table, parents or {})
+    spec = TABLES[table]
+    return Validated(
+        table,
+        rows.where(F.col(RULE).isNull()).select(*spec.columns),
+        rows.where(F.col(RULE).isNotNull()).select(F.lit(table).alias("table_name"), F.col(RULE).alias("rule"), *spec.columns),
+    )
+
+
 def write_table(df: DataFrame, path: str, table: str) -> None:
     """Write one typed table, replacing any earlier copy. The ledger is split by month."""
     if table == "inventory_ledger":
