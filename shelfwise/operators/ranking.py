@@ -134,8 +134,15 @@ def ordered_prefix(
     buckets = max(1, min(max_buckets, -(-n // rows_per_bucket)))
     dtypes = {f.name: f.dataType for f in base.schema.fields}
     splits = split_points(base, order, buckets, n=n)
-    tagged = base.withColumn("_bucket", bucket_of(order, dtypes, splits) if splits else F.lit(0))
     w = F.col(weight) if weight else F.lit(1).cast(T.LongType())
+    if not splits:
+        # At most `rows_per_bucket` rows: one ordered window is the whole job.
+        running = Window.orderBy(*_sort_columns(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = base.withColumn(prefix, F.coalesce(F.sum(w).over(running), F.lit(0)))
+        if total:
+            out = out.withColumn(total, F.sum(w).over(Window.partitionBy()))
+        return out
+    tagged = base.withColumn("_bucket", bucket_of(order, dtypes, splits))
     totals = tagged.groupBy("_bucket").agg(F.sum(w).alias("_bucket_total"))
     by_bucket = Window.orderBy("_bucket")
     offsets = totals.select(

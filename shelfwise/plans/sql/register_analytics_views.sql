@@ -1,0 +1,208 @@
+-- Column and row counts of the eleven analytic views.
+SELECT 'stock_valuation' AS view_name, CAST(5 AS BIGINT) AS column_count, CAST(count(*) AS BIGINT) AS row_count
+FROM (
+WITH l AS (SELECT DISTINCT * FROM inventory_ledger)
+SELECT w.location_name, p.product_name, p.sku,
+       CAST(sum(l.quantity_change) AS BIGINT) AS quantity,
+       CAST(CAST(sum(l.quantity_change) AS BIGINT) * p.unit_cost AS DECIMAL(38,2)) AS stock_value
+FROM l
+JOIN products p ON l.product_id = p.product_id
+JOIN warehouses w ON l.warehouse_id = w.warehouse_id
+WHERE l.transaction_date <= TIMESTAMP '2024-07-01 00:00:00'
+GROUP BY w.location_name, p.product_name, p.sku, p.unit_cost
+HAVING sum(l.quantity_change) > 0
+) AS stock_valuation_rows
+UNION ALL
+SELECT 'rfm_segments' AS view_name, CAST(6 AS BIGINT) AS column_count, CAST(count(*) AS BIGINT) AS row_count
+FROM (
+WITH stats AS (
+    SELECT c.customer_id, c.first_name, c.last_name,
+           date_diff('day', CAST(max(o.order_date) AS DATE), DATE '2024-07-01') AS recency_days,
+           count(o.order_id) AS order_count,
+           sum(o.total_amount) AS total_spend
+    FROM customers c JOIN customer_orders o ON c.customer_id = o.customer_id
+    WHERE o.status <> 'CANCELLED'
+    GROUP BY c.customer_id, c.first_name, c.last_name
+), scored AS (
+    SELECT *,
+           ntile(4) OVER (ORDER BY recency_days DESC NULLS LAST, customer_id) AS r,
+           ntile(4) OVER (ORDER BY order_count ASC NULLS FIRST, customer_id) AS f,
+           ntile(4) OVER (ORDER BY total_spend ASC NULLS FIRST, customer_id) AS m
+    FROM stats
+)
+SELECT first_name, last_name,
+       CAST(recency_days AS BIGINT) AS recency_days,
+       CAST(order_count AS BIGINT) AS order_count,
+       CAST(total_spend AS DECIMAL(38,2)) AS total_spend,
+       CASE WHEN r = 4 AND f = 4 AND m = 4 THEN 'CHAMPION'
+            WHEN r = 1 THEN 'LOST'
+            WHEN f = 4 THEN 'LOYAL'
+            ELSE 'STANDARD' END AS segment
+FROM scored
+) AS rfm_segments_rows
+UNION ALL
+SELECT 'supplier_returns' AS view_name, CAST(5 AS BIGINT) AS column_count, CAST(count(*) AS BIGINT) AS row_count
+FROM (
+WITH l AS (SELECT DISTINCT * FROM inventory_ledger), g AS (
+    SELECT s.supplier_name,
+           count(DISTINCT p.product_id) AS products_supplied,
+           abs(sum(CASE WHEN l.transaction_type = 'SALE' THEN l.quantity_change ELSE 0 END)) AS units_sold,
+           sum(CASE WHEN l.transaction_type = 'RETURN' THEN l.quantity_change ELSE 0 END) AS units_returned
+    FROM suppliers s
+    JOIN products p ON s.supplier_id = p.supplier_id
+    JOIN l ON p.product_id = l.product_id
+    GROUP BY s.supplier_name
+)
+SELECT supplier_name,
+       CAST(products_supplied AS BIGINT) AS products_supplied,
+       CAST(units_sold AS BIGINT) AS units_sold,
+       CAST(units_returned AS BIGINT) AS units_returned,
+       CASE WHEN (units_sold) = 0 THEN NULL ELSE CAST(sign(CAST((units_returned) * 100 AS HUGEINT)) * sign(CAST((units_sold) * 100 AS HUGEINT)) * ((abs(CAST((units_returned) * 100 AS HUGEINT)) * 200 + abs(CAST((units_sold) * 100 AS HUGEINT))) // (2 * abs(CAST((units_sold) * 100 AS HUGEINT)))) AS DECIMAL(38,2)) END AS return_rate_pct
+FROM g
+WHERE units_sold > 50
+) AS supplier_returns_rows
+UNION ALL
+SELECT 'returned_order_movements' AS view_name, CAST(6 AS BIGINT) AS column_count, CAST(count(*) AS BIGINT) AS row_count
+FROM (
+WITH l AS (SELECT DISTINCT * FROM inventory_ledger)
+SELECT o.order_id, o.order_date, o.status AS order_status,
+       l.transaction_type, l.quantity_change, l.transaction_date
+FROM customer_orders o JOIN l ON o.order_id = l.reference_id
+WHERE o.status = 'RETURNED'
+) AS returned_order_movements_rows
+UNION ALL
+SELECT 'basket_pairs' AS view_name, CAST(3 AS BIGINT) AS column_count, CAST(count(*) AS BIGINT) AS row_count
+FROM (
+WITH i AS (SELECT DISTINCT * FROM order_items)
+SELECT p1.product_name AS name_a, p2.product_name AS name_b, CAST(count(*) AS BIGINT) AS frequency
+FROM i a
+JOIN i b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN products p1 ON a.product_id = p1.product_id
+JOIN products p2 ON b.product_id = p2.product_id
+GROUP BY a.product_id, b.product_id, p1.product_name, p2.product_name
+) AS basket_pairs_rows
+UNION ALL
+SELECT 'product_profitability' AS view_name, CAST(7 AS BIGINT) AS column_count, CAST(count(*) AS BIGINT) AS row_count
+FROM (
+WITH l AS (SELECT DISTINCT * FROM inventory_ledger), g AS (
+    SELECT p.category, p.product_name, p.unit_price, p.unit_cost,
+           abs(sum(l.quantity_change)) AS units_sold,
+           sum(abs(l.quantity_change) * p.unit_price) AS revenue,
+           sum(abs(l.quantity_change) * p.unit_cost) AS cost,
+           sum(abs(l.quantity_change) * (p.unit_price - p.unit_cost)) AS profit
+    FROM l JOIN products p ON l.product_id = p.product_id
+    WHERE l.transaction_type = 'SALE'
+    GROUP BY p.category, p.product_name, p.unit_price, p.unit_cost
+)
+SELECT category, product_name,
+       CAST(units_sold AS BIGINT) AS units_sold,
+       CAST(revenue AS DECIMAL(38,2)) AS revenue,
+       CAST(cost AS DECIMAL(38,2)) AS cost,
+       CAST(profit AS DECIMAL(38,2)) AS profit,
+       CASE WHEN (unit_price) = 0 THEN NULL ELSE CAST(CAST(sign(CAST((unit_price - unit_cost) * 100 AS HUGEINT)) * sign(CAST((unit_price) * 100 AS HUGEINT)) * ((abs(CAST((unit_price - unit_cost) * 100 AS HUGEINT)) * 20000 + abs(CAST((unit_price) * 100 AS HUGEINT))) // (2 * abs(CAST((unit_price) * 100 AS HUGEINT)))) AS DECIMAL(20,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(38,2)) END AS margin_pct
+FROM g
+WHERE units_sold > 10
+) AS product_profitability_rows
+UNION ALL
+SELECT 'daily_sales_trend' AS view_name, CAST(4 AS BIGINT) AS column_count, CAST(count(*) AS BIGINT) AS row_count
+FROM (
+WITH l AS (SELECT DISTINCT * FROM inventory_ledger), d AS (
+    SELECT CAST(transaction_date AS DATE) AS sale_date, abs(sum(quantity_change)) AS units
+    FROM l WHERE transaction_type = 'SALE'
+    GROUP BY 1
+), w AS (
+    SELECT sale_date, units, sum(units) OVER fr AS s, count(units) OVER fr AS c
+    FROM d
+    WINDOW fr AS (ORDER BY sale_date ASC NULLS FIRST ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+)
+SELECT sale_date, CAST(units AS BIGINT) AS units,
+       CASE WHEN c = 0 THEN NULL ELSE CAST(s AS BIGINT) // c END AS moving_avg_units,
+       CASE WHEN units > CAST(s AS BIGINT) // c THEN 'ABOVE TREND' ELSE 'BELOW TREND' END AS trend
+FROM w
+) AS daily_sales_trend_rows
+UNION ALL
+SELECT 'daily_kpis' AS view_name, CAST(8 AS BIGINT) AS column_count, CAST(count(*) AS BIGINT) AS row_count
+FROM (
+WITH l AS (SELECT DISTINCT * FROM inventory_ledger), d AS (
+    SELECT CAST(l.transaction_date AS DATE) AS report_date,
+           sum(CASE WHEN l.transaction_type = 'SALE' THEN abs(l.quantity_change) * p.unit_price ELSE 0 END) AS revenue,
+           sum(CASE WHEN l.transaction_type = 'SALE' THEN abs(l.quantity_change) * p.unit_cost ELSE 0 END) AS cogs,
+           sum(CASE WHEN l.transaction_type = 'RETURN' THEN l.quantity_change ELSE 0 END) AS returned,
+           sum(CASE WHEN l.transaction_type = 'SALE' THEN abs(l.quantity_change) ELSE 0 END) AS sold
+    FROM l JOIN products p ON l.product_id = p.product_id
+    GROUP BY 1
+), w AS (
+    SELECT *, sum(revenue) OVER fr AS rs, count(revenue) OVER fr AS rc
+    FROM d
+    WINDOW fr AS (ORDER BY report_date ASC NULLS FIRST ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+)
+SELECT report_date,
+       CAST(revenue AS DECIMAL(38,2)) AS revenue,
+       CAST(revenue - cogs AS DECIMAL(38,2)) AS gross_profit,
+       CASE WHEN revenue = 0 THEN CAST(0 AS DECIMAL(38,2)) ELSE CASE WHEN (revenue) = 0 THEN NULL ELSE CAST(CAST(sign(CAST((revenue - cogs) * 100 AS HUGEINT)) * sign(CAST((revenue) * 100 AS HUGEINT)) * ((abs(CAST((revenue - cogs) * 100 AS HUGEINT)) * 20000 + abs(CAST((revenue) * 100 AS HUGEINT))) // (2 * abs(CAST((revenue) * 100 AS HUGEINT)))) AS DECIMAL(20,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(38,2)) END END AS margin_pct,
+       CASE WHEN (rc) = 0 THEN NULL ELSE CAST(CAST(sign(CAST((rs) * 100 AS HUGEINT)) * ((abs(CAST((rs) * 100 AS HUGEINT)) * 2 + (rc)) // (2 * (rc))) AS DECIMAL(20,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(38,2)) END AS moving_avg_revenue,
+       CASE WHEN revenue * rc > rs THEN 'ABOVE TREND' ELSE 'BELOW TREND' END AS trend,
+       CAST(returned AS BIGINT) AS returned_units,
+       CASE WHEN sold = 0 THEN CAST(0 AS DECIMAL(38,2)) ELSE CASE WHEN (sold) = 0 THEN NULL ELSE CAST(CAST(sign(CAST((returned) * 100 AS HUGEINT)) * sign(CAST((sold) * 100 AS HUGEINT)) * ((abs(CAST((returned) * 100 AS HUGEINT)) * 20000 + abs(CAST((sold) * 100 AS HUGEINT))) // (2 * abs(CAST((sold) * 100 AS HUGEINT)))) AS DECIMAL(20,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(38,2)) END END AS return_rate_pct
+FROM w
+) AS daily_kpis_rows
+UNION ALL
+SELECT 'abc_classes' AS view_name, CAST(5 AS BIGINT) AS column_count, CAST(count(*) AS BIGINT) AS row_count
+FROM (
+WITH l AS (SELECT DISTINCT * FROM inventory_ledger), r AS (
+    SELECT p.product_name, sum(l.quantity_change * p.unit_price * -1) AS revenue
+    FROM l JOIN products p ON l.product_id = p.product_id
+    WHERE l.transaction_type = 'SALE'
+    GROUP BY p.product_name
+), t AS (
+    SELECT product_name, revenue,
+           sum(revenue) OVER () AS total,
+           sum(revenue) OVER (ORDER BY revenue DESC NULLS LAST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+    FROM r
+)
+SELECT product_name,
+       CAST(revenue AS DECIMAL(38,2)) AS revenue,
+       CASE WHEN (total) = 0 THEN NULL ELSE CAST(CAST(sign(CAST((revenue) * 100 AS HUGEINT)) * sign(CAST((total) * 100 AS HUGEINT)) * ((abs(CAST((revenue) * 100 AS HUGEINT)) * 20000 + abs(CAST((total) * 100 AS HUGEINT))) // (2 * abs(CAST((total) * 100 AS HUGEINT)))) AS DECIMAL(20,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(38,2)) END AS share_pct,
+       CASE WHEN (total) = 0 THEN NULL ELSE CAST(CAST(sign(CAST((cum) * 100 AS HUGEINT)) * sign(CAST((total) * 100 AS HUGEINT)) * ((abs(CAST((cum) * 100 AS HUGEINT)) * 20000 + abs(CAST((total) * 100 AS HUGEINT))) // (2 * abs(CAST((total) * 100 AS HUGEINT)))) AS DECIMAL(20,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(38,2)) END AS cumulative_pct,
+       CASE WHEN total IS NULL OR total = 0 THEN 'C'
+            WHEN cum * 100 * sign(total) <= 80 * abs(total) THEN 'A'
+            WHEN cum * 100 * sign(total) <= 95 * abs(total) THEN 'B'
+            ELSE 'C' END AS abc_class
+FROM t
+) AS abc_classes_rows
+UNION ALL
+SELECT 'monthly_growth' AS view_name, CAST(5 AS BIGINT) AS column_count, CAST(count(*) AS BIGINT) AS row_count
+FROM (
+WITH l AS (SELECT DISTINCT * FROM inventory_ledger), m AS (
+    SELECT year(l.transaction_date) AS y, month(l.transaction_date) AS mo,
+           abs(sum(l.quantity_change * p.unit_price)) AS revenue
+    FROM l JOIN products p ON l.product_id = p.product_id
+    WHERE l.transaction_type = 'SALE'
+    GROUP BY 1, 2
+), g AS (
+    SELECT *, lag(revenue) OVER (ORDER BY y ASC NULLS FIRST, mo ASC NULLS FIRST) AS prev FROM m
+)
+SELECT CASE WHEN y IS NULL THEN NULL ELSE printf('%04d-%02d', y, mo) END AS period,
+       CAST(revenue AS DECIMAL(38,2)) AS revenue,
+       CAST(prev AS DECIMAL(38,2)) AS prev_revenue,
+       CASE WHEN prev IS NULL OR prev = 0 THEN NULL ELSE CASE WHEN (prev) = 0 THEN NULL ELSE CAST(CAST(sign(CAST((revenue - prev) * 100 AS HUGEINT)) * sign(CAST((prev) * 100 AS HUGEINT)) * ((abs(CAST((revenue - prev) * 100 AS HUGEINT)) * 20000 + abs(CAST((prev) * 100 AS HUGEINT))) // (2 * abs(CAST((prev) * 100 AS HUGEINT)))) AS DECIMAL(20,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(38,2)) END END AS growth_pct,
+       CASE WHEN revenue > prev THEN 'GROWTH' WHEN revenue < prev THEN 'DECLINE' ELSE 'STABLE' END AS trend
+FROM g
+) AS monthly_growth_rows
+UNION ALL
+SELECT 'dead_stock' AS view_name, CAST(6 AS BIGINT) AS column_count, CAST(count(*) AS BIGINT) AS row_count
+FROM (
+WITH l AS (SELECT DISTINCT * FROM inventory_ledger)
+SELECT p.product_name, p.category, w.location_name,
+       CAST(sum(l.quantity_change) AS BIGINT) AS quantity,
+       CAST(sum(l.quantity_change * p.unit_cost) AS DECIMAL(38,2)) AS frozen_value,
+       CAST(date_diff('day', CAST(max(l.transaction_date) AS DATE), DATE '2024-07-01') AS BIGINT) AS days_since_movement
+FROM l
+JOIN products p ON l.product_id = p.product_id
+JOIN warehouses w ON l.warehouse_id = w.warehouse_id
+GROUP BY p.product_name, p.category, w.location_name, p.unit_cost
+HAVING sum(l.quantity_change) > 0
+   AND (max(CASE WHEN l.transaction_type = 'SALE' THEN l.transaction_date END)
+            < TIMESTAMP '2024-07-01 00:00:00' - INTERVAL 90 DAY
+        OR max(CASE WHEN l.transaction_type = 'SALE' THEN l.transaction_date END) IS NULL)
+) AS dead_stock_rows
