@@ -29,46 +29,46 @@ def _scan(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
 # Inventory
 
 
-def stock_valuation(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def stock_valuation(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, copies: bool = True) -> DataFrame:
     ledger, products, warehouses = _scan(spark, source, "inventory_ledger", "products", "warehouses")
-    return inventory.stock_valuation(ledger, products, warehouses, as_of)
+    return inventory.stock_valuation(ledger, products, warehouses, as_of, copies=copies)
 
 
-def dead_stock(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, idle_days: int = 90) -> DataFrame:
+def dead_stock(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, idle_days: int = 90, copies: bool = True) -> DataFrame:
     ledger, products, warehouses = _scan(spark, source, "inventory_ledger", "products", "warehouses")
-    return inventory.dead_stock(ledger, products, warehouses, as_of, idle_days)
+    return inventory.dead_stock(ledger, products, warehouses, as_of, idle_days, copies=copies)
 
 
-def dead_stock_by_value(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, idle_days: int = 90) -> DataFrame:
-    return dead_stock(spark, source, as_of, idle_days).orderBy(F.col("frozen_value").desc_nulls_last())
+def dead_stock_by_value(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, idle_days: int = 90, copies: bool = True) -> DataFrame:
+    return dead_stock(spark, source, as_of, idle_days, copies=copies).orderBy(F.col("frozen_value").desc_nulls_last())
 
 
-def dead_stock_by_location(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return inventory.dead_stock_by_location(dead_stock(spark, source, as_of))
+def dead_stock_by_location(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, copies: bool = True) -> DataFrame:
+    return inventory.dead_stock_by_location(dead_stock(spark, source, as_of, copies=copies))
 
 
-def stock_by_location(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return inventory.stock_by_location(stock_valuation(spark, source, as_of))
+def stock_by_location(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, copies: bool = True) -> DataFrame:
+    return inventory.stock_by_location(stock_valuation(spark, source, as_of, copies=copies))
 
 
-def stock_by_category(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def stock_by_category(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, copies: bool = True) -> DataFrame:
     ledger, products = _scan(spark, source, "inventory_ledger", "products")
-    return inventory.stock_by_category(ledger, products, as_of)
+    return inventory.stock_by_category(ledger, products, as_of, copies=copies)
 
 
-def stock_level_daily(spark: SparkSession, source: str) -> DataFrame:
+def stock_level_daily(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     (ledger,) = _scan(spark, source, "inventory_ledger")
-    return inventory.stock_level_daily(ledger)
+    return inventory.stock_level_daily(ledger, copies=copies)
 
 
-def negative_stock_positions(spark: SparkSession, source: str) -> DataFrame:
+def negative_stock_positions(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     (ledger,) = _scan(spark, source, "inventory_ledger")
-    return inventory.negative_stock_positions(ledger)
+    return inventory.negative_stock_positions(ledger, copies=copies)
 
 
-def ledger_movements_by_month(spark: SparkSession, source: str) -> DataFrame:
+def ledger_movements_by_month(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     (ledger,) = _scan(spark, source, "inventory_ledger")
-    return inventory.ledger_movements_by_month(ledger)
+    return inventory.ledger_movements_by_month(ledger, copies=copies)
 
 
 # Customers
@@ -95,109 +95,109 @@ def rfm_segment_summary(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -
 # Returns
 
 
-def supplier_returns(spark: SparkSession, source: str, min_units: int = 50) -> DataFrame:
+def supplier_returns(spark: SparkSession, source: str, min_units: int = 50, copies: bool = True) -> DataFrame:
     suppliers, products, ledger = _scan(spark, source, "suppliers", "products", "inventory_ledger")
-    return returns.supplier_returns(suppliers, products, ledger, min_units)
+    return returns.supplier_returns(suppliers, products, ledger, min_units, copies=copies)
 
 
-def supplier_monthly_returns(spark: SparkSession, source: str) -> DataFrame:
+def supplier_monthly_returns(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     suppliers, products, ledger = _scan(spark, source, "suppliers", "products", "inventory_ledger")
-    return returns.supplier_monthly_returns(suppliers, products, ledger)
+    return returns.supplier_monthly_returns(suppliers, products, ledger, copies=copies)
 
 
-def product_return_rates(spark: SparkSession, source: str) -> DataFrame:
+def product_return_rates(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     ledger, products = _scan(spark, source, "inventory_ledger", "products")
-    return returns.product_return_rates(ledger, products)
+    return returns.product_return_rates(ledger, products, copies=copies)
 
 
-def returned_order_movements(spark: SparkSession, source: str) -> DataFrame:
+def returned_order_movements(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     orders, ledger = _scan(spark, source, "customer_orders", "inventory_ledger")
-    return returns.returned_order_movements(orders, ledger)
+    return returns.returned_order_movements(orders, ledger, copies=copies)
 
 
-def returned_orders_summary(spark: SparkSession, source: str) -> DataFrame:
+def returned_orders_summary(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     orders, ledger = _scan(spark, source, "customer_orders", "inventory_ledger")
-    return returns.returned_orders_summary(orders, ledger)
+    return returns.returned_orders_summary(orders, ledger, copies=copies)
 
 
 # Baskets
 
 
-def basket_pairs(spark: SparkSession, source: str) -> DataFrame:
+def basket_pairs(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     items, products = _scan(spark, source, "order_items", "products")
-    return baskets.basket_pairs(items, products)
+    return baskets.basket_pairs(items, products, copies=copies)
 
 
-def top_basket_pairs(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
-    return baskets.top_basket_pairs(basket_pairs(spark, source), k)
+def top_basket_pairs(spark: SparkSession, source: str, k: int = 10, copies: bool = True) -> DataFrame:
+    return baskets.top_basket_pairs(basket_pairs(spark, source, copies=copies), k)
 
 
-def basket_top_partners(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
+def basket_top_partners(spark: SparkSession, source: str, k: int = 5, copies: bool = True) -> DataFrame:
     items, products = _scan(spark, source, "order_items", "products")
-    return baskets.basket_top_partners(items, products, k)
+    return baskets.basket_top_partners(items, products, k, copies=copies)
 
 
 def basket_pairs_frequent(
-    spark: SparkSession, source: str, support: float = 0.0005, epsilon: float = 0.0001
+    spark: SparkSession, source: str, support: float = 0.0005, epsilon: float = 0.0001, copies: bool = True
 ) -> DataFrame:
     (items,) = _scan(spark, source, "order_items")
-    return baskets.basket_pairs_frequent(items, support, epsilon)
+    return baskets.basket_pairs_frequent(items, support, epsilon, copies=copies)
 
 
 # Sales
 
 
-def product_profitability(spark: SparkSession, source: str, min_units: int = 10) -> DataFrame:
+def product_profitability(spark: SparkSession, source: str, min_units: int = 10, copies: bool = True) -> DataFrame:
     ledger, products = _scan(spark, source, "inventory_ledger", "products")
-    return sales.product_profitability(ledger, products, min_units)
+    return sales.product_profitability(ledger, products, min_units, copies=copies)
 
 
-def category_profitability(spark: SparkSession, source: str) -> DataFrame:
+def category_profitability(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     ledger, products = _scan(spark, source, "inventory_ledger", "products")
-    return sales.category_profitability(ledger, products)
+    return sales.category_profitability(ledger, products, copies=copies)
 
 
-def daily_sales_trend(spark: SparkSession, source: str) -> DataFrame:
+def daily_sales_trend(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     (ledger,) = _scan(spark, source, "inventory_ledger")
-    return sales.daily_sales_trend(ledger)
+    return sales.daily_sales_trend(ledger, copies=copies)
 
 
-def daily_sales_trend_by_category(spark: SparkSession, source: str) -> DataFrame:
+def daily_sales_trend_by_category(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     ledger, products = _scan(spark, source, "inventory_ledger", "products")
-    return sales.daily_sales_trend_by_category(ledger, products)
+    return sales.daily_sales_trend_by_category(ledger, products, copies=copies)
 
 
-def daily_kpis(spark: SparkSession, source: str) -> DataFrame:
+def daily_kpis(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     ledger, products = _scan(spark, source, "inventory_ledger", "products")
-    return sales.daily_kpis(ledger, products)
+    return sales.daily_kpis(ledger, products, copies=copies)
 
 
-def daily_kpis_by_warehouse(spark: SparkSession, source: str) -> DataFrame:
+def daily_kpis_by_warehouse(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     ledger, products = _scan(spark, source, "inventory_ledger", "products")
-    return sales.daily_kpis_by_warehouse(ledger, products)
+    return sales.daily_kpis_by_warehouse(ledger, products, copies=copies)
 
 
-def monthly_growth(spark: SparkSession, source: str) -> DataFrame:
+def monthly_growth(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     ledger, products = _scan(spark, source, "inventory_ledger", "products")
-    return sales.monthly_growth(ledger, products)
+    return sales.monthly_growth(ledger, products, copies=copies)
 
 
-def monthly_growth_by_category(spark: SparkSession, source: str) -> DataFrame:
+def monthly_growth_by_category(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     ledger, products = _scan(spark, source, "inventory_ledger", "products")
-    return sales.monthly_growth_by_category(ledger, products)
+    return sales.monthly_growth_by_category(ledger, products, copies=copies)
 
 
-def abc_classes(spark: SparkSession, source: str, a_pct: float = 80, b_pct: float = 95) -> DataFrame:
+def abc_classes(spark: SparkSession, source: str, a_pct: float = 80, b_pct: float = 95, copies: bool = True) -> DataFrame:
     ledger, products = _scan(spark, source, "inventory_ledger", "products")
-    return sales.abc_classes(ledger, products, a_pct, b_pct)
+    return sales.abc_classes(ledger, products, a_pct, b_pct, copies=copies)
 
 
-def class_a_products(spark: SparkSession, source: str) -> DataFrame:
-    return sales.class_a_products(abc_classes(spark, source))
+def class_a_products(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
+    return sales.class_a_products(abc_classes(spark, source, copies=copies))
 
 
-def abc_class_summary(spark: SparkSession, source: str) -> DataFrame:
-    return sales.abc_class_summary(abc_classes(spark, source))
+def abc_class_summary(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
+    return sales.abc_class_summary(abc_classes(spark, source, copies=copies))
 
 
 def category_performance(
@@ -206,16 +206,17 @@ def category_performance(
     category: str | None = sales.ELECTRONICS,
     start=sales.REPORT_START,
     end=sales.REPORT_END,
+    copies: bool = True,
 ) -> DataFrame:
     ledger, products = _scan(spark, source, "inventory_ledger", "products")
-    return sales.category_performance(ledger, products, category, start, end)
+    return sales.category_performance(ledger, products, category, start, end, copies=copies)
 
 
 def category_performance_all(
-    spark: SparkSession, source: str, start=sales.REPORT_START, end=sales.REPORT_END
+    spark: SparkSession, source: str, start=sales.REPORT_START, end=sales.REPORT_END, copies: bool = True
 ) -> DataFrame:
     ledger, products = _scan(spark, source, "inventory_ledger", "products")
-    return sales.category_performance_all(ledger, products, start, end)
+    return sales.category_performance_all(ledger, products, start, end, copies=copies)
 
 
 # Audits

@@ -183,6 +183,11 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(path), table)
 
 
+def quarantine_path(target: str, table: str) -> str:
+    """Where the rejected rows of `table` go, with their table name and broken rule."""
+    return os.path.join(target, "quarantine", f"{table}.parquet")
+
+
 def load_table(
     spark: SparkSession,
     raw: DataFrame,
@@ -190,11 +195,16 @@ def load_table(
     target: str,
     parents: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Validate one raw table, write accepted rows and the quarantine, return the stored table."""
+    """Validate one raw table, write accepted rows and the quarantine, return the stored table.
+
+    Accepted rows go to `<target>/<table>.parquet`, so a loaded store is itself a
+    store folder that every job can read; its keys are unique, so reports over
+    it can skip collapsing copies (`copies=False`).
+    """
     result = validate(raw, table, parents)
-    table_dir = os.path.join(target, "tables", table)
+    table_dir = table_path(target, table)
     write_table(result.accepted, table_dir, table)
-    result.rejected.write.mode("overwrite").parquet(os.path.join(target, "quarantine", table))
+    result.rejected.write.mode("overwrite").parquet(quarantine_path(target, table))
     stored = read_table(spark, table_dir, table)
     if table == "products":
         stored = stored.withColumn("weight_kg", F.col("weight_kg").cast(DECLARED_WEIGHT))
@@ -243,7 +253,7 @@ def build_store(spark: SparkSession, source: str, target: str) -> tuple[dict[str
         raw = spark.read.parquet(table_path(source, table))
         parents = {link.parent: stored[link.parent] for link in LINKS if link.child == table}
         stored[table] = load_table(spark, raw, table, target, parents)
-        rejected = spark.read.parquet(os.path.join(target, "quarantine", table))
+        rejected = spark.read.parquet(quarantine_path(target, table))
 
         def tally(df: DataFrame, name: str) -> DataFrame:
             return df.groupBy(F.lit(table).alias("table_name")).agg(F.count(F.lit(1)).alias(name))

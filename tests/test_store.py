@@ -37,7 +37,7 @@ def test_product_rules_and_quarantine(spark, tmp_path):
     kept = store.load_table(spark, raw, "products", target, {"brands": brands, "suppliers": suppliers})
     assert sorted(r[0] for r in rows_of(kept.select("product_id"))) == [1, 6, 10]
     assert dict(kept.dtypes)["weight_kg"] == "decimal(5,2)"
-    rules = {r["product_id"]: r["rule"] for r in spark.read.parquet(os.path.join(target, "quarantine", "products")).collect()}
+    rules = {r["product_id"]: r["rule"] for r in spark.read.parquet(store.quarantine_path(target, "products")).collect()}
     assert rules[2] == "primary_key" and rules[None] == "primary_key"
     assert rules[3] == "size:sku" and rules[4] == "size:weight_kg"
     assert rules[5] == "check:price_cost_nonnegative" and rules[7] == "check:price_cost_nonnegative"
@@ -131,3 +131,20 @@ def test_sku_layout_round_trips_and_lookup_is_exact(spark, data_root, tmp_path):
     sku = products.where(F.col("sku").isNotNull()).first()["sku"]
     assert layouts.product_sku_lookup(back, sku).count() == products.where(F.col("sku") == sku).count()
     assert layouts.product_sku_lookup(back, None).count() == 0
+
+
+def test_a_built_store_is_a_store_folder_for_every_job(spark, data_root, tmp_path):
+    from shelfwise import jobs
+
+    raw = os.path.join(data_root, "sf0.001")
+    built = str(tmp_path / "built")
+    store.build_store(spark, raw, built)
+    clean = jobs.daily_kpis(spark, built, copies=False)
+    assert clean.count() > 0
+    again = jobs.daily_kpis(spark, built)
+    def key(row):
+        return tuple((v is None, str(v)) for v in row)
+
+    assert sorted(map(tuple, clean.collect()), key=key) == sorted(map(tuple, again.collect()), key=key)
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(ledger_id" not in plan
