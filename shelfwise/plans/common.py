@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.sources.schema import RETURN, SALE
-from shelfwise.sources.tables import collapse_copies
+from shelfwise.sources.tables import MONTH_PARTITION, collapse_copies
 
 ABOVE_TREND = "ABOVE TREND"
 BELOW_TREND = "BELOW TREND"
@@ -68,6 +68,23 @@ def non_null(*names: str) -> Column:
     return cond
 
 
+def months_within(ledger: DataFrame, start: Column | None = None, end: Column | None = None) -> Column:
+    """Month-partition predicate matching a date range, for ledgers stored by month.
+
+    On a month-partitioned ledger Spark reads only the folders that can hold
+    the range; on other ledgers the predicate is simply true.
+    """
+    if MONTH_PARTITION not in ledger.columns:
+        return F.lit(True)
+    month = F.col(MONTH_PARTITION)
+    cond = month.isNotNull()
+    if start is not None:
+        cond = cond & (month >= F.date_format(start, "yyyy-MM"))
+    if end is not None:
+        cond = cond & (month <= F.date_format(end, "yyyy-MM"))
+    return cond
+
+
 def trend_label(above: Column) -> Column:
     """'ABOVE TREND' when `above` is true; unknown counts as below."""
     return F.when(above, F.lit(ABOVE_TREND)).otherwise(F.lit(BELOW_TREND))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import DEFAULT_AS_OF, days_between, minus_days, period, ts_literal
 from shelfwise.functions.exact import count, money
-from shelfwise.plans.common import is_sale, movements, non_null, q
+from shelfwise.plans.common import is_sale, months_within, movements, non_null, q
 
 TimeLike = str | dt.datetime | dt.date
 
@@ -51,7 +51,11 @@ def stock_valuation(
     Sites sharing a location name merge, and the unit cost is a grouping column
     that is not shown, so two rows can carry the same names and SKU.
     """
-    where = (F.col("transaction_date") <= ts_literal(as_of)) & non_null("warehouse_id", "product_id")
+    where = (
+        (F.col("transaction_date") <= ts_literal(as_of))
+        & non_null("warehouse_id", "product_id")
+        & months_within(ledger, end=ts_literal(as_of))
+    )
     pos = _positions(ledger, where, copies)
     joined = pos.join(
         products.select("product_id", "product_name", "sku", "unit_cost"), "product_id"
@@ -124,7 +128,11 @@ def stock_by_category(
     ledger: DataFrame, products: DataFrame, as_of: TimeLike = DEFAULT_AS_OF, copies: bool = True
 ) -> DataFrame:
     """Positions with positive stock at `as_of`, their units and cost value, per category."""
-    where = (F.col("transaction_date") <= ts_literal(as_of)) & non_null("warehouse_id", "product_id")
+    where = (
+        (F.col("transaction_date") <= ts_literal(as_of))
+        & non_null("warehouse_id", "product_id")
+        & months_within(ledger, end=ts_literal(as_of))
+    )
     pos = _positions(ledger, where, copies).where(F.col("quantity") > 0)
     joined = pos.join(products.select("product_id", "category", "unit_cost"), "product_id")
     return joined.groupBy("category").agg(

@@ -29,7 +29,7 @@ from shelfwise.functions.exact import (
     truncated_mean,
 )
 from shelfwise.operators.ranking import ordered_prefix
-from shelfwise.plans.common import abs_q, is_return, is_sale, movements, non_null, q, trend_label
+from shelfwise.plans.common import abs_q, is_return, is_sale, months_within, movements, non_null, q, trend_label
 
 TimeLike = str | dt.datetime | dt.date
 
@@ -295,14 +295,15 @@ def monthly_growth_by_category(ledger: DataFrame, products: DataFrame, copies: b
     return _growth(monthly, ["category"])
 
 
-def _in_range(start: TimeLike | None, end: TimeLike | None) -> Column:
+def _in_range(start: TimeLike | None, end: TimeLike | None, ledger: DataFrame | None = None) -> Column:
     """Sales dated from `start` 00:00 to `end` 00:00, both inclusive.
 
     The bounds are dates compared with timestamps, so the end day counts only at
     midnight, as the reporting procedure behaves.
     """
     d = F.col("transaction_date")
-    return (d >= ts_literal(start)) & (d <= ts_literal(end))
+    months = months_within(ledger, ts_literal(start), ts_literal(end)) if ledger is not None else F.lit(True)
+    return (d >= ts_literal(start)) & (d <= ts_literal(end)) & months
 
 
 def category_performance(
@@ -314,7 +315,7 @@ def category_performance(
     copies: bool = True,
 ) -> DataFrame:
     """Units and revenue per product name of one category in a date range, best first."""
-    per = _sales(ledger, ["quantity_change"], _in_range(start, end), copies).groupBy("product_id").agg(
+    per = _sales(ledger, ["quantity_change"], _in_range(start, end, ledger), copies).groupBy("product_id").agg(
         F.sum(abs_q()).alias("abs_units")
     )
     chosen = products.where(F.col("category") == F.lit(category)).select("product_id", "product_name", "unit_price")
@@ -339,7 +340,7 @@ def category_performance_all(
     copies: bool = True,
 ) -> DataFrame:
     """The category report for every category at once, per category and product name."""
-    per = _sales(ledger, ["quantity_change"], _in_range(start, end), copies).groupBy("product_id").agg(
+    per = _sales(ledger, ["quantity_change"], _in_range(start, end, ledger), copies).groupBy("product_id").agg(
         F.sum(abs_q()).alias("abs_units")
     )
     report = (

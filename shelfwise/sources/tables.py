@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from shelfwise.sources.schema import TABLES
 
 
+# Partition column of a loaded ledger: 'YYYY-MM' of its transaction date.
+MONTH_PARTITION = "transaction_month"
+
+
 def table_path(source: str, name: str) -> str:
     """Location of one table inside a store folder (`<source>/<name>.parquet`)."""
     return os.path.join(source, f"{name}.parquet")
@@ -25,13 +29,16 @@ def table_path(source: str, name: str) -> str:
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Project a frame onto the declared columns of `name`, casting each one.
 
-    Columns the frame lacks are not invented here; see `apply_defaults`.
+    Columns the frame lacks are not invented here; see `apply_defaults`. A
+    loaded ledger keeps its `transaction_month` partition column, so that
+    date-bounded reports can prune month folders.
     """
     table = TABLES[name]
     present = set(df.columns)
-    return df.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields if f.name in present]
-    )
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields if f.name in present]
+    if name == "inventory_ledger" and MONTH_PARTITION in present:
+        cols.append(F.col(MONTH_PARTITION).cast("string").alias(MONTH_PARTITION))
+    return df.select(*cols)
 
 
 def typed_scan(spark: SparkSession, source: str, name: str) -> DataFrame:

@@ -148,3 +148,22 @@ def test_a_built_store_is_a_store_folder_for_every_job(spark, data_root, tmp_pat
     assert sorted(map(tuple, clean.collect()), key=key) == sorted(map(tuple, again.collect()), key=key)
     plan = clean._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(ledger_id" not in plan
+
+
+def test_date_bounded_reports_prune_month_folders_of_a_loaded_ledger(spark, data_root, tmp_path):
+    from shelfwise import jobs
+
+    raw = os.path.join(data_root, "sf0.001")
+    built = str(tmp_path / "built")
+    store.build_store(spark, raw, built)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        report = jobs.category_performance(spark, built, copies=False)
+        plan = report._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scan = [line for line in plan.split("\n") if "inventory_ledger" in line][0]
+    assert "PartitionFilters: [isnotnull(transaction_month" in scan
+    assert "2023-01" in scan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    valued = jobs.stock_valuation(spark, built, copies=False)
+    assert "transaction_month" in valued._jdf.queryExecution().executedPlan().toString()
