@@ -172,3 +172,15 @@ def test_namesakes_merge(spark):
     prods = _products(spark, [(1, "Same", "c", d("1.00"), d("2.00")), (2, "Same", "c", d("1.00"), d("2.00"))])
     led = _sales_ledger(spark, [(1, -3, "SALE", "2023-06-01"), (2, -4, "SALE", "2023-06-01")])
     assert same_rows(sales.abc_classes(led, prods).select("product_name", "revenue"), [("Same", d("14.00"))])
+
+
+def test_a_huge_basket_is_split_into_blocks_without_changing_counts(spark):
+    # made-up lines: one order with 30 products on 2 lines each, another with 3 products
+    rows = [(i, 1, p, 1, None) for i, p in enumerate(list(range(30)) * 2)] + [(100 + p, 2, p, 1, None) for p in range(3)]
+    items = frame(spark, "order_items", rows)
+    per_order = baskets.order_products(items, None)
+    split = {(r[0], r[1]): r[2] for r in baskets.pair_counts(per_order, block_products=4).collect()}
+    whole = {(r[0], r[1]): r[2] for r in baskets.pair_counts(per_order, block_products=10_000).collect()}
+    assert split == whole
+    assert len(split) == 30 * 29 // 2
+    assert split[(0, 1)] == 4 + 1 and split[(5, 6)] == 4
