@@ -63,6 +63,15 @@ def pct(numer: Column, denom: Column) -> Column:
     return (hundredths.cast(WHOLE) / F.lit(100)).cast(MONEY_OUT)
 
 
+def ratio(numer: Column, denom: Column) -> Column:
+    """numer / denom of whole numbers, rounded once, half away from zero, to 2 places.
+
+    NULL when `denom` is 0 or NULL, or `numer` is NULL.
+    """
+    hundredths = round_half_away(numer, denom, 100)
+    return (hundredths.cast(WHOLE) / F.lit(100)).cast(MONEY_OUT)
+
+
 def pct_or_zero(numer: Column, denom: Column) -> Column:
     """`pct`, but 0 instead of NULL when the divisor is 0."""
     return F.when(denom == 0, F.lit(0).cast(MONEY_OUT)).otherwise(pct(numer, denom))

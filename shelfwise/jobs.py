@@ -66,6 +66,11 @@ def negative_stock_positions(spark: SparkSession, source: str, copies: bool = Tr
     return inventory.negative_stock_positions(ledger, copies=copies)
 
 
+def inventory_turnover(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
+    (ledger,) = _scan(spark, source, "inventory_ledger")
+    return inventory.inventory_turnover(ledger, copies=copies)
+
+
 def ledger_movements_by_month(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     (ledger,) = _scan(spark, source, "inventory_ledger")
     return inventory.ledger_movements_by_month(ledger, copies=copies)

@@ -1,4 +1,4 @@
-"""Stock on hand: valuation, dead stock, running balances and their rollups.
+"""Stock on hand: valuation, dead stock, running balances, turnover and rollups.
 
 Stock is never stored; it is the signed sum of ledger movements. Every report
 here first sums movements per (warehouse, product) position, so the hot
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import DEFAULT_AS_OF, days_between, minus_days, period, ts_literal
-from shelfwise.functions.exact import count, money
-from shelfwise.plans.common import is_sale, months_within, movements, non_null, q
+from shelfwise.functions.exact import count, money, ratio
+from shelfwise.plans.common import abs_q, is_sale, months_within, movements, non_null, q
 
 TimeLike = str | dt.datetime | dt.date
 
@@ -203,3 +203,40 @@ def ledger_movements_by_month(ledger: DataFrame, copies: bool = True) -> DataFra
         F.count(F.lit(1)).alias("movements"),
         F.sum(q()).alias("net_units"),
     )
+
+
+def inventory_turnover(ledger: DataFrame, copies: bool = True) -> DataFrame:
+    """Units sold over average stock on hand, per product and month it moves.
+
+    Stock is netted over all warehouses and movement types. A month opens with
+    the net of every earlier dated movement of the product and closes with that
+    plus its own net; average stock is the mean of the two. Turnover is units
+    sold (absolute SALE quantities) over average stock, that is
+    2 · units / (opening + closing), rounded once to two places, and NULL when
+    average stock is not positive. Undated movements belong to no month and are
+    left out. Movements are summed per product and month before the running
+    balance, so its window sees one row per month, however hot the product.
+    """
+    mv = movements(
+        ledger,
+        ["product_id", "quantity_change", "transaction_type", "transaction_date"],
+        where=non_null("product_id", "transaction_date"),
+        copies=copies,
+    )
+    monthly = mv.groupBy("product_id", period(F.col("transaction_date")).alias("period")).agg(
+        F.coalesce(F.sum(q()), F.lit(0)).alias("net_change"),
+        F.coalesce(F.sum(F.when(is_sale(), abs_q())), F.lit(0)).alias("units_sold"),
+    )
+    so_far = Window.partitionBy("product_id").orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balanced = monthly.withColumn("closing_on_hand", F.sum("net_change").over(so_far)).withColumn(
+        "opening_on_hand", F.col("closing_on_hand") - F.col("net_change")
+    )
+    stock_twice = F.col("opening_on_hand") + F.col("closing_on_hand")
+    return balanced.select(
+        "product_id",
+        "period",
+        count(F.col("units_sold")).alias("units_sold"),
+        count(F.col("opening_on_hand")).alias("opening_on_hand"),
+        count(F.col("closing_on_hand")).alias("closing_on_hand"),
+        F.when(stock_twice > 0, ratio(F.col("units_sold") * F.lit(2), stock_twice)).alias("turnover"),
+    )

@@ -184,3 +184,33 @@ def test_a_huge_basket_is_split_into_blocks_without_changing_counts(spark):
     assert split == whole
     assert len(split) == 30 * 29 // 2
     assert split[(0, 1)] == 4 + 1 and split[(5, 6)] == 4
+
+
+def test_turnover_carries_stock_across_months_and_counts_copies_once(spark):
+    # made-up ledger: 100 bought in January, 30 sold and 10 more bought in February
+    # (one sale re-delivered), then a month where stock drops to nothing
+    rows = [
+        (1, 1, 7, 100, "PURCHASE", ts("2024-01-05 09:00"), None),
+        (2, 2, 7, -20, "SALE", ts("2024-02-03 09:00"), 11),
+        (2, 2, 7, -20, "SALE", ts("2024-02-03 09:00"), 11),
+        (3, 1, 7, -10, "SALE", ts("2024-02-20 09:00"), 12),
+        (4, 1, 7, 10, "PURCHASE", ts("2024-02-21 09:00"), None),
+        (5, 1, 7, -80, "SALE", ts("2024-03-01 09:00"), 13),
+        (6, 1, 7, 5, "ADJUSTMENT", None, None),
+    ]
+    got = inventory.inventory_turnover(frame(spark, "inventory_ledger", rows))
+    assert same_rows(
+        got,
+        [
+            (7, "2024-01", 0, 0, 100, d("0.00")),
+            (7, "2024-02", 30, 100, 80, d("0.33")),
+            (7, "2024-03", 80, 80, 0, d("2.00")),
+        ],
+    )
+
+
+def test_turnover_is_unknown_without_positive_stock(spark):
+    # made-up ledger: a product sold before any stock was booked
+    rows = [(1, 1, 9, -4, "SALE", ts("2024-05-01 09:00"), 1), (2, 1, 9, 4, "PURCHASE", ts("2024-06-01 09:00"), None)]
+    got = inventory.inventory_turnover(frame(spark, "inventory_ledger", rows))
+    assert same_rows(got, [(9, "2024-05", 4, 0, -4, None), (9, "2024-06", 0, -4, 0, None)])
