@@ -73,21 +73,35 @@ def ledger_between(ledger_by_month: DataFrame, start, end) -> DataFrame:
     return ledger_by_month.where(months & (F.col("transaction_date") >= lo) & (F.col("transaction_date") <= hi))
 
 
-def layout_ledger_by_product(ledger: DataFrame, table: str, buckets: int, path: str) -> DataFrame:
+def layout_ledger_by_product(
+    ledger: DataFrame, table: str, buckets: int, path: str, write_tasks: int | None = None
+) -> DataFrame:
     """The ledger as a catalog table bucketed and sorted by product id.
 
-    Rows are hash-partitioned into the bucket count before the write, so each
-    bucket is one file. A join on product_id then reads the buckets in place.
+    A join on product_id then reads the buckets in place. Before the write,
+    rows are range-partitioned on (bucket, spread), where the bucket is the
+    one Spark's writer assigns and the spread is a per-row number, so each
+    write task holds about one bucket's rows and writes few files, while a hot
+    product's bucket is split over as many tasks as its share of rows calls
+    for instead of landing in one; repeated rows get different spreads, so a
+    large group of copies is split too. The spread is a row's position in its
+    input split, which a re-run task reads again unchanged when the input is a
+    table scan, as in the jobs. `write_tasks` defaults to the larger of the
+    bucket count and `spark.sql.shuffle.partitions`.
     """
+    spark = ledger.sparkSession
+    tasks = write_tasks or max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    bucket = F.pmod(F.hash("product_id"), F.lit(buckets))
+    spread = F.pmod(F.monotonically_increasing_id(), F.lit(tasks))
     (
-        ledger.repartition(buckets, "product_id")
+        ledger.repartitionByRange(tasks, bucket, spread)
         .write.mode("overwrite")
         .bucketBy(buckets, "product_id")
         .sortBy("product_id")
         .option("path", path)
         .saveAsTable(table)
     )
-    return ledger.sparkSession.table(table)
+    return spark.table(table)
 
 
 def layout_products_by_sku(products: DataFrame, path: str) -> DataFrame:

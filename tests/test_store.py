@@ -167,3 +167,16 @@ def test_date_bounded_reports_prune_month_folders_of_a_loaded_ledger(spark, data
     assert "2023-01" in scan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
     valued = jobs.stock_valuation(spark, built, copies=False)
     assert "transaction_month" in valued._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_hot_product_bucket_is_written_by_several_tasks(spark, tmp_path):
+    # made-up ledger: product 1 holds most rows, and one movement is re-delivered many times
+    rows = [(i, 1, 1 if i % 4 else 2 + i % 7, 1, "SALE", None, None) for i in range(4000)] + [(9999, 1, 3, 1, "SALE", None, None)] * 300
+    ledger = frame(spark, "inventory_ledger", rows)
+    folder = tmp_path / "hot"
+    table = layouts.layout_ledger_by_product(ledger, "test_hot_ledger_by_product", 4, str(folder), write_tasks=16)
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, ledger.collect()))
+    hot_bucket = spark.range(1).select(F.pmod(F.hash(F.lit(1).cast("bigint")), F.lit(4))).first()[0]
+    files = [p.name for p in folder.glob("*.parquet")]
+    assert sum(1 for name in files if f"_{hot_bucket:05d}." in name) > 1
+    assert len(files) <= 16 + 4
