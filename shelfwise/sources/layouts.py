@@ -49,10 +49,13 @@ def layout_ledger_by_date(ledger: DataFrame, path: str) -> DataFrame:
 
     Range partitioning on (month, date) gives each task a contiguous span of
     days, so a task writes to one or two month folders and files stay large.
+    The range key ends with the ledger id and then the row's position in its
+    input split, so even a large group of re-delivered copies of one movement
+    is split over several tasks.
     """
     (
         ledger.withColumn(MONTH, period(F.col("transaction_date")))
-        .repartitionByRange(MONTH, "transaction_date", "ledger_id")
+        .repartitionByRange(MONTH, "transaction_date", "ledger_id", F.monotonically_increasing_id())
         .sortWithinPartitions(MONTH, "transaction_date")
         .write.mode("overwrite")
         .partitionBy(MONTH)
