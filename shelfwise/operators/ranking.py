@@ -27,6 +27,9 @@ from shelfwise.sources.workspace import materialize
 
 OrderSpec = Sequence[tuple[str, bool]]  # (column, ascending); ascending sorts NULL first
 
+# Rows one ordered window may sort in a single task; larger inputs are bucketed.
+ROWS_PER_BUCKET = 500_000
+
 
 def _typed(value: object, dtype: T.DataType) -> Column:
     if value is None:
@@ -120,7 +123,7 @@ def ordered_prefix(
     weight: str | None = None,
     prefix: str = "prefix",
     total: str | None = None,
-    rows_per_bucket: int = 500_000,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = 256,
     materialized: bool = False,
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import DEFAULT_AS_OF, days_between, ts_literal
 from shelfwise.functions.exact import count, money
-from shelfwise.operators.ranking import bucket_of, ordered_prefix, quartile_of_rank, sorted_sample
+from shelfwise.operators.ranking import ROWS_PER_BUCKET, bucket_of, ordered_prefix, quartile_of_rank, sorted_sample
 from shelfwise.sources.schema import CANCELLED
 from shelfwise.sources.workspace import materialize
 
@@ -68,16 +68,26 @@ def segment_of(r: Column, f: Column, m: Column) -> Column:
     )
 
 
-def rfm_scores(activity: DataFrame) -> DataFrame:
-    """Add exact r_score, f_score and m_score (ntile(4) semantics) to customer activity."""
+def rfm_scores(activity: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add exact r_score, f_score and m_score (ntile(4) semantics) to customer activity.
+
+    Each ranking pass of a large customer base is written out before the next,
+    so the next one samples and reads fixed rows. Up to `rows_per_bucket`
+    customers every rank is one ordered window, and the three are chained.
+    """
     scored = materialize(activity)
     n = scored.count()
     for score, measure, ascending in SCORES:
         ranked = ordered_prefix(
-            scored, [(measure, ascending), ("customer_id", True)], prefix="_rank", materialized=True
+            scored,
+            [(measure, ascending), ("customer_id", True)],
+            prefix="_rank",
+            rows_per_bucket=rows_per_bucket,
+            materialized=True,
         )
         scored = ranked.withColumn(score, quartile_of_rank(F.col("_rank"), n)).drop("_rank")
-        scored = materialize(scored)
+        if n > rows_per_bucket:
+            scored = materialize(scored)
     return scored
 
 

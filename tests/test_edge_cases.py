@@ -20,10 +20,12 @@ def test_six_identical_customers_split_1_1_2_2_3_4_in_id_order(spark):
     orders = frame(
         spark, "customer_orders", [(i, ts("2024-06-01 10:00"), i, 1, d("10.00"), "COMPLETED") for i in range(1, 7)]
     )
-    scored = customers.rfm_scores(customers.customer_activity(cust, orders))
-    got = sorted((r["customer_id"], r["f_score"], r["m_score"]) for r in scored.collect())
-    assert [g[1] for g in got] == [1, 1, 2, 2, 3, 4]
-    assert [g[2] for g in got] == [1, 1, 2, 2, 3, 4]
+    activity = customers.customer_activity(cust, orders)
+    for rows_per_bucket in (2, 1000):
+        scored = customers.rfm_scores(activity, rows_per_bucket=rows_per_bucket)
+        got = sorted((r["customer_id"], r["f_score"], r["m_score"]) for r in scored.collect())
+        assert [g[1] for g in got] == [1, 1, 2, 2, 3, 4]
+        assert [g[2] for g in got] == [1, 1, 2, 2, 3, 4]
     seg = {r["first_name"]: r["segment"] for r in customers.rfm_segments(cust, orders).collect()}
     assert seg["F6"] == "CHAMPION"
 
