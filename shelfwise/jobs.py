@@ -71,6 +71,13 @@ def inventory_turnover(spark: SparkSession, source: str, copies: bool = True) ->
     return inventory.inventory_turnover(ledger, copies=copies)
 
 
+def reorder_alerts(
+    spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, window_days: int = 90, copies: bool = True
+) -> DataFrame:
+    ledger, products, suppliers = _scan(spark, source, "inventory_ledger", "products", "suppliers")
+    return inventory.reorder_alerts(ledger, products, suppliers, as_of, window_days, copies=copies)
+
+
 def ledger_movements_by_month(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     (ledger,) = _scan(spark, source, "inventory_ledger")
     return inventory.ledger_movements_by_month(ledger, copies=copies)

@@ -240,3 +240,54 @@ def inventory_turnover(ledger: DataFrame, copies: bool = True) -> DataFrame:
         count(F.col("closing_on_hand")).alias("closing_on_hand"),
         F.when(stock_twice > 0, ratio(F.col("units_sold") * F.lit(2), stock_twice)).alias("turnover"),
     )
+
+
+def reorder_alerts(
+    ledger: DataFrame,
+    products: DataFrame,
+    suppliers: DataFrame,
+    as_of: TimeLike = DEFAULT_AS_OF,
+    window_days: int = 90,
+    copies: bool = True,
+) -> DataFrame:
+    """Products whose stock would not last through their supplier's lead time.
+
+    Stock on hand is the net of every movement at or before `as_of`, over all
+    warehouses. The sales rate is the units of SALE movements after
+    `as_of` − `window_days` and at or before `as_of`, per day of the window.
+    Lead-time demand is that rate times the supplier's `lead_time_days`, and
+    a product is listed when it sold in the window, has a known lead time, and
+    its stock is at most its lead-time demand (decided exactly, by
+    cross-multiplying). Days of cover is stock over the daily rate, 0 when
+    stock is not positive. Both are rounded once to two places. Movements are summed per product before the
+    joins, so a hot product is one row by then.
+    """
+    clock = ts_literal(as_of)
+    since = minus_days(clock, window_days)
+    mv = movements(
+        ledger,
+        ["product_id", "quantity_change", "transaction_type", "transaction_date"],
+        where=non_null("product_id") & (F.col("transaction_date") <= clock) & months_within(ledger, end=clock),
+        copies=copies,
+    )
+    recent_sale = is_sale() & (F.col("transaction_date") > since)
+    per_product = mv.groupBy("product_id").agg(
+        F.coalesce(F.sum(q()), F.lit(0)).alias("on_hand"),
+        F.coalesce(F.sum(F.when(recent_sale, abs_q())), F.lit(0)).alias("units_sold"),
+    )
+    joined = per_product.join(products.select("product_id", "product_name", "supplier_id"), "product_id").join(
+        suppliers.select("supplier_id", "supplier_name", "lead_time_days"), "supplier_id"
+    )
+    on_hand, sold, lead = F.col("on_hand"), F.col("units_sold"), F.col("lead_time_days").cast("long")
+    days = F.lit(window_days).cast("long")
+    short = (sold > 0) & lead.isNotNull() & (on_hand * days <= sold * lead)
+    return joined.where(short).select(
+        "product_id",
+        "product_name",
+        "supplier_name",
+        count(on_hand).alias("on_hand"),
+        count(sold).alias("units_sold"),
+        F.col("lead_time_days"),
+        ratio(sold * lead, days).alias("lead_time_demand"),
+        ratio(F.greatest(on_hand, F.lit(0)) * days, sold).alias("days_of_cover"),
+    )

@@ -216,3 +216,28 @@ def test_turnover_is_unknown_without_positive_stock(spark):
     rows = [(1, 1, 9, -4, "SALE", ts("2024-05-01 09:00"), 1), (2, 1, 9, 4, "PURCHASE", ts("2024-06-01 09:00"), None)]
     got = inventory.inventory_turnover(frame(spark, "inventory_ledger", rows))
     assert same_rows(got, [(9, "2024-05", 4, 0, -4, None), (9, "2024-06", 0, -4, 0, None)])
+
+
+def test_reorder_alert_compares_stock_with_lead_time_demand_exactly(spark):
+    # made-up store: 90 units sold in the window give 1 unit a day; a 10-day lead time needs 10
+    prods = frame(
+        spark,
+        "products",
+        [(p, f"S{p}", f"P{p}", None, 1, "c", d("1.00"), d("2.00"), None, None) for p in (1, 2, 3, 4)]
+        + [(5, "S5", "P5", None, None, "c", d("1.00"), d("2.00"), None, None)],
+    )
+    sups = frame(spark, "suppliers", [(1, "Acme", "X", 10)])
+    rows = []
+    for p, stock in ((1, 10), (2, 11), (3, -5), (5, 0)):
+        rows += [(p, stock + 90, "PURCHASE", "2024-01-01 08:00"), (p, -90, "SALE", "2024-06-15 08:00")]
+    rows += [(4, 50, "PURCHASE", "2024-01-01 08:00"), (4, -90, "SALE", "2024-03-01 08:00")]
+    rows += [(1, -1000, "SALE", "2024-07-02 08:00")]
+    led = _sales_ledger(spark, [(p, q, kind, when) for p, q, kind, when in rows])
+    got = inventory.reorder_alerts(led, prods, sups, "2024-07-01 00:00:00", 90)
+    assert same_rows(
+        got,
+        [
+            (1, "P1", "Acme", 10, 90, 10, d("10.00"), d("10.00")),
+            (3, "P3", "Acme", -5, 90, 10, d("10.00"), d("0.00")),
+        ],
+    )
