@@ -430,4 +430,4 @@ def stream_basket_pairs(spark: SparkSession, source: str, target: str | None = N
     (products,) = _scan(spark, source, "products")
     items = live.table_stream(spark, table_path(source, "order_items"), "order_items")
     live.live_basket_pairs(items, products, out, ck)
-    return spark.read.parquet(out)
+    return live.read_basket_pairs(spark, out, products)
