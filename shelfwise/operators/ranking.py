@@ -3,15 +3,17 @@
 A window with an ORDER BY and no PARTITION BY moves every row into one task.
 `ordered_prefix` computes the same inclusive running total in two levels:
 
-1. Split points are read from a small sorted sample and fixed as literals.
-   Each row gets the bucket of the split range it falls in (a binary search
-   written as nested CASE expressions, so it stays inside generated code).
+1. Spark's range partitioning (`repartitionByRange`) cuts the rows into
+   buckets of consecutive sort positions, from bounds it samples itself; the
+   bucket is the partition a row lands in. The tagged rows are written once, so
+   every later pass sees the same buckets.
 2. Buckets are totalled; the prefix over those few totals gives each bucket
    its offset, and that table of at most `max_buckets` rows is broadcast.
 3. A window partitioned by bucket adds the in-bucket running total to the offset.
 
-The sample only affects balance, never the result. The order must be total;
+The bounds only affect balance, never the result. The order must be total;
 callers add a unique tie-breaker, so that one hot value cannot fill a bucket.
+`bucket_of` places rows against a few explicit boundaries, as an expression.
 """
 
 from __future__ import annotations
@@ -99,23 +101,6 @@ def sorted_sample(df: DataFrame, order: OrderSpec, rows: int, *, n: int | None =
     return [tuple(r) for r in sample]
 
 
-def split_points(
-    df: DataFrame, order: OrderSpec, buckets: int, *, n: int | None = None, sample_per_bucket: int = 64
-) -> list[tuple]:
-    """Up to `buckets - 1` sorted split tuples drawn from a bounded sample of `df`."""
-    if buckets <= 1:
-        return []
-    sample = sorted_sample(df, order, buckets * sample_per_bucket, n=n)
-    if not sample:
-        return []
-    picked: list[tuple] = []
-    for i in range(1, buckets):
-        row = sample[(i * len(sample)) // buckets]
-        if not picked or picked[-1] != row:
-            picked.append(row)
-    return picked
-
-
 def ordered_prefix(
     df: DataFrame,
     order: OrderSpec,
@@ -124,7 +109,7 @@ def ordered_prefix(
     prefix: str = "prefix",
     total: str | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = 256,
+    max_buckets: int = 4096,
     materialized: bool = False,
 ) -> DataFrame:
     """Add `prefix`, the running total of `weight` (row count if None) in `order`, inclusive.
@@ -135,17 +120,17 @@ def ordered_prefix(
     base = df if materialized else materialize(df)
     n = base.count()
     buckets = max(1, min(max_buckets, -(-n // rows_per_bucket)))
-    dtypes = {f.name: f.dataType for f in base.schema.fields}
-    splits = split_points(base, order, buckets, n=n)
     w = F.col(weight) if weight else F.lit(1).cast(T.LongType())
-    if not splits:
+    if buckets == 1:
         # At most `rows_per_bucket` rows: one ordered window is the whole job.
         running = Window.orderBy(*_sort_columns(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         out = base.withColumn(prefix, F.coalesce(F.sum(w).over(running), F.lit(0)))
         if total:
             out = out.withColumn(total, F.sum(w).over(Window.partitionBy()))
         return out
-    tagged = base.withColumn("_bucket", bucket_of(order, dtypes, splits))
+    tagged = materialize(
+        base.repartitionByRange(buckets, *_sort_columns(order)).withColumn("_bucket", F.spark_partition_id())
+    )
     totals = tagged.groupBy("_bucket").agg(F.sum(w).alias("_bucket_total"))
     by_bucket = Window.orderBy("_bucket")
     offsets = totals.select(

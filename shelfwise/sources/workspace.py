@@ -40,11 +40,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the checkpoint folder and continue from the written copy.
+    """Write `df` as Parquet under the checkpoint folder and continue from the written copy.
 
-    Used where a plan is read several times (for split points, bucket totals and
-    the final pass), so that every pass sees the same rows and a lost executor
-    re-reads files instead of recomputing the whole lineage.
+    Used where a plan is read several times (for counts, bucket totals and the
+    final pass), so that every pass sees the same rows and a lost executor
+    re-reads files instead of recomputing the whole lineage. A columnar copy
+    keeps later passes cheap: counts come from file footers and each pass reads
+    only the columns it needs.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = fresh_folder(df.sparkSession, "materialized")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
