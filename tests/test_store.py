@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from helpers import d, frame, rows_of, ts
+from helpers import d, frame, rows_of
 from pyspark.sql import functions as F
 
 from shelfwise.sources import layouts, store
