@@ -20,17 +20,16 @@ import heapq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.frames import parts, table, text_bytes
+from shelfwise.llm.frames import numbered, parts, table, text_bytes
 from shelfwise.sources.workspace import materialize
 
 SHARDS = 40
 ROW_OVERHEAD = 16
 BLOCK_GROUPS = 20_000
 BLOCKS_AT_ONCE = 500
-ROWS_NUMBERED_AT_ONCE = 200_000
 
 
 def difference(sizes: np.ndarray) -> np.ndarray:
@@ -115,20 +114,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     )
     rows = materialize(rows)
     groups = rows.groupBy("digest").agg(F.sum("size").alias("bytes"))
-    n_pieces = parts(rows.count(), ROWS_NUMBERED_AT_ONCE)
-    piece = F.pmod(F.xxhash64("doc_id", "digest"), F.lit(n_pieces)).alias("piece")
-    placed = materialize(rows.join(assign_groups(groups, shards), "digest").select("doc_id", "size", "text_crc32", "shard", piece))
-    earlier = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        placed.groupBy("shard", "piece").agg(F.count("*").alias("n"))
-        .select("shard", "piece", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    )
-    place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("doc_id", "text_crc32", "size"))
-    return (
-        placed.withColumn("place", place)
-        .join(offsets, ["shard", "piece"])
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("place") - 1).alias("slot"))
-    )
+    placed = materialize(rows.join(assign_groups(groups, shards), "digest").select("doc_id", "size", "text_crc32", "shard"))
+    return numbered(placed, "shard", ["doc_id", "text_crc32", "size"], "slot")
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
