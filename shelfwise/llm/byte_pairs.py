@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.frames import table, tokenizer_file
-from shelfwise.llm.text import Texts, slices
+from shelfwise.llm.text import Numbering, Texts, slices
 
 #: Ends of contractions that the pattern splits off, such as 's in "it's".
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -198,35 +198,33 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
-        self.places = np.zeros(0, np.int64)
+        self.known = Numbering()
         self.starts = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.int32)
 
+    def remember(self, words: list[bytes]) -> None:
+        """Append the ids of new pieces, in their order."""
+        lengths, flat, rows = np.zeros(len(words), np.int64), [], []
+        for row, found, n in self.vocabulary.encode(words):
+            lengths[row] = n
+            flat.append(found)
+            rows.append(np.repeat(row, n))
+        order = np.argsort(np.concatenate(rows), kind="stable")
+        self.ids = np.concatenate([self.ids, np.concatenate(flat)[order].astype(np.int32)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of the texts, and where each text's ids start and end."""
         starts = pieces(texts)
         ends = np.append(starts[1:], len(texts.codes))
         hashes, first, which = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
-        if len(self.hashes) > KEPT_PIECES:
+        if len(self.known) > KEPT_PIECES:
             self.forget()
-        at = np.searchsorted(self.hashes, hashes)
-        new = np.ones(len(hashes), bool)
-        inside = at < len(self.hashes)
-        new[inside] = self.hashes[at[inside]] != hashes[inside]
+        numbers, new = self.known.number(hashes)
         if new.any():
             words = [texts.joined[a:b].encode() for a, b in zip(starts[first[new]], ends[first[new]], strict=True)]
-            places = np.empty(len(words), np.int64)
-            ids, counts, done = [self.ids], [], len(self.starts) - 1
-            for rows, found, n in self.vocabulary.encode(words):
-                places[rows] = np.arange(done, done + len(rows))
-                done += len(rows)
-                ids.append(found.astype(np.int32))
-                counts.append(n)
-            self.ids = np.concatenate(ids)
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(counts))])
-            self.hashes, self.places = np.insert(self.hashes, at[new], hashes[new]), np.insert(self.places, at[new], places)
-        place = self.places[np.searchsorted(self.hashes, hashes)][which]
+            self.remember(words)
+        place = numbers[which]
         begin, length = self.starts[place], self.starts[place + 1] - self.starts[place]
         total = np.concatenate([[0], np.cumsum(length)])
         ids = self.ids[np.arange(total[-1]) + np.repeat(begin - total[:-1], length)]

@@ -150,3 +150,22 @@ def is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
         return np.zeros(len(values), bool)
     at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
     return ordered[at] == values
+
+
+class Numbering:
+    """Numbers distinct hashes from 0 on, in the order in which they are first met."""
+
+    def __init__(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.numbers = np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def number(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of ascending distinct hashes, and which of them are new."""
+        at = np.searchsorted(self.hashes, hashes)
+        new = ~is_among(hashes, self.hashes)
+        fresh = np.arange(len(self), len(self) + new.sum())
+        self.hashes, self.numbers = np.insert(self.hashes, at[new], hashes[new]), np.insert(self.numbers, at[new], fresh)
+        return self.numbers[np.searchsorted(self.hashes, hashes)], new
