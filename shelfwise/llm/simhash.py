@@ -75,7 +75,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 def planes(block: np.ndarray) -> np.ndarray:
     """Turn blocks of 64 fingerprints into 64 planes: bit i of plane b is bit b of fingerprint i."""
     bits = np.unpackbits(block.view(np.uint8).reshape(*block.shape, 8), axis=2, bitorder="little")
-    return np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little").view(np.uint64)[..., 0]
+    return np.ascontiguousarray(np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little")).view(np.uint64)[..., 0]
 
 
 def within_radius(left: np.ndarray, right: np.ndarray) -> np.ndarray:
