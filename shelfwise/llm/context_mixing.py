@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.divergence_rules import COMMON_WORDS, hashed_words
 from shelfwise.llm.frames import parts, table, text_bytes
+from shelfwise.llm.packed import pack, unpack
 from shelfwise.llm.text import Numbering, Texts, is_among, mixed, slices
 from shelfwise.sources.workspace import materialize
 
@@ -53,7 +54,7 @@ OWN_SLOTS = 1 << 20
 SHARED, OWN = range(3), range(3, 6)
 PRIOR = 0.05
 GATES, STEPS = 72, 33
-BATCH = 1 << 14
+BATCH = 1 << 16
 LEAST_CURVATURE = 0.001
 
 
@@ -67,11 +68,11 @@ def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Words begin with the mark of their text's kind; a mark alone is the end of a text.
     """
     task, chunk = TaskContext.get().partitionId(), 0
-    names = ["chunk", "doc_id", "train", "n_bytes", "numbers", "times", "number", "word", "n"]
+    names = ["chunk", "doc_id", "train", "n_bytes", "tokens", "number", "word", "n"]
 
     def dictionary() -> pa.RecordBatch:
         n = len(words)
-        empty = [pa.nulls(n, t) for t in (pa.int64(), pa.bool_(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()))]
+        empty = [pa.nulls(n, t) for t in (pa.int64(), pa.bool_(), pa.int64(), pa.binary())]
         ids = pa.array(np.full(n, (task << 24) + chunk))
         return pa.RecordBatch.from_arrays(
             [ids, *empty, pa.array(np.arange(n, dtype=np.int32)), pa.array(words, pa.binary()), pa.array(counts)], names
@@ -101,9 +102,10 @@ def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts += np.bincount(every, train[rows], len(counts)).astype(np.int64)
             width = len(counts)
             pairs, times = np.unique(rows * width + every, return_counts=True)
-            ends_at = np.searchsorted(pairs, np.arange(len(texts) + 1) * width).astype(np.int32)
+            ends_at = np.searchsorted(pairs, np.arange(len(texts) + 1) * width)
             n = len(texts)
-            lists = [pa.ListArray.from_arrays(ends_at, pa.array(x.astype(np.int32))) for x in (pairs % width, times)]
+            each = zip(*(np.split(x.astype(np.int32), ends_at[1:-1]) for x in (pairs % width, times)), strict=True)
+            lists = [pa.array([pack(np.diff(numbers, prepend=0).astype(np.int32), n) for numbers, n in each], pa.binary())]
             empty = [pa.nulls(n, t) for t in (pa.int32(), pa.binary(), pa.int64())]
             ids = pa.array(np.full(n, (task << 24) + chunk))
             yield pa.RecordBatch.from_arrays([ids, *(part.column(c) for c in ("doc_id", "train", "n_bytes")), *lists, *empty], names)
@@ -291,7 +293,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     listed = materialize(
         rows.mapInArrow(
             list_words,
-            "chunk long, doc_id long, train boolean, n_bytes long, numbers array<int>, times array<int>, number int, word binary, n long",
+            "chunk long, doc_id long, train boolean, n_bytes long, tokens binary, number int, word binary, n long",
         )
     )
     entries = listed.where("word is not null").select("chunk", "number", "word", "n")
@@ -308,7 +310,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
         c[held["number"]], score[held["number"]] = held["c"], held["score"]
         base = np.log10((c + 0.5) / (total + 0.5 * (different + 1)))
         mark = np.log10(len(MARKS))
-        pairs = zip(texts["numbers"], texts["times"], strict=True)
+        pairs = [unpack(x, np.int32, np.int32) for x in texts["tokens"]]
+        pairs = [(np.cumsum(numbers), times) for numbers, times in pairs]
         out = [(t.sum(), t[c[n] > 0].sum(), base[n] @ t, score[n] @ t - mark) for n, t in pairs]
         n_tokens, n_known, base_score, model = zip(*out, strict=True) if out else ((),) * 4
         return pd.DataFrame({
@@ -317,7 +320,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         })
 
     # Ids travel as text, as pandas would turn those beside a null into floating point.
-    texts = listed.where("word is null").select(F.col("chunk").alias("of"), F.col("doc_id").cast("string").alias("doc_id"), "train", "n_bytes", "numbers", "times")
+    texts = listed.where("word is null").select(F.col("chunk").alias("of"), F.col("doc_id").cast("string").alias("doc_id"), "train", "n_bytes", "tokens")
     out = texts.groupBy("of").cogroup(values.groupBy("chunk")).applyInPandas(
         add_up, "doc_id string, train boolean, n_bytes long, n_tokens long, n_known long, base_score double, score double"
     )

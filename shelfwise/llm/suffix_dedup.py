@@ -30,38 +30,25 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.frames import parts, table, text_bytes
+from shelfwise.llm.packed import pack, unpack
 from shelfwise.llm.text import MULTIPLIER, is_among, mixed
 from shelfwise.sources.workspace import materialize
 
 SPAN, GRAM = 50, 24
 BEFORE = SPAN - GRAM
 CHUNK_BYTES = 4 << 20
-RANGE_BYTES = 24 << 20
+RANGE_BYTES = 8 << 20
+#: Listed hashes have so many bits more than the corpus has bytes; a chance match costs work, not a wrong result.
+SPARE_BITS = 12
 SLICE_BYTES = 1 << 18
 NO_ID = np.iinfo(np.int64).max
 
 
-def pack(*arrays: np.ndarray) -> bytes:
-    """Arrays of one dimension as compressed bytes; `unpack` needs their types."""
-    sizes = np.array([len(a) for a in arrays], np.int64)
-    return zstandard.compress(b"".join([sizes.tobytes(), *(a.tobytes() for a in arrays)]), 1)
-
-
-def unpack(data: bytes, *types: type | str) -> list[np.ndarray]:
-    raw = zstandard.decompress(data)
-    sizes, at, out = np.frombuffer(raw, np.int64, len(types)), 8 * len(types), []
-    for n, kind in zip(sizes.tolist(), types, strict=True):
-        out.append(np.frombuffer(raw, kind, n, at))
-        at += n * np.dtype(kind).itemsize
-    return out
-
-
 def slide(x: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
     """The lowest or highest value of every window of `width` values."""
     done = 1
@@ -139,10 +126,10 @@ def front_coded(right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shared.astype(np.uint8), right[np.arange(SPAN) >= shared[:, None]]
 
 
-def sorted_runs(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, repeated: np.ndarray, ranges: int) -> Iterator[tuple]:
+def sorted_runs(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, repeated: np.ndarray, drop: np.uint64, ranges: int) -> Iterator[tuple]:
     """For each range: the run of this chunk's suffixes, and the spans that the chunk settles by itself."""
     at, hashes = anchors(data, bounds)
-    chosen = is_among(hashes, repeated)
+    chosen = is_among(hashes >> drop, repeated)
     at, hashes = at[chosen], hashes[chosen]
     row = np.searchsorted(bounds, at, "right") - 1
     after = np.minimum(bounds[row + 1] - at, SPAN)
@@ -270,13 +257,14 @@ def repeats(prefixes: np.ndarray, left: np.ndarray, after: np.ndarray, before: n
 def find_spans(packed: DataFrame, total: int) -> DataFrame:
     """chunk and spans of the repeated passages in packed documents."""
     ranges = parts(total, RANGE_BYTES)
+    drop = np.uint64(max(0, 64 - SPARE_BITS - total.bit_length()))
 
     def list_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, data in zip(batch.column("chunk").to_pylist(), batch.column("data"), strict=True):
-                hashes = np.sort(anchors(*read_chunk(data.as_py()))[1])
+                hashes = np.sort(anchors(*read_chunk(data.as_py()))[1] >> drop)
                 hashes = hashes[np.concatenate([[True, True], hashes[2:] != hashes[:-2]])[: len(hashes)]]  # two are enough
-                pieces = np.split(hashes, np.searchsorted(by_range(hashes, ranges), np.arange(1, ranges)))
+                pieces = np.split(hashes, np.searchsorted(by_range(hashes << drop, ranges), np.arange(1, ranges)))
                 some = [(p, pack(np.diff(h, prepend=h[:1] * 0))) for p, h in enumerate(pieces) if len(h)]
                 columns = [[p for p, _ in some], [chunk] * len(some), [h for _, h in some]]
                 yield pa.RecordBatch.from_arrays(
@@ -294,7 +282,7 @@ def find_spans(packed: DataFrame, total: int) -> DataFrame:
             for chunk in batch.to_pylist():
                 repeated = np.sort(np.concatenate([unpack(h, np.uint64)[0] for h in chunk["repeated"]]))
                 ids = np.array([NO_ID if i is None else i for i in chunk["ids"]], np.int64)
-                for p, run in sorted_runs(*read_chunk(chunk["data"]), ids, repeated, ranges):
+                for p, run in sorted_runs(*read_chunk(chunk["data"]), ids, repeated, drop, ranges):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([p], pa.int32()), pa.array([chunk["chunk"]]), pa.array([run], pa.binary())], ["range", "of", "run"]
                     )
