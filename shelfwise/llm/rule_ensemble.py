@@ -7,8 +7,8 @@ What remains is compiled into one Spark column expression, which scores all
 documents without any Python.
 
 Null texts count as empty and get a score like any other. Labels that are null
-are skipped; of several labels of one doc_id the lowest holds. Without labels of
-both kinds the score is the share of label 1 among the labels, or 0.5 without any.
+are skipped; of several labels of one doc_id the lowest holds. Without enough
+labels of both kinds to find a rule, the score is the share of label 1 among the labels, or 0.5 without any.
 """
 
 from __future__ import annotations
@@ -152,10 +152,10 @@ class RuleEnsemble:
 
 
 def fit(x: np.ndarray, y: np.ndarray) -> RuleEnsemble:
-    if not len(y) or y.min() == y.max():
+    rules = extract_rules(x, y) if len(y) and y.min() < y.max() else []
+    if not rules:
         share = np.clip(y.mean() if len(y) else 0.5, 0.001, 0.999)
         return RuleEnsemble(float(np.log(share / (1 - share))), {})
-    rules = extract_rules(x, y)
     intercept, weights = lasso(np.column_stack([holds(r, x) for r in rules]).astype(float), y)
     return RuleEnsemble(intercept, {r: float(w) for r, w in zip(rules, weights, strict=True) if w})
 
