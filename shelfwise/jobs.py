@@ -141,7 +141,8 @@ def basket_pairs(spark: SparkSession, source: str, copies: bool = True) -> DataF
 
 
 def top_basket_pairs(spark: SparkSession, source: str, k: int = 10, copies: bool = True) -> DataFrame:
-    return baskets.top_basket_pairs(basket_pairs(spark, source, copies=copies), k)
+    items, products = _scan(spark, source, "order_items", "products")
+    return baskets.strongest_basket_pairs(items, products, k, copies)
 
 
 def basket_top_partners(spark: SparkSession, source: str, k: int = 5, copies: bool = True) -> DataFrame:

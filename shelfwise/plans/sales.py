@@ -150,8 +150,7 @@ def daily_sales_trend_by_category(ledger: DataFrame, products: DataFrame, copies
 def _kpi_terms(ledger: DataFrame, products: DataFrame, grain: list[Column], where: Column, copies: bool) -> DataFrame:
     """Per product and `grain`: the sale, cost and return sums of the KPI dashboard.
 
-    A row-level term is |q| × price for a sale and 0 otherwise, so a product
-    with no price still contributes 0 when it has other movements.
+    Sales of a product without a price have no known value and are skipped.
     """
     mv = movements(
         ledger,
@@ -161,18 +160,13 @@ def _kpi_terms(ledger: DataFrame, products: DataFrame, grain: list[Column], wher
     )
     per = mv.groupBy("product_id", *grain).agg(
         F.sum(F.when(is_sale(), abs_q()).otherwise(F.lit(0))).alias("sold"),
-        F.count(F.when(~F.coalesce(is_sale(), F.lit(False)), F.lit(1))).alias("other_rows"),
         F.sum(F.when(is_return(), q()).otherwise(F.lit(0))).alias("returned"),
     )
     per = per.join(products.select("product_id", "unit_price", "unit_cost"), "product_id")
-
-    def money_term(unit: Column) -> Column:
-        return F.when(unit.isNull(), F.when(F.col("other_rows") > 0, F.lit(0))).otherwise(unit * F.col("sold"))
-
     return per.select(
-        *[c for c in per.columns if c not in ("product_id", "unit_price", "unit_cost", "other_rows")],
-        money_term(F.col("unit_price")).alias("revenue_term"),
-        money_term(F.col("unit_cost")).alias("cost_term"),
+        *[c for c in per.columns if c not in ("product_id", "unit_price", "unit_cost")],
+        (F.col("unit_price") * F.col("sold")).alias("revenue_term"),
+        (F.col("unit_cost") * F.col("sold")).alias("cost_term"),
     )
 
 
@@ -201,12 +195,14 @@ def trend_of_daily_sums(daily: DataFrame) -> DataFrame:
     )
 
 
+#: Terms of the dashboard and their names as sums of a day. Unknown terms are skipped,
+#: so a day with nothing but unknown terms sums to 0, whatever else moved that day.
+DAY_SUMS = {"revenue_term": "revenue", "cost_term": "cost", "returned": "returned_units", "sold": "sold"}
+
+
 def _kpis(terms: DataFrame, keys: list[str], date_key: str, partition: list[str]) -> DataFrame:
     day = terms.groupBy(*keys).agg(
-        F.sum("revenue_term").alias("revenue"),
-        F.sum("cost_term").alias("cost"),
-        F.sum("returned").alias("returned_units"),
-        F.sum("sold").alias("sold"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(n) for c, n in DAY_SUMS.items()]
     )
     frame = Window.partitionBy(*partition).orderBy(F.col(date_key).asc_nulls_first()).rowsBetween(-6, 0)
     revenue = F.col("revenue")
@@ -387,7 +383,7 @@ def abc_classes(
     ).select(F.col("revenue").alias("_revenue"), "cumulative", "grand_total")
     joined = names.join(ranked, names["revenue"].eqNullSafe(ranked["_revenue"]))
     total, cum = F.col("grand_total"), F.col("cumulative")
-    signed_cum = cum * F.lit(100) * F.signum(total)
+    signed_cum = F.when(total < 0, -cum).otherwise(cum) * F.lit(100)
 
     def within(bound: float | int) -> Column:
         return signed_cum <= _decimal(bound) * F.abs(total)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -255,19 +256,12 @@ def build_store(spark: SparkSession, source: str, target: str) -> tuple[dict[str
         stored[table] = load_table(spark, raw, table, target, parents)
         rejected = spark.read.parquet(quarantine_path(target, table))
 
-        def tally(df: DataFrame, name: str) -> DataFrame:
-            return df.groupBy(F.lit(table).alias("table_name")).agg(F.count(F.lit(1)).alias(name))
-
-        summaries.append(
-            tally(raw, "rows_read")
-            .join(tally(rejected, "rows_rejected"), "table_name", "left")
-            .join(tally(stored[table], "rows_accepted"), "table_name", "left")
-            .fillna(0, ["rows_rejected", "rows_accepted"])
-        )
-    summary = summaries[0]
-    for s in summaries[1:]:
-        summary = summary.unionByName(s)
-    summary = summary.withColumn(
+        for counted, name in ((raw, "rows_read"), (rejected, "rows_rejected"), (stored[table], "rows_accepted")):
+            # A count over all rows gives a row for an empty table as well.
+            summaries.append(counted.agg(F.count(F.lit(1)).alias("n")).select(F.lit(table).alias("table_name"), F.lit(name).alias("kind"), "n"))
+    tallies = reduce(DataFrame.unionByName, summaries)
+    kinds = ("rows_read", "rows_rejected", "rows_accepted")
+    summary = tallies.groupBy("table_name").agg(*[F.sum(F.when(F.col("kind") == k, F.col("n"))).alias(k) for k in kinds]).withColumn(
         "rows_repeated", F.col("rows_read") - F.col("rows_rejected") - F.col("rows_accepted")
     )
     return stored, summary.select(*[F.col(f.name).cast(f.dataType) for f in SUMMARY_SCHEMA.fields])

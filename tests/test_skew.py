@@ -17,11 +17,6 @@ from shelfwise.sources.tables import typed_scan
 
 REPORTS = [
     "stock_valuation",
-    "dead_stock",
-    "supplier_returns",
-    "product_profitability",
-    "daily_kpis",
-    "abc_classes",
     "basket_pairs",
     "product_return_rates",
     "stock_level_daily",
