@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import DEFAULT_AS_OF
-from shelfwise.plans import audits, baskets, catalog, customers, inventory, reports, returns, sales
+from shelfwise.plans import audits, baskets, catalog, customers, inventory, purchasing, reports, returns, sales
 from shelfwise.sources import layouts, store
 from shelfwise.sources.tables import read_store, table_path, typed_scan
 from shelfwise.streaming import live
@@ -78,6 +78,11 @@ def reorder_alerts(
     return inventory.reorder_alerts(ledger, products, suppliers, as_of, window_days, copies=copies)
 
 
+def supplier_lead_time_check(spark: SparkSession, source: str) -> DataFrame:
+    ledger, suppliers = _scan(spark, source, "inventory_ledger", "suppliers")
+    return purchasing.supplier_lead_times(spark.read.parquet(table_path(source, "purchase_orders")), suppliers, ledger)
+
+
 def ledger_movements_by_month(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
     (ledger,) = _scan(spark, source, "inventory_ledger")
     return inventory.ledger_movements_by_month(ledger, copies=copies)

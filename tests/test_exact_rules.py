@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shelfwise.plans import catalog, sales
+from shelfwise.plans import catalog, purchasing, sales
 from shelfwise.sources import store
 from shelfwise.sources.schema import TABLES
 from shelfwise.sources.tables import typed_scan
@@ -78,3 +78,24 @@ def test_category_function_filters_by_date_before_it_shuffles(spark, data_root):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed = [line.partition("PushedFilters")[2] for line in plan.splitlines() if "PushedFilters" in line]
     assert any("GreaterThanOrEqual(transaction_date,2023-01-01" in line for line in pushed), pushed
+
+
+def test_lead_times_of_two_suppliers(spark):
+    """Purchase 1 arrives after 5 days and sells that day; 2 arrives late at noon, after the day's sale, and sells next day.
+
+    Purchase 3 has no sale after it, 4 has no receipt, and 5 repeats 1.
+    """
+    orders = [(1, 1, 7, 10, 101), (2, 1, 7, 10, 102), (3, 2, 8, 10, 103), (4, 2, 8, 10, None), (1, 1, 7, 10, 101)]
+    schema = "purchase_id long, supplier_id long, product_id long, quantity int, receipt_id long"
+    purchases = spark.createDataFrame(orders, schema).withColumn("order_date", F.expr("timestamp_ntz'2024-01-01 20:00:00'"))
+    suppliers = spark.createDataFrame([(1, "a", 6), (2, "b", None), (3, "c", 1)], "supplier_id long, supplier_name string, lead_time_days int")
+    ledger = _ledger(spark, [
+        (101, 1, 7, 10, "PURCHASE", "2024-01-06 08:00:00"), (102, 1, 7, 10, "PURCHASE", "2024-01-09 12:00:00"),
+        (103, 1, 8, 10, "PURCHASE", "2024-01-04 12:00:00"), (1, 1, 7, -1, "SALE", "2024-01-06 08:00:00"),
+        (2, 1, 7, -1, "SALE", "2024-01-09 11:00:00"), (3, 1, 7, -1, "SALE", "2024-01-10 01:00:00"), (4, 2, 8, -1, "SALE", "2024-01-05"),
+    ])
+    got = [tuple(r) for r in purchasing.supplier_lead_times(purchases, suppliers, ledger).orderBy("supplier_id").collect()]
+    assert got == [
+        (1, "a", 6, 2, Decimal("6.50"), 1, 2, Decimal("7.00"), Decimal("1.00")),
+        (2, "b", None, 1, Decimal("3.00"), None, 0, None, None),
+    ]
