@@ -9,24 +9,27 @@ are safe. Null texts count as empty; the quality rules drop them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import divergence_rules, packing, rule_ensemble, simhash, suffix_dedup
 from shelfwise.llm.frames import table, tokenizer_file
 from shelfwise.sources.workspace import materialize
 
-KEY = F.xxhash64("doc_id", "text")
+
+def key() -> Column:
+    """A number that tells all different documents apart."""
+    return F.xxhash64("doc_id", "text")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
     """The texts under a doc_id that tells all different documents apart."""
-    return docs.select(KEY.alias("doc_id"), "text")
+    return docs.select(key().alias("doc_id"), "text")
 
 
 def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose keys are listed in the column doc_id."""
-    return docs.withColumn("_key", KEY).join(keys.select(F.col("doc_id").alias("_key")), "_key", "left_semi").select(docs.columns)
+    return docs.withColumn("_key", key()).join(keys.select(F.col("doc_id").alias("_key")), "_key", "left_semi").select(docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +39,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, learned from the labels of these documents, takes for good ones."""
-    names = docs.select("doc_id", KEY.alias("_key")).distinct()
+    names = docs.select("doc_id", key().alias("_key")).distinct()
     labels = table(spark, folder, "labels").join(names, "doc_id").select(F.col("_key").alias("doc_id"), "quality")
     return only(docs, rule_ensemble.classify(keyed(docs), labels).where("predicted = 1"))
 
@@ -44,7 +47,7 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates, the document with the smallest doc_id."""
     groups = simhash.near_duplicates(keyed(docs)).select(F.col("doc_id").alias("_key"), "component_id").distinct()
-    names = docs.select("doc_id", KEY.alias("_key"))
+    names = docs.select("doc_id", key().alias("_key"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"].alias("doc_id")
     return only(docs, names.join(groups, "_key").groupBy("component_id").agg(first)).dropDuplicates(["doc_id", "text"])
 

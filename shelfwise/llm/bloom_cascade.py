@@ -35,7 +35,7 @@ RULES = (
     ("www.example.com/en/", "allow"),
     ("net/es/", "block"),
     ("net/fr/", "block"),
-)
+)
 MAX_RULES = 100_000
 
 

@@ -24,7 +24,7 @@ def components(links: DataFrame) -> DataFrame:
         edges = materialize(
             edges.join(left, "a").join(right, "b").where("a_root != b_root")
             .select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).distinct()
-        )
+        )
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     out = steps[0]

@@ -289,7 +289,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), in_training().alias("train"), text_bytes().alias("n_bytes"),
         F.col("text").cast("string").alias("text"),
-    )
+    )
     listed = materialize(
         rows.mapInArrow(
             list_words,
@@ -317,18 +317,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
         return pd.DataFrame({
             "doc_id": texts["doc_id"], "train": texts["train"], "n_bytes": texts["n_bytes"],
             "n_tokens": n_tokens, "n_known": n_known, "base_score": base_score, "score": model,
-        })
+        })
 
     # Ids travel as text, as pandas would turn those beside a null into floating point.
     texts = listed.where("word is null").select(F.col("chunk").alias("of"), F.col("doc_id").cast("string").alias("doc_id"), "train", "n_bytes", "tokens")
     out = texts.groupBy("of").cogroup(values.groupBy("chunk")).applyInPandas(
         add_up, "doc_id string, train boolean, n_bytes long, n_tokens long, n_known long, base_score double, score double"
-    )
+    )
     bits = -F.col("score") * float(np.log2(10)) / F.greatest(F.col("n_bytes"), F.lit(1))
     return out.select(
         F.col("doc_id").cast("long").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         "base_score", "score", bits.alias("bits_per_byte"),
-    )
+    )
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,7 @@ def numbered(rows: DataFrame, key: str, order: list[str], name: str, each: int =
     offsets = (
         dealt.groupBy(key, "_piece").agg(F.count("*").alias("_n"))
         .select(key, "_piece", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    )
+    )
     place = F.row_number().over(Window.partitionBy(key, "_piece").orderBy(*order)) - 1
     return (
         dealt.withColumn("_place", place)

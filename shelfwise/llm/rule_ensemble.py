@@ -29,7 +29,7 @@ from shelfwise.sources.workspace import materialize
 FEATURES = [
     "words", "word_length", "capitals", "digits", "symbols", "bars", "exclamations", "stops", "beyond_ascii",
     "echoes", "repeated_words", "repeated_lines", "line_words", "short_words",
-]
+]
 SAMPLE_ROWS = 20_000
 TREES, DEPTH, CUTS, LEAST_ROWS = 24, 3, 24, 20
 PENALTY = 0.001
@@ -56,7 +56,7 @@ def measured(texts: Texts) -> np.ndarray:
         share("|"), share("!"), share("."), texts.count_where(texts.ascii == 128) / chars,
         np.bincount(rows, echo, len(texts)) / some, repeated_words(texts, starts, ends) / some,
         repeated_lines(texts) / (breaks + 1), np.log1p(n / (breaks + 1)), np.bincount(rows, length <= 3, len(texts)) / some,
-    ])
+    ])
 
 
 def features(docs: DataFrame) -> DataFrame:

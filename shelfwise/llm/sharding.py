@@ -81,7 +81,7 @@ def assign_groups(groups: DataFrame, shards: int, block_groups: int = BLOCK_GROU
             "block": np.repeat(blocks, shards), "slot": np.tile(np.arange(shards, dtype="int32"), len(blocks)),
             "parent": np.repeat(blocks // blocks_at_once, shards), "above": difference(sizes).ravel().astype("int32"),
             "bytes": sizes.ravel(),
-        })
+        })
 
     placed = materialize(
         groups.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks)))

@@ -312,13 +312,13 @@ def find_spans(packed: DataFrame, total: int) -> DataFrame:
         packed.select("chunk", "data").mapInArrow(list_hashes, "range int, of long, hashes binary")
         .groupBy("range").applyInPandas(find_repeated, "of long, hashes binary")
         .groupBy("of").agg(F.collect_list("hashes").alias("repeated"))
-    )
+    )
     return (
         packed.select("chunk", "data", "ids").join(repeated, F.col("chunk") == F.col("of")).drop("of")
         .mapInArrow(send_runs, "range int, of long, run binary")
         .groupBy("range").applyInPandas(merge_runs, "of long, spans binary")
         .groupBy("of").agg(F.collect_list("spans").alias("spans"))
-    )
+    )
 
 
 def joined_spans(spans: np.ndarray) -> np.ndarray:
@@ -368,7 +368,7 @@ def remove_repeats(docs: DataFrame, carried: Column | None = None) -> DataFrame:
     return (
         packed.join(find_spans(packed, total), F.col("chunk") == F.col("of"), "left").select("data", "ids", "carried", "spans")
         .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, carried string")
-    )
+    )
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

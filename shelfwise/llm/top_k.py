@@ -82,7 +82,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
         vectors.where("vec_id is not null and embedding is not null").where(finite)
         .groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
         .select("vec_id", whole.alias("v"), F.size("embedding").alias("n"), is_query.alias("is_query"))
-    )
+    )
     blocks, query_blocks = parts(rows.count(), BLOCK_ROWS), parts(rows.where("is_query").count(), QUERY_ROWS)
     key = F.xxhash64("vec_id")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -100,12 +100,12 @@ def search(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
             "query_id": np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]).astype("int64"),
             "vec_id": np.concatenate([i for _, i, _ in found] or [[]]).astype("int64"),
             "score": np.concatenate([s for _, _, s in found] or [[]]).astype("int64"),
-        })
+        })
 
     best = (
         queries.groupBy("n", "q", "b").cogroup(candidates.groupBy("n", "q", "b"))
         .applyInPandas(compare, "query_id long, vec_id long, score long")
-    )
+    )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

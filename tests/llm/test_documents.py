@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import (
     byte_pairs, context_mixing, divergence_rules, packing, rule_ensemble, sharding, simhash, suffix_dedup,
-)
+)
 from shelfwise.llm.text import Texts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
