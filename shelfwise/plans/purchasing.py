@@ -26,7 +26,7 @@ def supplier_lead_times(purchases: DataFrame, suppliers: DataFrame, ledger: Data
         .join(bought.select("supplier_id", "order_date", "receipt_id"), F.col("ledger_id") == F.col("receipt_id"))
         .select("warehouse_id", "product_id", "supplier_id", "order_date", F.col("transaction_date").alias("receipt"))
         .withColumn("day", F.to_date("receipt"))
-    )
+    )
     sold = (
         movements.where(is_sale() & non_null("warehouse_id", "product_id", "transaction_date"))
         .groupBy("warehouse_id", "product_id", F.to_date("transaction_date").alias("day"))
@@ -58,11 +58,11 @@ def supplier_lead_times(purchases: DataFrame, suppliers: DataFrame, ledger: Data
             F.sum("sold").alias("purchases_sold"),
             F.sum("to_sale").alias("to_sale"),
         )
-    )
+    )
     return per.select(
         "supplier_id", "supplier_name", "lead_time_days", "purchases",
         ratio(F.col("to_receipt"), F.col("purchases")).alias("avg_receipt_days"),
         "late_purchases", "purchases_sold",
         ratio(F.col("to_sale"), F.col("purchases_sold")).alias("avg_first_sale_days"),
         ratio(F.col("to_sale") - lead * F.col("purchases_sold"), F.col("purchases_sold")).alias("first_sale_gap_days"),
-    )
+    )
