@@ -150,11 +150,10 @@ class Spelling:
 
     def tables(self, predictors: range, slots: int) -> np.ndarray:
         """Training counts of both values of a bit, by predictor and slot."""
-        out = np.zeros((len(predictors), 2 * slots), np.float32)
-        for node, bit in self.bits():
-            for i, p in enumerate(predictors):
-                out[i] += np.bincount(2 * self.slot(p, node, slots) + bit, self.weight, 2 * slots)
-        return out
+        rows = np.flatnonzero(self.weight)
+        weight = np.tile(self.weight[rows], 8)
+        count = lambda p: np.bincount(np.concatenate([2 * self.slot(p, node, slots, rows) + bit for node, bit in self.bits(rows)]), weight, 2 * slots)
+        return np.stack([count(p).astype(np.float32) for p in predictors])
 
 
 def squash(x: np.ndarray) -> np.ndarray:
@@ -182,24 +181,25 @@ class Mixer:
         self.curvature = np.tile(10 * np.eye(6), (GATES, 1, 1))
 
     def guesses(self, spelled: Spelling, rows: slice | np.ndarray, shared: np.ndarray, own: np.ndarray, left_out: int) -> Iterator[tuple]:
-        """For each bit: the predictors' stretched guesses, the gate and the bit; `left_out` sightings don't count."""
+        """For each bit: a row of stretched guesses by predictor, the gates and the bits; `left_out` sightings don't count."""
         grouped = spelled.depth[rows] >= len(SHARED)
         for node, bit in spelled.bits(rows):
-            counts = np.empty((6, len(bit), 2))
+            both = np.empty((6, len(bit)), np.complex64)  # a slot's two counts are read as one number
             for tables, slots, predictors in ((shared, SHARED_SLOTS, SHARED), (own, OWN_SLOTS, OWN)):
                 for i, p in enumerate(predictors):
-                    counts[p] = tables[i].reshape(-1, 2)[spelled.slot(p, node, slots, rows)]
+                    np.take(tables[i].view(np.complex64), spelled.slot(p, node, slots, rows), out=both[p], mode="clip")
+            both[len(SHARED) :] *= grouped
+            zeros, ones = both.real.copy(), both.imag.copy()
             if left_out:
-                counts[:, np.arange(len(bit)), bit] -= left_out
-            np.maximum(counts, 0, out=counts)
-            counts[len(SHARED) :] *= grouped[:, None]
-            guess = np.log((counts[..., 1] + PRIOR) / (counts[..., 0] + PRIOR)).T
-            often = np.minimum(np.log2(counts[[2, 5]].sum(axis=2) + 1), 7).astype(np.int64)
+                zeros = np.maximum(zeros - (left_out * (1 - bit)).astype(np.float32), 0)
+                ones = np.maximum(ones - (left_out * bit).astype(np.float32), 0)
+            guess = np.log((ones + PRIOR) / (zeros + PRIOR))
+            often = np.minimum(np.log2(zeros[[2, 5]] + ones[[2, 5]] + 1), 7).astype(np.int64)
             yield guess, np.where(grouped, often[1] * 8 + often[0], 64 + often[0]), bit
 
     def mix(self, guess: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The mixed guess, stretched, and its place in the correction table."""
-        x = np.einsum("ij,ij->i", guess, self.weights[gate])
+        x = (guess * self.weights.T.astype(np.float32)[:, gate]).sum(axis=0)
         return x, gate * STEPS + np.rint(np.clip(x, -8, 8) * 2).astype(np.int64) + STEPS // 2
 
     def learn(self, spelled: Spelling, shared: np.ndarray, own: np.ndarray) -> None:
@@ -208,21 +208,25 @@ class Mixer:
         All bytes that follow one beginning are predicted together, as only their
         errors taken together tell whether a guess was right.
         """
-        turn = np.argsort(spelled.contexts[-1])
+        turn = np.flatnonzero(spelled.weight)
+        turn = turn[np.argsort(spelled.contexts[-1][turn])]
         for i in range(0, len(turn), BATCH):
             rows = turn[i : i + BATCH]
             weight = spelled.weight[rows]
             for guess, gate, bit in self.guesses(spelled, rows, shared, own, 1):
                 x, place = self.mix(guess, gate)
                 p = squash(x)
-                order = np.argsort(gate.astype(np.int16), kind="stable")
-                gates, first = np.unique(gate[order], return_index=True)
-                for g, own_rows in zip(gates, np.split(order, first[1:]), strict=True):
-                    s, w, q = guess[own_rows], weight[own_rows], p[own_rows]
-                    self.curvature[g] += s.T @ (s * (w * np.maximum(q * (1 - q), LEAST_CURVATURE))[:, None])
-                    self.weights[g] += np.linalg.solve(self.curvature[g], s.T @ (w * (bit[own_rows] - q)))
+                order = np.argsort(gate.astype(np.uint8), kind="stable")
+                ends = np.cumsum(np.bincount(gate, minlength=GATES))
+                ordered, error = guess[:, order].astype(float), (weight * (bit - p))[order]
+                curve = (weight * np.maximum(p * (1 - p), LEAST_CURVATURE))[order]
+                for g in np.unique(gate):
+                    own_rows = slice(ends[g - 1] if g else 0, ends[g])
+                    s = ordered[:, own_rows]
+                    self.curvature[g] += (s * curve[own_rows]) @ s.T
+                    self.weights[g] += np.linalg.solve(self.curvature[g], s @ error[own_rows])
                 self.seen += np.bincount(gate, weight, GATES)
-                np.add.at(self.corrections, (place, bit), weight)
+                self.corrections += np.bincount(2 * place + bit, weight, self.corrections.size).reshape(-1, 2)
 
     def cost(self, spelled: Spelling, shared: np.ndarray, own: np.ndarray) -> np.ndarray:
         """log10 of the probability of each beginning's last byte."""
