@@ -14,7 +14,7 @@ def pack(*arrays: np.ndarray) -> bytes:
     """
     sizes = np.array([len(a) for a in arrays], np.int64)
     planes = [np.ascontiguousarray(a).view(np.uint8).reshape(-1, a.itemsize).T.tobytes() for a in arrays]
-    return zstandard.compress(b"".join([sizes.tobytes(), *planes]), 1)
+    return zstandard.compress(b"".join([sizes.tobytes(), *planes]), 3)
 
 
 def unpack(data: bytes, *types: type | str) -> list[np.ndarray]:

@@ -152,7 +152,8 @@ def sorted_runs(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, repeated:
         after, before = whole[done, -2].astype(np.int64), whole[done, -1].astype(np.int64)
         spans = np.column_stack([row[done], at[done] - before, at[done] + after])[before + after >= SPAN]
         shared, rest = front_coded(whole[kept, :SPAN])
-        run = [shared, rest, whole[kept, SPAN:].ravel(), row[kept].astype(np.int32), at[kept].astype(np.int32), ids[row[kept]]]
+        beside = np.column_stack([whole[kept, -3 : SPAN - 1 : -1], whole[kept, -2:]])  # in the text's order, as that compresses better
+        run = [shared, rest, beside.ravel(), row[kept].astype(np.int32), at[kept].astype(np.int32), ids[row[kept]]]
         yield p, pack(*run, spans.astype(np.int32).ravel())
 
 
@@ -298,7 +299,7 @@ def find_spans(packed: DataFrame, total: int) -> DataFrame:
         place[back] = np.arange(len(order))
         beside, row, at, ids = (np.concatenate([r[i] for r in runs]) for i in range(2, 6))
         beside, row, at, ids = beside.reshape(-1, BEFORE + 2)[place], row[place], at[place], ids[place]
-        before, after = repeats(np.array(prefixes, np.int64), beside, beside[:, -2], beside[:, -1], ids)
+        before, after = repeats(np.array(prefixes, np.int64), beside[:, BEFORE - 1 :: -1], beside[:, -2], beside[:, -1], ids)
         spans = np.column_stack([row, at - before, at + after]).astype(np.int32)
         out = []
         for r, first, last in zip(runs, starts[:-1], starts[1:], strict=True):
