@@ -314,7 +314,7 @@ def layout_ledger_by_date(spark: SparkSession, source: str, target: str | None =
 
 
 def layout_ledger_by_product(
-    spark: SparkSession, source: str, buckets: int = 16, table: str = "ledger_by_product", target: str | None = None
+    spark: SparkSession, source: str, buckets: int | None = None, table: str = "ledger_by_product", target: str | None = None
 ) -> DataFrame:
     (ledger,) = _scan(spark, source, "inventory_ledger")
     return layouts.layout_ledger_by_product(ledger, table, buckets, _target(spark, target, "ledger-by-product"))

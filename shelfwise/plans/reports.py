@@ -52,15 +52,15 @@ RESULT_NAMES = (
 )
 
 
-def report_frames(t: RetailTables, as_of: TimeLike = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """All sixteen results over `t`, sharing one reporting time."""
-    frames = analytics(t, as_of)
-    frames["customers_by_spend"] = customers.customers_by_spend(frames["rfm_segments"])
-    frames["class_a_products"] = sales.class_a_products(frames["abc_classes"])
-    frames["top_basket_pairs"] = baskets.top_basket_pairs(frames["basket_pairs"])
-    frames["dead_stock_by_value"] = frames["dead_stock"].orderBy(F.col("frozen_value").desc_nulls_last())
-    frames["category_performance"] = sales.category_performance(t.ledger, t.products)
-    return frames
+def sample_reports(t: RetailTables, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five sample reports, four of them read from stored analytics."""
+    return {
+        "customers_by_spend": customers.customers_by_spend(stored["rfm_segments"]),
+        "class_a_products": sales.class_a_products(stored["abc_classes"]),
+        "top_basket_pairs": baskets.top_basket_pairs(stored["basket_pairs"]),
+        "dead_stock_by_value": stored["dead_stock"].orderBy(F.col("frozen_value").desc_nulls_last()),
+        "category_performance": sales.category_performance(t.ledger, t.products),
+    }
 
 
 def _with_position(df: DataFrame, column: str) -> DataFrame:
@@ -70,16 +70,22 @@ def _with_position(df: DataFrame, column: str) -> DataFrame:
 
 def refresh_reports(spark: SparkSession, t: RetailTables, target: str, as_of: TimeLike = DEFAULT_AS_OF) -> DataFrame:
     """Write every result under `target`/<name>; return (result_name, row_count) per result."""
-    frames = report_frames(t, as_of)
-    counts = []
-    for name in RESULT_NAMES:
-        df = frames[name]
-        if name in ORDERED:
-            df = _with_position(df, ORDERED[name])
-        path = os.path.join(target, name)
-        df.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("result_name"), "row_count"))
+    stored: dict[str, DataFrame] = {}
+
+    def write(frames: dict[str, DataFrame]) -> None:
+        for name, df in frames.items():
+            if name in ORDERED:
+                df = _with_position(df, ORDERED[name])
+            path = os.path.join(target, name)
+            df.write.mode("overwrite").parquet(path)
+            stored[name] = spark.read.parquet(path)
+
+    write(analytics(t, as_of))
+    write(sample_reports(t, stored))
+    counts = [
+        stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("result_name"), "row_count")
+        for name in RESULT_NAMES
+    ]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -14,6 +14,7 @@ SKU or month is spread over several files instead of one oversized task.
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,9 @@ def customer_order_lookup(orders: DataFrame, customer_id: int | None = 1) -> Dat
 
 MONTH = "transaction_month"
 
+# Ledger rows that one product bucket should hold.
+ROWS_PER_BUCKET = 4_000_000
+
 
 def layout_ledger_by_date(ledger: DataFrame, path: str) -> DataFrame:
     """The ledger in one folder per 'YYYY-MM' of its transaction date, sorted by date inside.
@@ -77,7 +81,7 @@ def ledger_between(ledger_by_month: DataFrame, start, end) -> DataFrame:
 
 
 def layout_ledger_by_product(
-    ledger: DataFrame, table: str, buckets: int, path: str, write_tasks: int | None = None
+    ledger: DataFrame, table: str, buckets: int | None, path: str, write_tasks: int | None = None
 ) -> DataFrame:
     """The ledger as a catalog table bucketed and sorted by product id.
 
@@ -89,10 +93,12 @@ def layout_ledger_by_product(
     for instead of landing in one; repeated rows get different spreads, so a
     large group of copies is split too. The spread is a row's position in its
     input split, which a re-run task reads again unchanged when the input is a
-    table scan, as in the jobs. `write_tasks` defaults to the larger of the
+    table scan, as in the jobs. Without `buckets`, their number follows the
+    ledger's rows, at ROWS_PER_BUCKET each and 16 at least. `write_tasks` defaults to the larger of the
     bucket count and `spark.sql.shuffle.partitions`.
     """
     spark = ledger.sparkSession
+    buckets = buckets or max(16, -(-ledger.count() // ROWS_PER_BUCKET))
     tasks = write_tasks or max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
     bucket = F.pmod(F.hash("product_id"), F.lit(buckets))
     spread = F.pmod(F.monotonically_increasing_id(), F.lit(tasks))
@@ -126,15 +132,15 @@ def product_sku_lookup(products: DataFrame, sku: str | None = "SKU-0-000007") ->
     return products.where(F.col("sku") == F.lit(sku).cast("string"))
 
 
-def write_all(spark: SparkSession, stored: dict[str, DataFrame], folder: str, buckets: int = 16) -> dict[str, DataFrame]:
-    """Write the four layouts of a loaded store under `folder`/layouts."""
+def write_all(spark: SparkSession, stored: dict[str, DataFrame], folder: str, buckets: int | None = None) -> dict[str, DataFrame]:
+    """Write the four layouts of a loaded store under `folder`/layouts; the bucketed ledger's table is named after the folder."""
     root = os.path.join(folder, "layouts")
     return {
         "orders_by_customer": layout_orders_by_customer(stored["customer_orders"], os.path.join(root, "orders_by_customer")),
         "ledger_by_date": layout_ledger_by_date(stored["inventory_ledger"], os.path.join(root, "ledger_by_date")),
         "ledger_by_product": layout_ledger_by_product(
             stored["inventory_ledger"],
-            "store_ledger_by_product",
+            f"ledger_by_product_{zlib.crc32(folder.encode()):08x}",
             buckets,
             os.path.join(root, "ledger_by_product"),
         ),

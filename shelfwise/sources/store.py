@@ -8,8 +8,8 @@ unchanged as the table; rejected rows go to a quarantine with the table name
 and the rule. Writes replace earlier outputs, so a rerun never doubles rows.
 
 Every rule is a column expression or a join with a small key set, so a load is
-a few shuffles per table whatever its size. NULL keys and NULL links are
-settled without a join, so they never pile into one join task.
+a few shuffles per table whatever its size. Each link is one left join, in which
+rows with a NULL link or SKU are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -25,10 +25,13 @@ from pyspark.sql import types as T
 from shelfwise.functions.calendar import period
 from shelfwise.sources.schema import CHECKS, DECLARED_WEIGHT, DEFAULTS, LINKS, TABLES
 from shelfwise.sources.tables import conform, table_path, typed_scan
-from shelfwise.sources.workspace import materialize
+from shelfwise.sources.workspace import materialize, materialized
 
 RULE = "_rule"
 
+# Join keys that rows without a SKU are spread over.
+NULL_SKU_PARTS = 256
+
 
 def _first_rule(df: DataFrame, rule: str, broken: Column) -> DataFrame:
     """Record `rule` for rows that break it and have no earlier broken rule."""
@@ -92,24 +95,33 @@ def _link_rules(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -> D
             continue
         keys = (
             parents[link.parent]
-            .select(F.col(link.parent_key).alias(link.column))
-            .where(F.col(link.column).isNotNull())
+            .select(F.col(link.parent_key).cast("long").alias("_link"))
+            .where(F.col("_link").isNotNull())
             .distinct()
             .withColumn("_found", F.lit(True))
         )
-        with_value = rows.where(F.col(link.column).isNotNull()).join(keys, link.column, "left")
-        with_value = _first_rule(with_value, f"foreign_key:{link.column}", F.col("_found").isNull()).drop("_found")
-        rows = with_value.unionByName(rows.where(F.col(link.column).isNull()))
+        # A NULL link breaks no rule; its row joins by a hash of its key, so that such rows don't meet in one task.
+        spread = F.coalesce(F.col(link.column).cast("long"), F.xxhash64(TABLES[table].key))
+        joined = rows.withColumn("_link", spread).join(keys, "_link", "left")
+        absent = F.col(link.column).isNotNull() & F.col("_found").isNull()
+        rows = _first_rule(joined, f"foreign_key:{link.column}", absent).drop("_link", "_found")
     return rows
 
 
 def _unique_sku_rule(rows: DataFrame) -> DataFrame:
     """Among rows passing every other rule, keep the lowest product id per SKU (NULL included)."""
-    passing = rows.where(F.col(RULE).isNull())
-    lowest = passing.groupBy("sku").agg(F.min("product_id").alias("_lowest")).withColumnRenamed("sku", "_sku")
-    checked = passing.join(lowest, F.col("sku").eqNullSafe(F.col("_sku")))
-    checked = _first_rule(checked, "unique:sku", F.col("product_id") > F.col("_lowest")).drop("_lowest", "_sku")
-    return checked.unionByName(rows.where(F.col(RULE).isNotNull()))
+    part = F.when(F.col("sku").isNull(), F.pmod(F.xxhash64("product_id"), F.lit(NULL_SKU_PARTS)).cast("int")).otherwise(0)
+    parts = F.when(F.col("sku").isNull(), F.sequence(F.lit(0), F.lit(NULL_SKU_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    lowest = (
+        rows.where(F.col(RULE).isNull())
+        .groupBy("sku")
+        .agg(F.min("product_id").alias("_lowest"))
+        .select(F.col("sku").alias("_sku"), "_lowest", F.explode(parts).alias("_of"))
+    )
+    joined = rows.withColumn("_part", part).join(
+        lowest, F.col("sku").eqNullSafe(F.col("_sku")) & (F.col("_part") == F.col("_of")), "left"
+    )
+    return _first_rule(joined, "unique:sku", F.col("product_id") > F.col("_lowest")).drop("_lowest", "_sku", "_part", "_of")
 
 
 @dataclass(frozen=True)
@@ -121,8 +133,8 @@ class Validated:
     rejected: DataFrame
 
 
-def validate(df: DataFrame, table: str, parents: dict[str, DataFrame] | None = None) -> Validated:
-    """Collapse exact repeats and split rows into accepted and rejected ones."""
+def tag(df: DataFrame, table: str, parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Distinct rows with the first rule that each breaks, or NULL."""
     spec = TABLES[table]
     rows = apply_defaults(df, table).dropDuplicates().withColumn(RULE, F.lit(None).cast(T.StringType()))
     rows = _key_rule(rows, spec.key)
@@ -131,8 +143,12 @@ def validate(df: DataFrame, table: str, parents: dict[str, DataFrame] | None = N
     rows = _link_rules(rows, table, parents or {})
     if table == "products":
         rows = _unique_sku_rule(rows)
-    # Accepted and rejected rows are both written; validate once, then split.
-    rows = materialize(rows)
+    return rows
+
+
+def split(rows: DataFrame, table: str) -> Validated:
+    """Part tagged rows into accepted and rejected ones."""
+    spec = TABLES[table]
     accepted = rows.where(F.col(RULE).isNull()).select(*spec.columns)
     if table == "products":
         accepted = accepted.withColumn("weight_kg", F.col("weight_kg").cast(DECLARED_WEIGHT))
@@ -142,6 +158,11 @@ def validate(df: DataFrame, table: str, parents: dict[str, DataFrame] | None = N
     return Validated(table, accepted, rejected)
 
 
+def validate(df: DataFrame, table: str, parents: dict[str, DataFrame] | None = None) -> Validated:
+    """Collapse exact repeats and split rows into accepted and rejected ones."""
+    return split(materialize(tag(df, table, parents)), table)
+
+
 def validate_batch(df: DataFrame, table: str, parents: dict[str, DataFrame] | None = None) -> Validated:
     """Size, check and link rules for an arriving batch whose repeats are already dropped.
 
@@ -165,7 +186,8 @@ def write_table(df: DataFrame, path: str, table: str) -> None:
     if table == "inventory_ledger":
         (
             df.withColumn("transaction_month", period(F.col("transaction_date")))
-            .repartitionByRange("transaction_month", "transaction_date")
+            # The unique id splits undated rows and busy moments over several tasks.
+            .repartitionByRange("transaction_month", "transaction_date", "ledger_id")
             .sortWithinPartitions("transaction_month", "transaction_date")
             .write.mode("overwrite")
             .partitionBy("transaction_month")
@@ -202,10 +224,11 @@ def load_table(
     store folder that every job can read; its keys are unique, so reports over
     it can skip collapsing copies (`copies=False`).
     """
-    result = validate(raw, table, parents)
     table_dir = table_path(target, table)
-    write_table(result.accepted, table_dir, table)
-    result.rejected.write.mode("overwrite").parquet(quarantine_path(target, table))
+    with materialized(tag(raw, table, parents)) as rows:  # both parts are written from one validation
+        result = split(rows, table)
+        write_table(result.accepted, table_dir, table)
+        result.rejected.write.mode("overwrite").parquet(quarantine_path(target, table))
     stored = read_table(spark, table_dir, table)
     if table == "products":
         stored = stored.withColumn("weight_kg", F.col("weight_kg").cast(DECLARED_WEIGHT))
