@@ -40,3 +40,11 @@ def test_refresh_writes_every_result_and_keeps_report_order(spark, tmp_path):
     assert spend == sorted(spend, reverse=True)
     again = {r["result_name"]: r["row_count"] for r in reports.refresh_reports(spark, t, target, WORKED_AS_OF).collect()}
     assert again == summary
+
+
+def test_a_refresh_stores_every_report_once(spark, tmp_path):
+    counts = {r["result_name"]: r["row_count"] for r in reports.refresh_reports(spark, worked_store(spark), str(tmp_path), WORKED_AS_OF).collect()}
+    assert set(counts) == set(reports.RESULT_NAMES) == {p.name for p in tmp_path.iterdir()}
+    assert counts["customers_by_spend"] == counts["rfm_segments"] == 2
+    spend = [r["total_spend"] for r in reports.read_report(spark, str(tmp_path), "customers_by_spend").collect()]
+    assert spend == sorted(spend, reverse=True)

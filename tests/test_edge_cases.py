@@ -241,3 +241,12 @@ def test_reorder_alert_compares_stock_with_lead_time_demand_exactly(spark):
             (3, "P3", "Acme", -5, 90, 10, d("10.00"), d("0.00")),
         ],
     )
+
+
+def test_frequent_pairs_reach_their_share_of_all_line_pairs(spark):
+    # made-up orders: nine of products 1 and 2, one with 1 on two lines beside 3, and one of 4 and 5: twelve line pairs
+    lines = [(o, p) for o in range(9) for p in (1, 2)] + [(9, 1), (9, 1), (9, 3), (10, 4), (10, 5)]
+    items = frame(spark, "order_items", [(i, o, p, 1, None) for i, (o, p) in enumerate(lines)])
+    assert rows_of(baskets.basket_pairs_frequent(items, support=0.5)) == [(1, 2, 9)]
+    assert sorted(rows_of(baskets.basket_pairs_frequent(items, support=2 / 12))) == [(1, 2, 9), (1, 3, 2)]
+    assert rows_of(baskets.basket_pairs_frequent(items.limit(0))) == []

@@ -180,3 +180,19 @@ def test_a_hot_product_bucket_is_written_by_several_tasks(spark, tmp_path):
     files = [p.name for p in folder.glob("*.parquet")]
     assert sum(1 for name in files if f"_{hot_bucket:05d}." in name) > 1
     assert len(files) <= 16 + 4
+
+
+def test_a_load_leaves_only_its_outputs(spark, tmp_path):
+    from shelfwise.sources.workspace import checkpoint_root
+
+    # made-up products: of several without a SKU, the lowest id stays
+    raw = frame(spark, "products", [(i, None, "p", None, None, None, None, None, None, None) for i in (5, 3, 4)])
+    root = checkpoint_root(spark)
+    scratch = spark._jvm.org.apache.hadoop.fs.Path(root)
+    held = lambda: {s.getPath().getName() for s in scratch.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(scratch)}
+    before = held()
+    loaded = store.load_table(spark, raw, "products", str(tmp_path), {})
+    assert [r["product_id"] for r in loaded.collect()] == [3]
+    rejected = spark.read.parquet(store.quarantine_path(str(tmp_path), "products"))
+    assert {(r["product_id"], r["rule"]) for r in rejected.collect()} == {(4, "unique:sku"), (5, "unique:sku")}
+    assert held() == before
