@@ -8,16 +8,24 @@ mixes the guesses in the logistic domain, and an adaptive table corrects what th
 mixture gets wrong. Weights and table learn online: they predict the training
 tokens in turn, each as if it had been seen once less, and follow the error.
 
+A second mixture joins this guess with that of one more context, which reaches back
+over the token's border: the whole word before, and the word so far. Where the two
+have never been met together, only the first guess counts.
+
 Texts come in kinds, by the language whose common words they use most. The kind is
 sent once, ahead of the text, and stands before the first byte of each context that
-reaches back that far. Apart from it, contexts end at token borders, so a token costs the same bits wherever it stands. The work is therefore done once for each different word and shared beginning:
-
-1. Each task lists the words of its documents in chunks with a dictionary each.
-2. Spark sums the training counts of every word over all chunks.
-3. Words are grouped by their first bytes. Groups count, learn and score by
-   themselves; only the short contexts' counts, the weights and the correction
-   table, all of fixed size, are summed over the groups.
-4. The words' scores go back to the chunks, which add them up by document.
+reaches back that far. So a token's cost depends on its text's kind, the word before
+it and itself, and is worked out once for each different pair of neighbours:
+
+1. Each task lists the pairs of its documents in chunks with a dictionary each.
+2. Spark sums the training counts of every pair, and of every word, over all chunks.
+3. Words are grouped by their first bytes. Groups count and learn by themselves; only
+   the short contexts' counts, the weights and the correction table, all of fixed
+   size, are summed over the groups.
+4. Pairs are scored in two parts, so that each group holds all that its contexts have
+   seen: the first bytes in groups by the word before, the others in groups by the
+   first bytes. The second mixture learns in each group by itself.
+5. The pairs' scores go back to the chunks, which add them up by document.
 
 A score is the log10 probability of the whole text; `bits_per_byte` is the same as
 bits for each byte of the text. Null texts count as empty: one end. Repeated doc_ids
@@ -45,8 +53,9 @@ from shelfwise.sources.workspace import materialize
 FOLDS, HELD_OUT = 5, 1
 #: A byte for each kind of text.
 MARKS = [b"%d" % k for k in range(len(COMMON_WORDS))]
-CHUNK_WORDS = 400_000
+CHUNK_PAIRS = 400_000
 GROUP_WORDS = 80_000
+GROUP_PAIRS = 200_000
 SHARED_SLOTS = 1 << 19
 OWN_SLOTS = 1 << 20
 #: Contexts of up to three bytes are shared by all groups. Words are grouped by as
@@ -56,75 +65,83 @@ PRIOR = 0.05
 GATES, STEPS = 72, 33
 BATCH = 1 << 16
 LEAST_CURVATURE = 0.001
+#: Weights of the first guess and of the context with the word before, by how often that has been seen, and whether with one outcome or both.
+PAIR_WEIGHTS = np.array([[1, 0]] + [[0.5, 0.5]] * 15, float)
 
 
 def in_training() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % FOLDS != HELD_OUT
 
 
-def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows for each chunk: its documents with the numbers of their words, then its dictionary.
+def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows for each chunk: its documents with the numbers of their pairs, then its dictionary.
 
-    Words begin with the mark of their text's kind; a mark alone is the end of a text.
+    A pair is a word and a hash of the word before it, 0 at the start of a text. Words
+    begin with the mark of their text's kind; a mark alone is the end of a text.
     """
     task, chunk = TaskContext.get().partitionId(), 0
-    names = ["chunk", "doc_id", "train", "n_bytes", "tokens", "number", "word", "n"]
+    names = ["chunk", "doc_id", "train", "n_bytes", "tokens", "number", "word", "before", "n"]
 
     def dictionary() -> pa.RecordBatch:
         n = len(words)
         empty = [pa.nulls(n, t) for t in (pa.int64(), pa.bool_(), pa.int64(), pa.binary())]
         ids = pa.array(np.full(n, (task << 24) + chunk))
-        return pa.RecordBatch.from_arrays(
-            [ids, *empty, pa.array(np.arange(n, dtype=np.int32)), pa.array(words, pa.binary()), pa.array(counts)], names
-        )
+        held = [np.arange(n, dtype=np.int32), pa.array(words, pa.binary()), np.concatenate([np.zeros(0, np.int32), *befores]), counts]
+        return pa.RecordBatch.from_arrays([ids, *empty, *map(pa.array, held)], names)
 
     common = {k: np.sort(hashed_words(words.split())[0]) for k, words in enumerate(COMMON_WORDS.values())}
-    fresh = lambda: (Numbering(), list(MARKS), np.zeros(len(MARKS), np.int64))
-    known, words, counts = fresh()
+    fresh = lambda: (Numbering(), [], [], np.zeros(0, np.int64))
+    known, words, befores, counts = fresh()
     for batch in batches:
         done = 0
         for texts in slices(batch.column("text")):
-            part = batch.slice(done, len(texts))
-            done += len(texts)
+            n = len(texts)
+            part = batch.slice(done, n)
+            done += n
             train = part.column("train").to_numpy(zero_copy_only=False)
             starts, ends = texts.words()
-            rows = texts.rows(starts)
+            per_text = texts.count(starts)
+            closing = np.cumsum(per_text)
+            starts, ends = (np.insert(x, closing, texts.bounds[1:]) for x in (starts, ends))
+            rows = np.repeat(np.arange(n), per_text + 1)
             hashes = texts.lowered().hashes(starts, ends)
-            kind = np.argmax([np.bincount(rows, is_among(hashes, common[k]), len(texts)) for k in common], axis=0)
-            hashes = mixed(hashes + kind[rows].astype(np.uint64))
+            kind = np.argmax([np.bincount(rows, is_among(hashes, common[k]), n) for k in common], axis=0)
+            before = np.zeros(len(rows), np.int32)
+            before[1:] = np.where(rows[1:] == rows[:-1], (hashes[:-1] >> np.uint64(32)).astype(np.uint32).view(np.int32), 0)
+            hashes = mixed(mixed(hashes + kind[rows].astype(np.uint64)) + before.view(np.uint32))
             hashes, first, which = np.unique(hashes, return_index=True, return_inverse=True)
             numbers, new = known.number(hashes)
-            found = zip(kind[rows[first[new]]], starts[first[new]], ends[first[new]], strict=True)
-            words += [MARKS[k] + texts.joined[a:b].encode().lower() for k, a, b in found]
-            every = np.concatenate([numbers[which] + len(MARKS), kind])
-            rows = np.concatenate([rows, np.arange(len(texts))])
-            counts = np.concatenate([counts, np.zeros(new.sum(), np.int64)])
+            first = first[new]
+            words += [MARKS[k] + texts.joined[a:b].encode().lower() for k, a, b in zip(kind[rows[first]], starts[first], ends[first], strict=True)]
+            befores.append(before[first])
+            every = numbers[which]
+            counts = np.concatenate([counts, np.zeros(len(first), np.int64)])
             counts += np.bincount(every, train[rows], len(counts)).astype(np.int64)
             width = len(counts)
             pairs, times = np.unique(rows * width + every, return_counts=True)
-            ends_at = np.searchsorted(pairs, np.arange(len(texts) + 1) * width)
-            n = len(texts)
+            ends_at = np.searchsorted(pairs, np.arange(n + 1) * width)
             each = zip(*(np.split(x.astype(np.int32), ends_at[1:-1]) for x in (pairs % width, times)), strict=True)
             lists = [pa.array([pack(np.diff(numbers, prepend=0).astype(np.int32), n) for numbers, n in each], pa.binary())]
-            empty = [pa.nulls(n, t) for t in (pa.int32(), pa.binary(), pa.int64())]
+            empty = [pa.nulls(n, t) for t in (pa.int32(), pa.binary(), pa.int32(), pa.int64())]
             ids = pa.array(np.full(n, (task << 24) + chunk))
             yield pa.RecordBatch.from_arrays([ids, *(part.column(c) for c in ("doc_id", "train", "n_bytes")), *lists, *empty], names)
-            if len(known) >= CHUNK_WORDS:
+            if len(known) >= CHUNK_PAIRS:
                 yield dictionary()
-                (known, words, counts), chunk = fresh(), chunk + 1
+                (known, words, befores, counts), chunk = fresh(), chunk + 1
     yield dictionary()
 
 
 class Spelling:
-    """The different beginnings of a group of words, each with its last byte and how many training tokens pass it."""
+    """The different beginnings of a group of spelled words, each with its last byte and how many training tokens pass it."""
 
     def __init__(self, words: list[bytes], counts: np.ndarray):
-        texts = Texts([w.decode("latin-1") + " " for w in words])
+        texts = Texts([w.decode("latin-1") for w in words])
         at = np.delete(np.arange(len(texts.codes)), texts.bounds[:-1])  # the mark is given
         row = texts.rows(at)
         start = texts.bounds[row]
         _, first, self.which = np.unique(texts.hashes(start, at + 1), return_index=True, return_inverse=True)
         self.firsts = texts.bounds[:-1] - np.arange(len(texts))
+        self.lengths = np.diff(texts.bounds) - 1
         start, first = start[first], at[first]
         self.byte = texts.codes[first].astype(np.int64)
         self.weight = np.bincount(self.which, counts[row], len(first))
@@ -175,10 +192,11 @@ class Mixer:
     def __init__(self, weights: np.ndarray | None = None, corrections: np.ndarray | None = None):
         self.weights = first_weights() if weights is None else weights
         levels = squash(np.linspace(-8, 8, STEPS))
-        first = np.tile(np.column_stack([1 - levels, levels]), (GATES, 1))
+        gates, inputs = self.weights.shape
+        first = np.tile(np.column_stack([1 - levels, levels]), (gates, 1))
         self.corrections = first if corrections is None else first + corrections
-        self.seen = np.zeros(GATES)
-        self.curvature = np.tile(10 * np.eye(6), (GATES, 1, 1))
+        self.seen = np.zeros(gates)
+        self.curvature = np.tile(10 * np.eye(inputs), (gates, 1, 1))
 
     def guesses(self, spelled: Spelling, rows: slice | np.ndarray, shared: np.ndarray, own: np.ndarray, left_out: int) -> Iterator[tuple]:
         """For each bit: a row of stretched guesses by predictor, the gates and the bits; `left_out` sightings don't count."""
@@ -202,8 +220,31 @@ class Mixer:
         x = (guess * self.weights.T.astype(np.float32)[:, gate]).sum(axis=0)
         return x, gate * STEPS + np.rint(np.clip(x, -8, 8) * 2).astype(np.int64) + STEPS // 2
 
+    def chance(self, guess: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        """The probability that a bit is one."""
+        x, place = self.mix(guess, gate)
+        share = self.corrections[:, 1] / self.corrections.sum(axis=1)
+        return np.clip((squash(x) + share[place]) / 2, 1e-7, 1 - 1e-7)
+
+    def follow(self, guess: np.ndarray, gate: np.ndarray, bit: np.ndarray, weight: np.ndarray) -> None:
+        """Predict some bits, and follow the error by an online Newton step."""
+        gates = len(self.weights)
+        x, place = self.mix(guess, gate)
+        p = squash(x)
+        order = np.argsort(gate.astype(np.uint8), kind="stable")
+        ends = np.cumsum(np.bincount(gate, minlength=gates))
+        ordered, error = guess[:, order].astype(float), (weight * (bit - p))[order]
+        curve = (weight * np.maximum(p * (1 - p), LEAST_CURVATURE))[order]
+        for g in np.unique(gate):
+            own_rows = slice(ends[g - 1] if g else 0, ends[g])
+            s = ordered[:, own_rows]
+            self.curvature[g] += (s * curve[own_rows]) @ s.T
+            self.weights[g] += np.linalg.solve(self.curvature[g], s @ error[own_rows])
+        self.seen += np.bincount(gate, weight, gates)
+        self.corrections += np.bincount(2 * place + bit, weight, self.corrections.size).reshape(-1, 2)
+
     def learn(self, spelled: Spelling, shared: np.ndarray, own: np.ndarray) -> None:
-        """Predict the group's training tokens in turn, and follow the error by online Newton steps.
+        """Predict the group's training tokens in turn, and learn from them.
 
         All bytes that follow one beginning are predicted together, as only their
         errors taken together tell whether a guess was right.
@@ -212,41 +253,73 @@ class Mixer:
         turn = turn[np.argsort(spelled.contexts[-1][turn])]
         for i in range(0, len(turn), BATCH):
             rows = turn[i : i + BATCH]
-            weight = spelled.weight[rows]
             for guess, gate, bit in self.guesses(spelled, rows, shared, own, 1):
-                x, place = self.mix(guess, gate)
-                p = squash(x)
-                order = np.argsort(gate.astype(np.uint8), kind="stable")
-                ends = np.cumsum(np.bincount(gate, minlength=GATES))
-                ordered, error = guess[:, order].astype(float), (weight * (bit - p))[order]
-                curve = (weight * np.maximum(p * (1 - p), LEAST_CURVATURE))[order]
-                for g in np.unique(gate):
-                    own_rows = slice(ends[g - 1] if g else 0, ends[g])
-                    s = ordered[:, own_rows]
-                    self.curvature[g] += (s * curve[own_rows]) @ s.T
-                    self.weights[g] += np.linalg.solve(self.curvature[g], s @ error[own_rows])
-                self.seen += np.bincount(gate, weight, GATES)
-                self.corrections += np.bincount(2 * place + bit, weight, self.corrections.size).reshape(-1, 2)
-
-    def cost(self, spelled: Spelling, shared: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each beginning's last byte."""
-        out = np.zeros(len(spelled.byte))
-        share = self.corrections[:, 1] / self.corrections.sum(axis=1)
-        for i in range(0, len(out), BATCH):
+                self.follow(guess, gate, bit, spelled.weight[rows])
+
+    def stretched(self, spelled: Spelling, shared: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """The guess for each of the 8 bits of each beginning's last byte, in the logistic domain."""
+        out = np.zeros((8, len(spelled.byte)), np.float32)
+        for i in range(0, len(spelled.byte), BATCH):
             rows = slice(i, i + BATCH)
-            for guess, gate, bit in self.guesses(spelled, rows, shared, own, 0):
-                x, place = self.mix(guess, gate)
-                one = np.clip((squash(x) + share[place]) / 2, 1e-7, 1 - 1e-7)
-                out[rows] += np.log10(np.where(bit == 1, one, 1 - one))
+            for k, (guess, gate, _) in enumerate(self.guesses(spelled, rows, shared, own, 0)):
+                one = self.chance(guess, gate)
+                out[k, rows] = np.log(one / (1 - one))
         return out
 
 
-def word_scores(words: DataFrame) -> DataFrame:
-    """word and `score`, the log10 probability of each marked word, from a stored table of `word` and its training count `n`."""
-    spark = words.sparkSession
+def pair_guesses(first: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first guess beside that of the context with the word before, and the gates."""
+    often = np.minimum(np.log2(zeros + ones + 1), 7).astype(np.int64)
+    return np.stack([first, np.log((ones + PRIOR) / (zeros + PRIOR)).astype(np.float32)]), often + 8 * (np.minimum(zeros, ones) > 0)
+
+
+def pair_costs(spelled: Spelling, first: np.ndarray, word: np.ndarray, before: np.ndarray, n: np.ndarray, since: int) -> np.ndarray:
+    """log10 of the probability of each pair's word from its byte `since` on.
+
+    `word` has the places of the pairs' words in `spelled`, and `first` the guesses for
+    its beginnings. The pairs must be all that share a word before and the bytes up to `since`.
+    """
+    length = np.maximum(spelled.lengths[word] - since, 0)
+    pair = np.repeat(np.arange(len(word)), length)
+    if not len(pair):
+        return np.zeros(len(word))
+    at = np.arange(len(pair)) + np.repeat(spelled.firsts[word] + since - np.cumsum(length) + length, length)
+    row = spelled.which[at]
+    context = mixed(spelled.contexts[-1][row] + mixed(before.astype(np.uint64) + np.uint64(1))[pair])
+    # Bytes that follow one context stand together in order, and so do those that share their first bits.
+    key = (context & ~np.uint64(255)) | spelled.byte[row].astype(np.uint64)
+    key, at, which = np.unique(key, return_index=True, return_inverse=True)
+    row, weight = row[at], np.bincount(which, n[pair], len(key))
+    trained = np.flatnonzero(weight)
+    cost = np.zeros(len(key))
+    for k, (_, bit) in enumerate(spelled.bits(row)):
+        node = key >> np.uint64(8 - k)
+        starts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
+        sizes = np.diff(starts, append=len(key))
+        zeros, ones = (np.repeat(np.add.reduceat(weight * (bit == b), starts), sizes) for b in (0, 1))
+        guess, mixer = first[k, row], Mixer(PAIR_WEIGHTS.copy())
+        for i in range(0, len(trained), BATCH):
+            t = trained[i : i + BATCH]
+            mixer.follow(*pair_guesses(guess[t], zeros[t] - (1 - bit[t]), ones[t] - bit[t]), bit[t], weight[t])
+        one = mixer.chance(*pair_guesses(guess, zeros, ones))
+        cost += np.log10(np.where(bit == 1, one, 1 - one))
+    return np.bincount(pair, cost[which], len(word))
+
+
+def word_scores(pairs: DataFrame) -> DataFrame:
+    """word, before, `c` and `score`, the log10 probability of each marked word after the word before it.
+
+    `pairs` is a stored table of `word`, the hash `before` and the pair's training count
+    `n`; without `before`, all words stand at the start of a text. `c` is the word's own
+    training count in texts of all kinds.
+    """
+    spark = pairs.sparkSession
+    if "before" not in pairs.columns:
+        pairs = pairs.withColumn("before", F.lit(0))
+    words = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n")))
     n_groups = parts(words.count(), GROUP_WORDS)
     groups = words.groupBy(F.pmod(F.xxhash64(F.substring("word", 1, len(SHARED) + 1)), F.lit(n_groups)))
-    spell = lambda pdf: Spelling([bytes(w) for w in pdf["word"]], pdf["n"].to_numpy())
+    spell = lambda pdf: Spelling([bytes(w) + b" " for w in pdf["word"]], pdf["n"].to_numpy())
 
     def summed(rows: DataFrame) -> dict[int, np.ndarray]:
         """Arrays of fixed size, summed by part."""
@@ -276,13 +349,31 @@ def word_scores(words: DataFrame) -> DataFrame:
     weights = np.where(seen[:, None] > 0, weights.reshape(GATES, -1) / np.maximum(seen, 1)[:, None], first_weights())
     corrections = corrections.reshape(-1, 2).astype(float)
 
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        spelled = spell(pdf)
-        cost = Mixer(weights, corrections).cost(spelled, shared.value, spelled.tables(OWN, OWN_SLOTS))
-        total = np.add.reduceat(cost[spelled.which], spelled.firsts)
-        return pdf[["word"]].assign(score=total)
-
-    return groups.applyInPandas(score, "word binary, score double")
+    def distinct(words: pd.Series, n: pd.Series, end: bytes) -> tuple[np.ndarray, Spelling]:
+        which, different = pd.factorize(words)
+        return which, Spelling([bytes(w) + end for w in different], np.bincount(which, n, len(different)))
+
+    def score_heads(pdf: pd.DataFrame) -> pd.DataFrame:
+        which, spelled = distinct(pdf["head"], pdf["n"], b"")
+        first = Mixer(weights, corrections).stretched(spelled, shared.value, np.zeros((len(OWN), 2 * OWN_SLOTS), np.float32))
+        return pdf[["head", "before"]].assign(start=pair_costs(spelled, first, which, pdf["before"].to_numpy(), pdf["n"].to_numpy(), 0))
+
+    def score_rest(pdf: pd.DataFrame) -> pd.DataFrame:
+        which, spelled = distinct(pdf["word"], pdf["n"], b" ")
+        first = Mixer(weights, corrections).stretched(spelled, shared.value, spelled.tables(OWN, OWN_SLOTS))
+        rest = pair_costs(spelled, first, which, pdf["before"].to_numpy(), pdf["n"].to_numpy(), len(SHARED))
+        plain, _ = pd.factorize(pdf["word"].str[1:])
+        return pdf[["word", "before"]].assign(c=np.bincount(plain, pdf["n"])[plain].astype(np.int64), rest=rest)
+
+    n_groups = parts(pairs.count(), GROUP_PAIRS)
+    grouped = lambda rows, key: rows.groupBy(F.pmod(F.xxhash64(key), F.lit(n_groups)))
+    head = F.substring(F.concat("word", F.lit(b" ")), 1, len(SHARED) + 1).alias("head")
+    heads = grouped(pairs.groupBy(head, "before").agg(F.sum("n").alias("n")), "before")
+    rest = grouped(pairs, F.substring("word", 2, len(SHARED))).applyInPandas(score_rest, "word binary, before int, c long, rest double")
+    return (
+        rest.withColumn("head", head).join(heads.applyInPandas(score_heads, "head binary, before int, start double"), ["head", "before"])
+        .select("word", "before", "c", (F.col("start") + F.col("rest")).alias("score"))
+    )
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -296,18 +387,17 @@ def score_documents(docs: DataFrame) -> DataFrame:
     )
     listed = materialize(
         rows.mapInArrow(
-            list_words,
-            "chunk long, doc_id long, train boolean, n_bytes long, tokens binary, number int, word binary, n long",
+            list_pairs,
+            "chunk long, doc_id long, train boolean, n_bytes long, tokens binary, number int, word binary, before int, n long",
         )
     )
-    entries = listed.where("word is not null").select("chunk", "number", "word", "n")
-    words = materialize(entries.groupBy("word").agg(F.sum("n").alias("n")))
-    plain = F.substring("word", 2, 2**31 - 1).alias("plain")
-    tokens = materialize(words.groupBy(plain).agg(F.sum("n").alias("c")))
+    entries = listed.where("word is not null").select("chunk", "number", "word", "before", "n")
+    pairs = materialize(entries.groupBy("word", "before").agg(F.sum("n").alias("n")))
+    tokens = pairs.groupBy(F.substring("word", 2, 2**31 - 1)).agg(F.sum("n").alias("c"))
     total, different = tokens.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    scored = word_scores(words) if total else words.select("word", (-8 * np.log10(2) * F.length("word")).alias("score"))
-    scored = materialize(scored.withColumn("plain", plain).join(tokens, "plain").select("word", "c", "score"))
-    values = entries.join(scored, "word").select("chunk", "number", "c", "score")
+    unlearned = pairs.select("word", "before", F.lit(0).cast("long").alias("c"), (-8 * np.log10(2) * F.length("word")).alias("score"))
+    scored = materialize(word_scores(pairs) if total else unlearned)
+    values = entries.join(scored, ["word", "before"]).select("chunk", "number", "c", "score")
 
     def add_up(texts: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         c, score = np.zeros(len(held), np.int64), np.zeros(len(held))

@@ -183,3 +183,17 @@ def test_held_out_words_cost_less_than_by_share_alone(docs, spark):
     scored = context_mixing.score_documents(docs).collect()
     assert all(r.score < 0 and r.base_score < 0 and 0 <= r.n_known <= r.n_tokens for r in scored)
     assert {r.train_tokens for r in scored} == {sum(r.n_tokens for r in scored if not r.held_out)}
+
+
+def test_a_text_in_order_scores_above_its_words_shuffled(spark):
+    """The sentences are made up for the test."""
+    rng = random.Random(6)
+    sentence = "every green lamp stands beside seven quiet wooden desks".split()
+    texts = [" ".join(sentence[rng.randrange(5) :]) for _ in range(300)]
+    shuffled = [" ".join(rng.sample(sentence, len(sentence))) for _ in range(20)]
+    rows = list(enumerate([*texts, " ".join(sentence), *shuffled]))
+    found = {r.doc_id: r for r in context_mixing.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    fluent = found[len(texts)]
+    others = [found[i] for i in range(len(texts) + 1, len(rows)) if rows[i][1] != " ".join(sentence)]
+    assert all(abs(r.base_score - fluent.base_score) < 1e-9 for r in others)
+    assert all(r.score < fluent.score - 1 for r in others)
