@@ -9,6 +9,10 @@ Groups are differenced in blocks of bounded size, each in one task. A block leav
 only its slots' sums; those are differenced in the same way, block by block, until
 one partition of everything remains.
 
+A group too large to be offset within one block is kept out of the blocks. Such groups
+are placed first, by themselves. Each block then starts from its part of what they put
+on every shard, and fills the gaps between them.
+
 Null texts count as empty ones. Repeated doc_ids are placed row by row. An empty
 table gives an empty result. A group larger than a shard's fair share fills a
 shard alone, as it can't be divided.
@@ -64,14 +68,27 @@ def difference(sizes: np.ndarray) -> np.ndarray:
 
 
 def assign_groups(groups: DataFrame, shards: int, block_groups: int = BLOCK_GROUPS, blocks_at_once: int = BLOCKS_AT_ONCE) -> DataFrame:
-    """Add `shard` to groups with the columns `digest` and `bytes`."""
-    n_blocks = parts(groups.count(), block_groups)
+    """Add `shard` to groups with the columns `digest` and `bytes`, a stored table."""
+    block_groups = max(block_groups, 2 * shards)  # so that fewer than all groups are large
+    count, total = groups.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    n_blocks = parts(count, block_groups)
+    is_large = F.col("bytes") > (total / shards / n_blocks if n_blocks > 1 else total)
+    large, groups = groups.where(is_large), groups.where(~is_large)
+    loads = np.zeros(shards)
+    if not large.isEmpty():
+        large = materialize(large)
+        apart = materialize(assign_groups(large, shards, block_groups, blocks_at_once))
+        for r in apart.join(large, "digest").groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect():
+            loads[r.shard] = r.bytes
+    remaining = total - loads.sum()
 
     def place_groups(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("digest", ignore_index=True)
-        sizes = np.zeros((len(pdf), shards), np.int64)
-        sizes[:, 0] = pdf["bytes"]
-        return pdf.assign(slot=difference(sizes)[:, 0].astype("int32"))
+        sizes = np.zeros((len(pdf) + 1, shards), np.int64)
+        sizes[:-1, 0] = pdf["bytes"]
+        sizes[-1] = loads * (pdf["bytes"].sum() / max(remaining, 1))
+        slots = difference(sizes)
+        return pdf.assign(slot=np.argsort(slots[-1])[slots[:-1, 0]].astype("int32"))  # the loads stay on their shards
 
     def join_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
         blocks = np.unique(pdf["block"])
@@ -88,6 +105,8 @@ def assign_groups(groups: DataFrame, shards: int, block_groups: int = BLOCK_GROU
         .groupBy("block")
         .applyInPandas(place_groups, "digest binary, bytes long, block long, slot int")
     )
+    if loads.any():
+        return placed.select("digest", F.col("slot").alias("shard")).union(apart.select("digest", "shard"))
     sums = placed.groupBy("block", "slot").agg(F.sum("bytes").alias("bytes"))
     while n_blocks > 1:
         level = materialize(
@@ -113,7 +132,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         F.unhex(F.sha2(text, 256)).alias("digest"),
     )
     rows = materialize(rows)
-    groups = rows.groupBy("digest").agg(F.sum("size").alias("bytes"))
+    groups = materialize(rows.groupBy("digest").agg(F.sum("size").alias("bytes")))
     placed = materialize(rows.join(assign_groups(groups, shards), "digest").select("doc_id", "size", "text_crc32", "shard"))
     return numbered(placed, "shard", ["doc_id", "text_crc32", "size"], "slot")
 

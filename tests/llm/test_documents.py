@@ -174,6 +174,23 @@ def test_differencing_in_blocks_balances_as_well(spark):
     assert len(sums) == 5 and max(sums) - min(sums) <= 2
 
 
+@pytest.mark.parametrize("large", [[19_000], [9_000], [60_000], [15_000, 9_000, 9_000, 700]])
+def test_blocks_fill_the_gaps_beside_large_groups(spark, large):
+    sizes = [i % 97 + 1 for i in range(2000)] + large
+    rows = [(str(i).encode(), n) for i, n in enumerate(sizes)]
+    groups = spark.createDataFrame(rows, "digest binary, bytes long").cache()
+    placed = sharding.assign_groups(groups, 5, block_groups=200, blocks_at_once=4).join(groups, "digest").collect()
+    assert len(placed) == len(sizes)
+    sums = Counter()
+    for r in placed:
+        sums[r.shard] += r.bytes
+    if max(large) > sum(sizes) / 5:  # larger than a fair share: it fills a shard alone
+        assert max(sums.values()) == max(large)
+        sums.subtract({max(sums, key=sums.get): max(large)})
+        sums = +sums
+    assert max(sums.values()) <= 1.01 * min(sums.values())
+
+
 def test_held_out_words_cost_less_than_by_share_alone(docs, spark):
     """Every token's probability is that of its bits, so all tokens together stay below one."""
     words = [b"0" + w for w in (b"", b"the", b"then", b"them", b"cat", b"cats", b"\xc3\xa9t\xc3\xa9")]
