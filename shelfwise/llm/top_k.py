@@ -31,7 +31,9 @@ K = 5
 QUERY_STEP = 50
 BLOCK_ROWS = 4096
 QUERY_ROWS = 1024
-DEPTHS = (0.3, 0.6, 1.0)
+#: Shares of the lists after which bounds are compared. With many dimensions of like
+#: weight, most candidates drop out between 0.7 and 0.9, so steps are fine there.
+DEPTHS = (0.3, 0.6, 0.7, 0.75, 0.8, 0.85, 0.9, 0.95, 1.0)
 FEW = 0.1
 
 

@@ -48,3 +48,16 @@ def test_search_equals_a_full_comparison(spark):
         want |= {(q, rank, i, -s) for rank, (s, i) in enumerate(ordered, 1)}
     assert {tuple(r) for r in found} == want
     assert top_k.search(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
+
+
+def test_search_stops_before_the_lists_end(monkeypatch):
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(2000, 64))
+    whole = np.floor(256 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    ids, depths, bounds = np.arange(2000), [], top_k.bounds
+    monkeypatch.setattr(top_k, "bounds", lambda *a: depths.append(a[-1]) or bounds(*a))
+    found = list(top_k.best_of_block(whole[:20], ids[:20], whole, ids, 5))
+    assert len(found) == 20 and max(depths) < 1
+    for q, best, scores in found:
+        ordered = sorted((-int(whole[q] @ whole[i]), i) for i in range(2000) if i != q)[:5]
+        assert list(zip(-scores, best, strict=True)) == ordered
