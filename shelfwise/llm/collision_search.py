@@ -5,8 +5,8 @@ opens a window around its own projection in each array and widens all windows in
 step; a wider window holds the narrower one's entries, so only the new ones are read
 and no hash is computed again. Vectors that lie in THRESHOLD of the windows or more
 are verified: they get their true cosine. On unit vectors, one at distance `radius`
-lies in a window of half-width `radius` with the probability COLLISION, so that the
-threshold misses few vectors within the radius. The search stops once the k-th best
+lies in a window of half-width WIDTH * `radius` with the probability COLLISION, so
+that the threshold misses few vectors within the radius. The search stops once the k-th best
 verified distance lies within it. Blocks report k rows a query, and the best k of
 those are the answer.
 
@@ -36,13 +36,13 @@ K = 5
 QUERY_STEP = 50
 BLOCK_ROWS = 8192
 QUERY_ROWS = 256
-PROJECTIONS = 128
-#: Share of windows of half-width `radius` that hold a vector at that distance: |N(0, 1)| <= 1.
-COLLISION = math.erf(math.sqrt(0.5))
+PROJECTIONS, WIDTH = 80, 1.5
+#: Share of the windows that hold a vector at distance `radius`: |N(0, 1)| <= WIDTH.
+COLLISION = math.erf(WIDTH / math.sqrt(2))
 #: A share of windows that such a vector reaches in 98 of 100 cases.
 THRESHOLD = COLLISION - 2.05 * math.sqrt(COLLISION * (1 - COLLISION) / PROJECTIONS)
-#: Distances at which the cosine of unit vectors is 1/32 lower than at the one before.
-RADII = np.sqrt(np.arange(1, 65) / 16)
+#: Distances at which the cosine of unit vectors is 1/16 lower than at the one before.
+RADII = np.sqrt(np.arange(1, 33) / 8)
 SEED = 11
 
 
@@ -72,7 +72,7 @@ class Block:
         queries = scaled(queries)
         norms = np.sqrt((queries**2).sum(axis=1))
         centres = self.directions @ (queries / norms[:, None]).T
-        windows = centres[:, :, None] + np.concatenate([-RADII[::-1], RADII])
+        windows = centres[:, :, None] + WIDTH * np.concatenate([-RADII[::-1], RADII])
         # For each query and radius, from where to where its window reaches in each array.
         reach = np.stack([np.searchsorted(v, w) for v, w in zip(self.values, windows, strict=True)], axis=-1)
         lows, highs = reach[:, len(RADII) - 1 :: -1].tolist(), reach[:, len(RADII) :].tolist()
