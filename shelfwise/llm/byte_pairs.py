@@ -5,7 +5,8 @@ other characters, white space), found from the character classes of many texts a
 once. Every distinct piece is encoded once per worker: a segment tree over its byte
 positions keeps the leftmost pair of the lowest rank at its root. A merge changes
 the pairs of the live neighbours only, so it updates three leaves and the nodes
-above them. The trees of many pieces advance together as rows of one array.
+above them. The trees of many pieces advance together as rows of one array; very long
+pieces have a tree each.
 
 Null texts count as empty ones: no tokens. Repeated doc_ids give a row each; other
 columns are ignored. Texts of any length are encoded whole.
@@ -35,6 +36,8 @@ NONE = np.iinfo(np.int64).max
 KEPT_PIECES = 1_500_000
 #: Byte positions in the trees that advance together.
 CELLS = 1 << 16
+#: Longer words are encoded one by one.
+SHARED_BYTES = 1 << 11
 
 
 @lru_cache(1)
@@ -99,6 +102,7 @@ class Vocabulary:
             if (left := tokens.get(token[:cut])) is not None and (right := tokens.get(token[cut:])) is not None
         ]
         self.pairs, self.ranks = np.array(sorted(pairs) or [(-1, 0)], np.int64).T.copy()
+        self.rank_of = dict(pairs)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or NONE."""
@@ -112,6 +116,12 @@ class Vocabulary:
         width = 2
         while len(words) and width < 2 * max(2, lengths.max()):
             chosen = np.flatnonzero((lengths <= width) & (lengths > (width // 2 if width > 2 else 0)))
+            if width > SHARED_BYTES:
+                for row in chosen:
+                    ids = self._merge_long(words[row])
+                    yield np.array([row]), ids, np.array([len(ids)])
+                width *= 2
+                continue
             step = max(1, CELLS // width)
             for i in range(0, len(chosen), step):
                 rows = chosen[i : i + step]
@@ -165,6 +175,47 @@ class Vocabulary:
         kept = ids[:, :width] >= 0
         return ids[:, :width][kept], kept.sum(axis=1)
 
+    def _merge_long(self, word: bytes) -> np.ndarray:
+        """Encode one word with a tree of its own, laid out as in `_merge`."""
+        n = len(word)
+        width = 1 << (n - 1).bit_length()
+        first = self.bytes[np.frombuffer(word, np.uint8)]
+        leaves = np.full(width, NONE, np.int64)
+        rank = self.rank(first[:-1], first[1:])
+        leaves[: n - 1] = np.where(rank == NONE, NONE, rank * width + np.arange(n - 1))
+        levels = [leaves]
+        while len(levels[-1]) > 1:
+            levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
+        tree = [NONE, *np.concatenate(levels[::-1]).tolist()]
+        ids, size = first.tolist(), self.size
+        after, before = list(range(1, n + 1)), list(range(-1, n))
+
+        def put(leaf: int, left: int, right: int) -> None:
+            """Store the pair that starts at a position, and pass it up as long as it changes the lowest pair."""
+            there = left >= 0 and right < n
+            rank = self.rank_of.get(ids[left] * size + ids[right]) if there else None
+            node = width + leaf
+            tree[node] = NONE if rank is None else rank * width + leaf
+            while node > 1:
+                lowest = min(tree[node], tree[node ^ 1])
+                node >>= 1
+                if tree[node] == lowest:
+                    return
+                tree[node] = lowest
+
+        while tree[1] != NONE:
+            rank, i = divmod(tree[1], width)
+            j = after[i]
+            k = after[j]
+            ids[i], ids[j] = rank, -1
+            after[i], before[k] = k, i
+            put(j, j, n)
+            put(i, i, k)
+            if before[i] >= 0:
+                put(before[i], before[i], i)
+        found = np.array(ids, np.int64)
+        return found[found >= 0]
+
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join([self.tokens[i] for i in ids])
 

@@ -41,8 +41,8 @@ from shelfwise.sources.workspace import materialize
 
 SPAN, GRAM = 50, 24
 BEFORE = SPAN - GRAM
-CHUNK_BYTES = 4 << 20
-RANGE_BYTES = 8 << 20
+CHUNK_BYTES = 1 << 20
+RANGE_BYTES = 4 << 20
 #: Listed hashes have so many bits more than the corpus has bytes; a chance match costs work, not a wrong result.
 SPARE_BITS = 12
 SLICE_BYTES = 1 << 18
@@ -115,7 +115,8 @@ def read_chunk(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def by_range(hashes: np.ndarray, ranges: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    """The range of each hash. Anchors have low hashes, which fill the ranges evenly once they are mixed again."""
+    return ((mixed(hashes) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
 def front_coded(right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -265,7 +266,9 @@ def find_spans(packed: DataFrame, total: int) -> DataFrame:
             for chunk, data in zip(batch.column("chunk").to_pylist(), batch.column("data"), strict=True):
                 hashes = np.sort(anchors(*read_chunk(data.as_py()))[1] >> drop)
                 hashes = hashes[np.concatenate([[True, True], hashes[2:] != hashes[:-2]])[: len(hashes)]]  # two are enough
-                pieces = np.split(hashes, np.searchsorted(by_range(hashes << drop, ranges), np.arange(1, ranges)))
+                part = by_range(hashes, ranges)
+                order = np.argsort(part, kind="stable")
+                pieces = np.split(hashes[order], np.searchsorted(part[order], np.arange(1, ranges)))
                 some = [(p, pack(np.diff(h, prepend=h[:1] * 0))) for p, h in enumerate(pieces) if len(h)]
                 columns = [[p for p, _ in some], [chunk] * len(some), [h for _, h in some]]
                 yield pa.RecordBatch.from_arrays(

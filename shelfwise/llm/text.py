@@ -12,11 +12,15 @@ from copy import copy
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 SLICE_CHARS = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
 NEWLINE = 10
+#: Spans of more characters are hashed one by one, as sums of powers can agree for different long texts.
+SUMMED_CHARS = 64
+
 
 def listed(characters: str) -> np.ndarray:
     """A table for `Texts.is_in` that holds these ASCII characters."""
@@ -116,7 +120,10 @@ class Texts:
             self._sums = np.zeros(n + 1, np.uint64)
             np.cumsum((self.codes + np.uint64(1)) * powers(n), out=self._sums[1:])
         h = (self._sums[ends] - self._sums[starts]) * inverses(len(self.codes) + 1)[starts]
-        return mixed(h + (ends - starts).astype(np.uint64) * MIX)
+        h = mixed(h + (ends - starts).astype(np.uint64) * MIX)
+        long = np.flatnonzero(ends - starts > SUMMED_CHARS)
+        h[long] = [xxhash.xxh3_64_intdigest(self.codes[a:b]) for a, b in zip(starts[long].tolist(), ends[long].tolist(), strict=True)]
+        return h
 
     def rows(self, starts: np.ndarray) -> np.ndarray:
         """The text that each ascending start lies in."""

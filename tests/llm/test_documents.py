@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
-    byte_pairs, context_mixing, divergence_rules, packing, rule_ensemble, sharding, simhash, suffix_dedup,
+    byte_pairs, components, context_mixing, divergence_rules, packing, rule_ensemble, sharding, simhash, suffix_dedup,
 )
 from shelfwise.llm.text import Texts
 
@@ -214,3 +214,40 @@ def test_a_text_in_order_scores_above_its_words_shuffled(spark):
     others = [found[i] for i in range(len(texts) + 1, len(rows)) if rows[i][1] != " ".join(sentence)]
     assert all(abs(r.base_score - fluent.base_score) < 1e-9 for r in others)
     assert all(r.score < fluent.score - 1 for r in others)
+
+
+def opposite_texts():
+    """Two made-up texts of 1,024 letters whose sums of letters times powers agree modulo 2**64."""
+    text = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    return text, text.translate(str.maketrans("ab", "ba"))
+
+
+def test_texts_with_equal_sums_are_told_apart(spark):
+    one, other = opposite_texts()
+    ranks = byte_pairs.read_ranks(ranks_file())
+    plain = tiktoken.Encoding("other", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    coder = byte_pairs.encoder(ranks_file())
+    ids, bounds = coder.encode(Texts([one, other, one]))
+    assert ids[: bounds[1]].tolist() == ids[bounds[2] :].tolist() == plain.encode_ordinary(one)
+    assert ids[bounds[1] : bounds[2]].tolist() == plain.encode_ordinary(other)
+    docs = spark.createDataFrame([(1, f"{one}\n{other}"), (2, f"{one}\n{one}")], "doc_id long, text string")
+    assert {r.doc_id: r.n_dup_lines for r in divergence_rules.judge(docs).collect()} == {1: 0, 2: 1}
+
+
+def test_long_words_are_encoded_like_short_ones():
+    rng = random.Random(9)
+    ranks = byte_pairs.read_ranks(ranks_file())
+    plain = tiktoken.Encoding("other", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    vocabulary = byte_pairs.Vocabulary(ranks)
+    for n in (2, 3, 100, 5000):
+        word = "".join(rng.choices("aeinrstth", k=n))
+        assert vocabulary._merge_long(word.encode()).tolist() == plain.encode_ordinary(word)
+
+
+def test_a_long_chain_is_one_component(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "materialize", lambda df, put=components.materialize: written.append(1) or put(df))
+    chain = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = components.components(chain).collect()
+    assert len(found) == 1001 and {r.root for r in found} == {0}
+    assert len(written) <= 15
