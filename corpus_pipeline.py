@@ -29,7 +29,10 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose keys are listed in the column doc_id."""
-    return docs.withColumn("_key", key()).join(keys.select(F.col("doc_id").alias("_key")), "_key", "left_semi").select(docs.columns)
+    name = "key"
+    while name in docs.columns:
+        name += "_"
+    return docs.join(keys.select(F.col("doc_id").alias(name)), key() == F.col(name), "left_semi")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,15 +58,16 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages of earlier ones; characters that a cut divides go as well."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    carried = F.to_json(F.struct(*others))
-    left = suffix_dedup.remove_repeats(docs, carried)
+    left = suffix_dedup.remove_repeats(docs.select("doc_id", "text"), key()).dropDuplicates(["carried"])
     text = F.expr("make_valid_utf8(cast(kept as string))")
-    out = left.select(
-        "doc_id",
+    cut = left.select(
+        F.col("carried").cast("long").alias("key"),
         F.when(F.col("n_removed") > 0, F.replace(text, F.lit("�"), F.lit(""))).otherwise(text).alias("text"),
-        F.from_json("carried", docs.select(*others).schema).alias("others"),
     )
-    return out.select("doc_id", "text", "others.*", F.char_length("text").cast("long").alias("n_chars")).select(docs.columns)
+    # Equal documents are cut alike, so every row finds its text by its key; a struct keeps other columns' names apart.
+    rows = docs.select(key().alias("key"), F.struct("doc_id", *others).alias("row"))
+    out = rows.join(cut, "key").select("row.*", "text", F.char_length("text").cast("long").alias("n_chars"))
+    return out.select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
