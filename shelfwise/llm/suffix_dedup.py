@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.llm.frames import parts, table, text_bytes
 from shelfwise.llm.packed import pack, unpack
@@ -41,8 +42,8 @@ from shelfwise.sources.workspace import materialize
 
 SPAN, GRAM = 50, 24
 BEFORE = SPAN - GRAM
-CHUNK_BYTES = 1 << 20
-RANGE_BYTES = 4 << 20
+CHUNK_BYTES = 4 << 20
+RANGE_BYTES = 8 << 20
 #: Listed hashes have so many bits more than the corpus has bytes; a chance match costs work, not a wrong result.
 SPARE_BITS = 12
 SLICE_BYTES = 1 << 18
@@ -92,19 +93,21 @@ def pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     def packed() -> pa.RecordBatch:
         data = pack(np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts], np.int64))
-        lists = [pa.array([ids], pa.list_(pa.int64())), pa.array([carried], pa.list_(pa.string()))]
-        columns = [pa.array([(task << 24) + chunk]), pa.array([data], pa.binary()), *lists]
+        more = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.concat_arrays(carried))
+        columns = [pa.array([(task << 24) + chunk]), pa.array([data], pa.binary()), pa.array([ids], pa.list_(pa.int64())), more]
         return pa.RecordBatch.from_arrays(columns, ["chunk", "data", "ids", "carried"])
 
     for batch in batches:
-        for i, text, more in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "carried")), strict=True):
+        sent = 0
+        for row, (i, text) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True), 1):
             texts.append((text or "").encode())
             ids.append(i)
-            carried.append(more)
             size += len(texts[-1])
             if size >= CHUNK_BYTES:
+                carried.append(batch.column("carried").slice(sent, row - sent))
                 yield packed()
-                chunk, texts, ids, carried, size = chunk + 1, [], [], [], 0
+                chunk, texts, ids, carried, size, sent = chunk + 1, [], [], [], 0, row
+        carried.append(batch.column("carried").slice(sent))
     if ids:
         yield packed()
 
@@ -136,8 +139,9 @@ def sorted_runs(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, repeated:
     after = np.minimum(bounds[row + 1] - at, SPAN)
     before = np.minimum(at - bounds[row], BEFORE)
     padded = np.concatenate([np.zeros(BEFORE, np.uint8), data, np.zeros(SPAN, np.uint8)])
-    right = padded[at[:, None] + np.arange(BEFORE, BEFORE + SPAN)] * (np.arange(SPAN) < after[:, None])
-    left = padded[at[:, None] + np.arange(BEFORE - 1, -1, -1)] * (np.arange(BEFORE) < before[:, None])
+    around = np.lib.stride_tricks.sliding_window_view(padded, BEFORE + SPAN)[at]
+    right = around[:, BEFORE:] * (np.arange(SPAN) < after[:, None])
+    left = around[:, BEFORE - 1 :: -1] * (np.arange(BEFORE) < before[:, None])
     whole = np.ascontiguousarray(np.column_stack([right, left, after, before]), np.uint8)
     part = by_range(hashes, ranges)
     order = np.lexsort((ids[row], whole.view(f"S{whole.shape[1]}").ravel(), part))
@@ -339,18 +343,18 @@ def joined_spans(spans: np.ndarray) -> np.ndarray:
 def remove_repeats(docs: DataFrame, carried: Column | None = None) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and `kept`, the remaining bytes, of every document.
 
-    `carried` is a text for each document that comes out beside its row.
+    `carried` is a value of any type for each document that comes out beside its row.
     """
-    more = F.lit(None) if carried is None else carried
-    rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), more.cast("string").alias("carried")
-    )
+    more = F.lit(None).cast("string") if carried is None else carried
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), more.alias("carried"))
+    kind = rows.schema["carried"].dataType
     total = rows.agg(F.coalesce(F.sum(text_bytes()), F.lit(0))).first()[0]
-    packed = materialize(rows.mapInArrow(pack_documents, "chunk long, data binary, ids array<long>, carried array<string>"))
+    chunks = T.StructType().add("chunk", T.LongType()).add("data", T.BinaryType()).add("ids", T.ArrayType(T.LongType()))
+    packed = materialize(rows.mapInArrow(pack_documents, chunks.add("carried", T.ArrayType(kind))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in batch.to_pylist():
+            for row, chunk in enumerate(batch.select(["data", "ids", "spans"]).to_pylist()):
                 data, bounds = read_chunk(chunk["data"])
                 found = [np.stack(unpack(s, np.int32, np.int32, np.int32), axis=1) for s in chunk["spans"] or []]
                 spans = joined_spans(np.concatenate([np.zeros((0, 3), np.int64), *found]).astype(np.int64))
@@ -365,13 +369,14 @@ def remove_repeats(docs: DataFrame, carried: Column | None = None) -> DataFrame:
                 kept = [left[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
                 columns = [chunk["ids"], np.diff(bounds), removed, np.bincount(spans[:, 0], minlength=n)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.int64()) for c in columns), pa.array(kept, pa.binary()), pa.array(chunk["carried"], pa.string())],
+                    [*(pa.array(c, pa.int64()) for c in columns), pa.array(kept, pa.binary()), batch.column("carried")[row].values],
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "carried"],
                 )
 
+    documents = T.StructType([T.StructField(c, T.LongType()) for c in ("doc_id", "n_bytes", "n_removed", "n_spans")])
     return (
         packed.join(find_spans(packed, total), F.col("chunk") == F.col("of"), "left").select("data", "ids", "carried", "spans")
-        .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, carried string")
+        .mapInArrow(cut, documents.add("kept", T.BinaryType()).add("carried", kind))
     )
 
 
