@@ -58,15 +58,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages of earlier ones; characters that a cut divides go as well."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    left = suffix_dedup.remove_repeats(docs.select("doc_id", "text"), key()).dropDuplicates(["carried"])
+    left = suffix_dedup.remove_repeats(docs, F.struct("doc_id", *others))
     text = F.expr("make_valid_utf8(cast(kept as string))")
-    cut = left.select(
-        F.col("carried").cast("long").alias("key"),
-        F.when(F.col("n_removed") > 0, F.replace(text, F.lit("�"), F.lit(""))).otherwise(text).alias("text"),
-    )
-    # Equal documents are cut alike, so every row finds its text by its key; a struct keeps other columns' names apart.
-    rows = docs.select(key().alias("key"), F.struct("doc_id", *others).alias("row"))
-    out = rows.join(cut, "key").select("row.*", "text", F.char_length("text").cast("long").alias("n_chars"))
+    text = F.when(F.col("n_removed") > 0, F.replace(text, F.lit("�"), F.lit(""))).otherwise(text)
+    out = left.select("carried", text.alias("cut")).select("carried.*", F.col("cut").alias("text"), F.char_length("cut").cast("long").alias("n_chars"))
     return out.select(docs.columns)
 
 
