@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import DEFAULT_AS_OF
-from shelfwise.plans import audits, baskets, catalog, customers, inventory, purchasing, reports, returns, sales
+from shelfwise.plans import audits, baskets, catalog, customers, demand, inventory, purchasing, reports, returns, sales
 from shelfwise.sources import layouts, store
 from shelfwise.sources.tables import read_store, table_path, typed_scan
 from shelfwise.streaming import live
@@ -78,6 +78,16 @@ def reorder_alerts(
     return inventory.reorder_alerts(ledger, products, suppliers, as_of, window_days, copies=copies)
 
 
+def stock_age(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, idle_days: int = 90, copies: bool = True) -> DataFrame:
+    ledger, products = _scan(spark, source, "inventory_ledger", "products")
+    return inventory.stock_age(ledger, products, as_of, idle_days, copies=copies)
+
+
+def product_demand_forecast(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
+    ledger, products = _scan(spark, source, "inventory_ledger", "products")
+    return demand.product_demand_forecast(ledger, products, copies=copies)
+
+
 def supplier_lead_time_check(spark: SparkSession, source: str) -> DataFrame:
     ledger, suppliers = _scan(spark, source, "inventory_ledger", "suppliers")
     return purchasing.supplier_lead_times(spark.read.parquet(table_path(source, "purchase_orders")), suppliers, ledger)
@@ -109,6 +119,11 @@ def rfm_segment_summary(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -
     return customers.rfm_segment_summary(rfm_segments(spark, source, as_of))
 
 
+def customer_retention_cohorts(spark: SparkSession, source: str) -> DataFrame:
+    cust, orders = _scan(spark, source, "customers", "customer_orders")
+    return customers.retention_cohorts(cust, orders)
+
+
 # Returns
 
 
@@ -137,6 +152,11 @@ def returned_orders_summary(spark: SparkSession, source: str, copies: bool = Tru
     return returns.returned_orders_summary(orders, ledger, copies=copies)
 
 
+def order_ledger_reconciliation(spark: SparkSession, source: str, copies: bool = True) -> DataFrame:
+    items, orders, ledger = _scan(spark, source, "order_items", "customer_orders", "inventory_ledger")
+    return returns.order_ledger_reconciliation(items, orders, ledger, copies=copies)
+
+
 # Baskets
 
 

@@ -139,8 +139,8 @@ def bound_breaches(table: str) -> list[tuple[str, Column, Column]]:
     spec = TABLES[table]
     out = [(c, F.length(F.col(c)) > F.lit(n), F.col(c)) for c, n in spec.text_limits]
     for c, precision, scale in spec.decimal_limits:
-        limit = F.lit(10 ** (precision - scale)).cast(T.DecimalType(38, 0))
-        out.append((c, F.abs(F.col(c)) >= limit, F.col(c).cast(T.StringType())))
+        # A whole-number bound keeps the value's own scale in the comparison.
+        out.append((c, F.abs(F.col(c)) >= F.lit(10 ** (precision - scale)), F.col(c).cast(T.StringType())))
     return out
 
 

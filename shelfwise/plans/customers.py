@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import DEFAULT_AS_OF, days_between, ts_literal
-from shelfwise.functions.exact import count, money
+from shelfwise.functions.exact import count, money, pct
 from shelfwise.operators.ranking import ROWS_PER_BUCKET, bucket_of, ordered_prefix, quartile_of_rank, sorted_sample
 from shelfwise.sources.schema import CANCELLED
 from shelfwise.sources.workspace import materialize
@@ -149,3 +149,35 @@ def rfm_segment_summary(rfm: DataFrame) -> DataFrame:
         F.sum("order_count").alias("orders"),
         money(F.sum("total_spend")).alias("spend"),
     )
+
+
+def retention_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers who first ordered in one month, and what they order in each later month.
+
+    Orders are summed per customer and month first, so that a busy account is one row a
+    month before its first month is looked up.
+    """
+    kept = orders.where(
+        F.col("status").isNotNull() & (F.col("status") != F.lit(CANCELLED)) & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    )
+    monthly = (
+        kept.groupBy("customer_id", F.trunc(F.to_date("order_date"), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("spend"))
+        .join(customers.select("customer_id"), "customer_id", "left_semi")
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    since = F.months_between("month", "cohort_month").cast("long")
+    cohorts = monthly.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("orders").alias("orders"), F.coalesce(F.sum("spend"), F.lit(0)).alias("total_spend")
+    )
+    # Everyone is active in the first month. One row per month and cohort is left here.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        pct(F.col("active_customers"), F.col("cohort_size")).alias("retention_pct"),
+        "orders",
+        money(F.col("total_spend")).alias("total_spend"),
+    )

@@ -291,3 +291,62 @@ def reorder_alerts(
         ratio(sold * lead, days).alias("lead_time_demand"),
         ratio(F.greatest(on_hand, F.lit(0)) * days, sold).alias("days_of_cover"),
     )
+
+
+def stock_age(
+    ledger: DataFrame, products: DataFrame, as_of: TimeLike = DEFAULT_AS_OF, idle_days: int = 90, copies: bool = True
+) -> DataFrame:
+    """Age of the stock on hand per position, and the cash in units older than `idle_days`.
+
+    Old stock leaves first, so the units on hand are the last ones that came in.
+    Receipts are summed per day before the running total from the latest day back, so
+    that a busy position is one row a day. Only the day on which its oldest unit came in
+    is then looked at movement by movement, to find that unit's time.
+    """
+    at = ts_literal(as_of)
+    position = ["warehouse_id", "product_id"]
+    date = F.to_date("transaction_date")
+    aged = F.col("transaction_date") < minus_days(at, idle_days)
+    mv = movements(
+        ledger,
+        [*position, "quantity_change", "transaction_date"],
+        where=(F.col("transaction_date") <= at) & non_null(*position, "quantity_change") & months_within(ledger, end=at),
+        copies=copies,
+    )
+    on_hand = F.sum("net").over(Window.partitionBy(*position))
+    # The day on which units turn old has two parts if that happens within the day.
+    back = Window.partitionBy(*position).orderBy(F.desc("day"), "aged").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = (
+        mv.groupBy(*position, date.alias("day"), aged.alias("aged"))
+        .agg(F.sum(q()).alias("net"), F.sum(F.greatest(q(), F.lit(0)).cast("long")).alias("received"))
+        .withColumn("on_hand", on_hand)
+        .where("on_hand > 0 and received > 0")
+        .withColumn("later", F.sum("received").over(back) - F.col("received"))
+        .where("later < on_hand")
+        .withColumn("held", F.least("received", F.col("on_hand") - F.col("later")))
+    )
+    aged_days = F.datediff(F.to_date(at), F.col("day"))
+    last = F.struct(F.col("later"), "day", "aged", "held")
+    held = days.groupBy(*position).agg(
+        F.first("on_hand").alias("on_hand"),
+        F.sum(F.col("held") * aged_days).alias("unit_days"),
+        F.sum(F.when(F.col("aged"), F.col("held")).otherwise(0)).alias("aged_units"),
+        F.max(last).alias("last"),
+    )
+    oldest_day = held.select(*position, F.col("last.day").alias("day"), F.col("last.aged").alias("aged"), F.col("last.held").alias("needed"))
+    within = Window.partitionBy(*position).orderBy(F.desc("transaction_date")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    oldest = (
+        mv.where(q() > 0).withColumns({"day": date, "aged": aged}).join(oldest_day, [*position, "day", "aged"])
+        .withColumn("received", F.sum("quantity_change").over(within))
+        .where("received >= needed")
+        .groupBy(*position).agg(F.max("transaction_date").alias("oldest_in"))
+    )
+    costs = products.where("product_id is not null").select("product_id", "unit_cost")
+    return held.join(oldest, position).join(costs, "product_id", "left").select(
+        *position,
+        count(F.col("on_hand")).alias("on_hand"),
+        "oldest_in",
+        ratio(F.col("unit_days"), F.col("on_hand")).alias("mean_age_days"),
+        count(F.col("aged_units")).alias("aged_units"),
+        money(F.col("aged_units") * F.col("unit_cost")).alias("aged_value"),
+    )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import period
 from shelfwise.functions.exact import count, pct, whole_percent_of_rounded_ratio
-from shelfwise.plans.common import is_return, is_sale, movements, non_null, q
-from shelfwise.sources.schema import RETURNED
+from shelfwise.plans.common import is_return, is_sale, lines, movements, non_null, q
+from shelfwise.sources.schema import CANCELLED, RETURNED
 from shelfwise.sources.tables import collapse_copies
 
 def _sold() -> Column:
@@ -147,3 +147,41 @@ def returned_orders_summary(orders: DataFrame, ledger: DataFrame, copies: bool =
         F.coalesce(F.abs(F.sum(F.when(is_sale(), q()))), F.lit(0)).cast("bigint").alias("units_sold"),
         F.coalesce(F.sum(F.when(is_return(), q())), F.lit(0)).cast("bigint").alias("units_returned"),
     )
+
+
+#: Orders of these statuses should not have left the warehouse.
+NOT_DUE = (CANCELLED, "PENDING")
+
+
+def order_ledger_reconciliation(order_items: DataFrame, orders: DataFrame, ledger: DataFrame, copies: bool = True) -> DataFrame:
+    """Orders and products whose ordered units differ from what the ledger shipped, or that came back in greater number.
+
+    Lines and movements are stacked and summed once per order and product, which finds
+    what either side lacks without an outer join.
+    """
+    key = ["order_id", "product_id"]
+    nothing = F.lit(0).cast("long")
+    ordered = lines(order_items, [*key, "quantity"], where=non_null(*key), copies=copies).select(
+        *key, F.col("quantity").cast("long").alias("ordered"), nothing.alias("shipped"), nothing.alias("returned")
+    )
+    moved = movements(
+        ledger,
+        ["reference_id", "product_id", "quantity_change", "transaction_type"],
+        where=(is_sale() | is_return()) & non_null("reference_id", "product_id"),
+        copies=copies,
+    ).select(
+        F.col("reference_id").alias("order_id"),
+        "product_id",
+        nothing.alias("ordered"),
+        F.when(is_sale(), -q().cast("long")).otherwise(0).alias("shipped"),
+        F.when(is_return(), q().cast("long")).otherwise(0).alias("returned"),
+    )
+    sums = [F.coalesce(F.sum(c), nothing).alias(f"{c}_units") for c in ("ordered", "shipped", "returned")]
+    due = F.when(F.col("status").isin(*NOT_DUE), 0).otherwise(F.col("ordered_units"))
+    return (
+        ordered.unionByName(moved).groupBy(*key).agg(*sums)
+        .join(orders.select("order_id", "status"), "order_id", "left")
+        .withColumn("due_units", due)
+        .where((F.col("shipped_units") != F.col("due_units")) | (F.col("returned_units") > F.col("shipped_units")))
+        .select(*key, "status", "ordered_units", "due_units", "shipped_units", "returned_units")
+    )

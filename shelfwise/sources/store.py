@@ -76,8 +76,7 @@ def _size_rules(rows: DataFrame, table: str) -> DataFrame:
     for column, limit in spec.text_limits:
         rows = _first_rule(rows, f"size:{column}", F.length(F.col(column)) > F.lit(limit))
     for column, precision, scale in spec.decimal_limits:
-        bound = F.lit(10 ** (precision - scale)).cast(T.DecimalType(38, 0))
-        rows = _first_rule(rows, f"size:{column}", F.abs(F.col(column)) >= bound)
+        rows = _first_rule(rows, f"size:{column}", F.abs(F.col(column)) >= F.lit(10 ** (precision - scale)))
     return rows
 
 

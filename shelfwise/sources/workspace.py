@@ -41,6 +41,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex}")
 
 
+def exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` as Parquet under the checkpoint folder and continue from the written copy.
 
