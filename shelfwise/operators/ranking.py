@@ -14,6 +14,10 @@ A window with an ORDER BY and no PARTITION BY moves every row into one task.
 The bounds only affect balance, never the result. The order must be total;
 callers add a unique tie-breaker, so that one hot value cannot fill a bucket.
 `bucket_of` places rows against a few explicit boundaries, as an expression.
+
+`running_total` gives the same totals as a plan over its input alone, which reads no
+written rows and so suits a view; its buckets have bounds from a sample.
+`row_at` finds the row at one place of the order, such as a quartile's first.
 """
 
 from __future__ import annotations
@@ -122,15 +126,22 @@ def ordered_prefix(
     buckets = max(1, min(max_buckets, -(-n // rows_per_bucket)))
     w = F.col(weight) if weight else F.lit(1).cast(T.LongType())
     if buckets == 1:
-        # At most `rows_per_bucket` rows: one ordered window is the whole job.
-        running = Window.orderBy(*_sort_columns(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = base.withColumn(prefix, F.coalesce(F.sum(w).over(running), F.lit(0)))
-        if total:
-            out = out.withColumn(total, F.sum(w).over(Window.partitionBy()))
-        return out
+        return _in_one_window(base, order, w, prefix, total)
     tagged = materialize(
         base.repartitionByRange(buckets, *_sort_columns(order)).withColumn("_bucket", F.spark_partition_id())
     )
+    return _in_buckets(tagged, order, w, prefix, total)
+
+
+def _in_one_window(base: DataFrame, order: OrderSpec, w: Column, prefix: str, total: str | None) -> DataFrame:
+    """Running totals of few enough rows for one task."""
+    running = Window.orderBy(*_sort_columns(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = base.withColumn(prefix, F.coalesce(F.sum(w).over(running), F.lit(0)))
+    return out.withColumn(total, F.sum(w).over(Window.partitionBy())) if total else out
+
+
+def _in_buckets(tagged: DataFrame, order: OrderSpec, w: Column, prefix: str, total: str | None) -> DataFrame:
+    """Running totals of rows whose `_bucket` follows the order."""
     totals = tagged.groupBy("_bucket").agg(F.sum(w).alias("_bucket_total"))
     by_bucket = Window.orderBy("_bucket")
     offsets = totals.select(
@@ -155,16 +166,56 @@ def ordered_prefix(
     return out.drop("_bucket", "_offset", "_grand_total", "_bucket_total")
 
 
-def quartile_of_rank(rank: Column, n: int, tiles: int = 4) -> Column:
-    """The `ntile(tiles)` bucket of 1-based `rank` among `n` rows.
+def running_total(
+    df: DataFrame,
+    order: OrderSpec,
+    weight: str,
+    *,
+    at_most: int,
+    prefix: str = "prefix",
+    total: str = "total",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Running and grand total of `weight` in `order`, as a plan that writes nothing; `df` has `at_most` rows."""
+    buckets = -(-at_most // rows_per_bucket)
+    if buckets <= 1:
+        return _in_one_window(df, order, F.col(weight), prefix, total)
+    sample = sorted_sample(df, order, 50 * buckets, n=at_most)
+    bounds = sample[:: max(1, len(sample) // buckets)][1:]
+    tagged = df.withColumn("_bucket", bucket_of(order, {f.name: f.dataType for f in df.schema.fields}, bounds))
+    return _in_buckets(tagged, order, F.col(weight), prefix, total)
+
+
+def row_at(df: DataFrame, order: OrderSpec, place: int, n: int, few: int = 10_000) -> tuple:
+    """The order columns of the row at a place, from 0, among the `n` rows of a stored table.
 
-    Buckets hold n div tiles rows each, and the first n mod tiles buckets one more.
+    A sorted sample brackets the place, and counting the rows below and inside the
+    bracket tells where to go on, until `few` rows are left to sort.
+    """
+    dtypes = {f.name: f.dataType for f in df.schema.fields}
+    rows, seed = df.select(*[name for name, _ in order]), 0
+    while n > few:
+        seed += 1
+        sample = sorted_sample(rows, order, max(50, few // 10), n=n, seed=seed)
+        if len(sample) < 2:
+            continue
+        at, margin = place * len(sample) // n, min(len(sample) // 4, int(2 * len(sample) ** 0.5)) or 1
+        below = _row_before(order, dtypes, sample[at - margin]) if at >= margin else F.lit(False)
+        under = _row_before(order, dtypes, sample[at + margin]) if at + margin < len(sample) else F.lit(True)
+        before, reach = rows.agg(F.count_if(below), F.count_if(under)).first()
+        if place < before:
+            rows, n = rows.where(below), before
+        elif place < reach:
+            rows, n, place = rows.where(under & ~below), reach - before, place - before
+        else:
+            rows, n, place = rows.where(~under), n - reach, place - reach
+    return tuple(rows.orderBy(*_sort_columns(order)).collect()[place])
+
+
+def first_places(n: int, tiles: int = 4) -> list[int]:
+    """Where, from 0, each part after the first begins when `n` rows are cut as `ntile(tiles)` does.
+
+    Parts hold n div tiles rows each, and the first n mod tiles parts one more.
     """
     size, extra = divmod(n, tiles)
-    i = rank - F.lit(1)
-    big = extra * (size + 1)
-    head = F.call_function("div", i, F.lit(size + 1)) + F.lit(1)
-    if size == 0:
-        return head.cast(T.LongType())
-    tail = F.lit(extra) + F.call_function("div", i - F.lit(big), F.lit(size)) + F.lit(1)
-    return F.when(i < F.lit(big), head).otherwise(tail).cast(T.LongType())
+    return [p for t in range(1, tiles) if (p := t * size + min(t, extra)) < n]

@@ -2,10 +2,9 @@
 
 Each customer gets three quartile scores, 4 being best: R ranks recency
 descending, F order count ascending, M spend ascending, NULL lowest and ties
-broken by customer id. The scores come from a distributed global rank
-(`ordered_prefix`), never from a window over all customers in one task. The
-approximate variant reads quartile boundaries from a bounded sample instead
-and needs no ranking pass at all.
+broken by customer id. A large customer base is not ranked: the first customer of each
+quartile is found by counting, and the others are compared with these nine. The
+approximate variant takes the boundaries from a bounded sample instead.
 """
 
 from __future__ import annotations
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import DEFAULT_AS_OF, days_between, ts_literal
 from shelfwise.functions.exact import count, money, pct
-from shelfwise.operators.ranking import ROWS_PER_BUCKET, bucket_of, ordered_prefix, quartile_of_rank, sorted_sample
+from shelfwise.operators.ranking import ROWS_PER_BUCKET, bucket_of, first_places, row_at, sorted_sample
 from shelfwise.sources.schema import CANCELLED
-from shelfwise.sources.workspace import materialize
+from shelfwise.sources.workspace import materialize, materialized
 
 TimeLike = str | dt.datetime | dt.date
 
@@ -68,46 +67,38 @@ def segment_of(r: Column, f: Column, m: Column) -> Column:
     )
 
 
-def rfm_scores(activity: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def rfm_scores(activity: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, at_most: int | None = None) -> DataFrame:
     """Add exact r_score, f_score and m_score (ntile(4) semantics) to customer activity.
 
-    Each ranking pass of a large customer base is written out before the next,
-    so the next one samples and reads fixed rows. Up to `rows_per_bucket`
-    customers every rank is one ordered window, and the three are chained.
+    Up to `rows_per_bucket` customers, each score is one ordered window. Beyond, activity
+    is written once to find the boundaries, which the returned plan holds as values.
+    `at_most` is a known bound on the number of customers.
     """
-    scored = materialize(activity)
-    n = scored.count()
-    for score, measure, ascending in SCORES:
-        ranked = ordered_prefix(
-            scored,
-            [(measure, ascending), ("customer_id", True)],
-            prefix="_rank",
-            rows_per_bucket=rows_per_bucket,
-            materialized=True,
-        )
-        scored = ranked.withColumn(score, quartile_of_rank(F.col("_rank"), n)).drop("_rank")
-        if n > rows_per_bucket:
-            scored = materialize(scored)
-    return scored
+    orders = {score: [(measure, ascending), ("customer_id", True)] for score, measure, ascending in SCORES}
+    if (activity.count() if at_most is None else at_most) <= rows_per_bucket:
+        for score, measure, ascending in SCORES:
+            first = F.col(measure).asc_nulls_first() if ascending else F.col(measure).desc_nulls_last()
+            activity = activity.withColumn(score, F.ntile(4).over(Window.orderBy(first, "customer_id")).cast("bigint"))
+        return activity
+    dtypes = {f.name: f.dataType for f in activity.schema.fields}
+    with materialized(activity) as stored:
+        n = stored.count()
+        bounds = {score: [row_at(stored, order, place, n) for place in first_places(n)] for score, order in orders.items()}
+    return activity.withColumns({s: (bucket_of(o, dtypes, bounds[s]) + 1).cast("bigint") for s, o in orders.items()})
 
 
 def rfm_segments(customers: DataFrame, orders: DataFrame, as_of: TimeLike = DEFAULT_AS_OF) -> DataFrame:
     """Customers labelled CHAMPION, LOST, LOYAL or STANDARD from exact quartiles."""
-    scored = rfm_scores(customer_activity(customers, orders, as_of))
+    scored = rfm_scores(customer_activity(customers, orders, as_of), at_most=customers.count())
     return scored.select(
         *OUTPUT[:-1], segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score")).alias("segment")
     )
 
 
-def _boundaries(sample: list[tuple], n: int, tiles: int = 4) -> list[tuple]:
+def _boundaries(sample: list[tuple], n: int) -> list[tuple]:
     """Sample rows standing at the first rank of each quartile after the first."""
-    size, extra = divmod(n, tiles)
-    starts, pos = [], 0
-    for t in range(tiles - 1):
-        pos += size + (1 if t < extra else 0)
-        starts.append(pos)
     m = len(sample)
-    return [sample[min(m - 1, (s * m) // n)] for s in starts if s < n and m]
+    return [sample[min(m - 1, (place * m) // n)] for place in first_places(n) if m]
 
 
 def rfm_segments_approx(

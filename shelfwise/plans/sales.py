@@ -28,7 +28,7 @@ from shelfwise.functions.exact import (
     pct_or_zero,
     truncated_mean,
 )
-from shelfwise.operators.ranking import ordered_prefix
+from shelfwise.operators.ranking import running_total
 from shelfwise.plans.common import abs_q, is_return, is_sale, months_within, movements, non_null, q, trend_label
 
 TimeLike = str | dt.datetime | dt.date
@@ -378,8 +378,8 @@ def abc_classes(
     )
     names = per.groupBy("product_name").agg(F.sum(F.col("units") * F.col("unit_price")).alias("revenue"))
     values = names.groupBy("revenue").agg(F.coalesce(F.sum("revenue"), F.lit(0)).alias("value_total"))
-    ranked = ordered_prefix(
-        values, [("revenue", False)], weight="value_total", prefix="cumulative", total="grand_total"
+    ranked = running_total(
+        values, [("revenue", False)], "value_total", at_most=products.count(), prefix="cumulative", total="grand_total"
     ).select(F.col("revenue").alias("_revenue"), "cumulative", "grand_total")
     joined = names.join(ranked, names["revenue"].eqNullSafe(ranked["_revenue"]))
     total, cum = F.col("grand_total"), F.col("cumulative")

@@ -18,6 +18,13 @@ def test_views_answer_sql_and_re_register(spark):
     assert spark.sql("SELECT count(*) FROM stock_valuation").first()[0] == 4
 
 
+def test_views_need_no_scratch_files(spark):
+    catalog.register_analytics_views(spark, worked_store(spark), WORKED_AS_OF)
+    for name in catalog.VIEW_NAMES:
+        assert all("materialized-" not in f for f in spark.table(name).inputFiles()), name
+    assert spark.sql("SELECT segment FROM rfm_segments WHERE first_name = 'Ann'").first()[0] == "LOST"
+
+
 def test_table_function_equals_the_report(spark):
     t = worked_store(spark)
     catalog.register_category_performance(spark, t.ledger, t.products)

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.operators.ranking import ordered_prefix, quartile_of_rank
+from shelfwise.operators.ranking import first_places, ordered_prefix, row_at, running_total
 
 
 @pytest.fixture(scope="module")
@@ -50,11 +50,10 @@ def test_weighted_running_total_with_grand_total(values, rows_per_bucket):
 
 
 def test_quartiles_match_ntile_for_every_size(spark):
-    for n in range(1, 60):
-        df = spark.range(1, n + 1).withColumnRenamed("id", "rank")
-        got = df.select("rank", quartile_of_rank(F.col("rank"), n).alias("q"))
-        want = df.select("rank", F.ntile(4).over(Window.orderBy("rank")).alias("q"))
-        assert sorted(got.collect()) == sorted(want.collect()), n
+    numbers = spark.range(1, 60).select(F.col("id").alias("n"), F.explode(F.sequence(F.lit(1), "id")).alias("rank"))
+    tiles = numbers.select("n", "rank", F.ntile(4).over(Window.partitionBy("n").orderBy("rank")).alias("q"))
+    for r in tiles.collect():
+        assert r.q == 1 + sum(first < r["rank"] for first in first_places(r.n)), r
 
 
 def test_result_does_not_depend_on_partitioning(values):
@@ -62,3 +61,19 @@ def test_result_does_not_depend_on_partitioning(values):
     a = ordered_prefix(values.repartition(1), order, prefix="rank", rows_per_bucket=50)
     b = ordered_prefix(values.repartition(13), order, prefix="rank", rows_per_bucket=50)
     assert sorted(a.select("id", "rank").collect()) == sorted(b.select("id", "rank").collect())
+
+
+@pytest.mark.parametrize("rows_per_bucket", [100, 5000])
+def test_a_running_total_without_written_rows(values, rows_per_bucket):
+    order = [("m", False), ("id", True)]
+    got = running_total(values, order, "m", at_most=3000, rows_per_bucket=rows_per_bucket)
+    want = ordered_prefix(values, order, weight="m", total="total")
+    assert sorted(got.select("id", "prefix", "total").collect()) == sorted(want.select("id", "prefix", "total").collect())
+
+
+@pytest.mark.parametrize("ascending", [True, False])
+def test_a_row_is_found_by_counting(values, ascending):
+    v = F.col("v").asc_nulls_first() if ascending else F.col("v").desc_nulls_last()
+    ordered = [tuple(r) for r in values.orderBy(v, "id").select("v", "id").collect()]
+    for place in (0, 1000, 1999):
+        assert row_at(values, [("v", ascending), ("id", True)], place, 2000, few=60) == ordered[place]
