@@ -6,7 +6,7 @@ import numpy as np
 import zstandard
 
 
-def pack(*arrays: np.ndarray) -> bytes:
+def pack(*arrays: np.ndarray, level: int = 3) -> bytes:
     """Arrays of one dimension as compressed bytes; `unpack` needs their types.
 
     First bytes of all numbers come first, then all second bytes, and so on, as high
@@ -14,7 +14,7 @@ def pack(*arrays: np.ndarray) -> bytes:
     """
     sizes = np.array([len(a) for a in arrays], np.int64)
     planes = [np.ascontiguousarray(a).view(np.uint8).reshape(-1, a.itemsize).T.tobytes() for a in arrays]
-    return zstandard.compress(b"".join([sizes.tobytes(), *planes]), 3)
+    return zstandard.compress(b"".join([sizes.tobytes(), *planes]), level)
 
 
 def unpack(data: bytes, *types: type | str) -> list[np.ndarray]:

@@ -92,7 +92,7 @@ def pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     task, chunk, texts, ids, carried, size = TaskContext.get().partitionId(), 0, [], [], [], 0
 
     def packed() -> pa.RecordBatch:
-        data = pack(np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts], np.int64))
+        data = pack(np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts], np.int64), level=6)
         more = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.concat_arrays(carried))
         columns = [pa.array([(task << 24) + chunk]), pa.array([data], pa.binary()), pa.array([ids], pa.list_(pa.int64())), more]
         return pa.RecordBatch.from_arrays(columns, ["chunk", "data", "ids", "carried"])
