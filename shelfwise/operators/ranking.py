@@ -36,6 +36,9 @@ OrderSpec = Sequence[tuple[str, bool]]  # (column, ascending); ascending sorts N
 # Rows one ordered window may sort in a single task; larger inputs are bucketed.
 ROWS_PER_BUCKET = 500_000
 
+# Bounds that one expression compares; Spark doesn't compile much longer ones.
+MOST_BOUNDS = 64
+
 
 def _typed(value: object, dtype: T.DataType) -> Column:
     if value is None:
@@ -177,7 +180,7 @@ def running_total(
     rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Running and grand total of `weight` in `order`, as a plan that writes nothing; `df` has `at_most` rows."""
-    buckets = -(-at_most // rows_per_bucket)
+    buckets = min(MOST_BOUNDS, -(-at_most // rows_per_bucket))
     if buckets <= 1:
         return _in_one_window(df, order, F.col(weight), prefix, total)
     sample = sorted_sample(df, order, 50 * buckets, n=at_most)
