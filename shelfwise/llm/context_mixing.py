@@ -2,35 +2,32 @@
 
 The model spells each token, a lower-cased word or the end of a text, as its bytes
 and a closing blank, bit by bit. Several predictors guess each bit from counts filed
-under a hash of their context: the last one to five bytes, or the whole word so far.
-A gated set of weights, chosen by how often the longest contexts have been seen,
-mixes the guesses in the logistic domain, and an adaptive table corrects what the
-mixture gets wrong. Weights and table learn online: they predict the training
-tokens in turn, each as if it had been seen once less, and follow the error.
+under a hash of their context. A gated set of weights, chosen by how often the longest
+contexts have been seen, mixes the guesses in the logistic domain, and an adaptive table
+corrects what the mixture gets wrong. Weights and table learn online: they predict the
+training tokens in turn, each as if it had been seen once less, and follow the error.
 
-A second mixture joins this guess with that of one more context, which reaches back
-over the token's border: the whole word before, and the word so far. Where the two
-have never been met together, only the first guess counts.
+A token's first byte is guessed in its place in the text, from contexts that reach into
+the word before: its last one to three characters, and the whole word. The other bytes are
+guessed from contexts within the word: the last one to five bytes, or the word so far.
+Their cost is the same wherever the word stands, and is worked out once for each word.
 
 Texts come in kinds, by the language whose common words they use most. The kind is
-sent once, ahead of the text, and stands before the first byte of each context that
-reaches back that far. So a token's cost depends on its text's kind, the word before
-it and itself, and is worked out once for each different pair of neighbours:
-
-1. Each task lists the pairs of its documents in chunks with a dictionary each.
-2. Spark sums the training counts of every pair, and of every word, over all chunks.
-3. Words are grouped by their first bytes. Groups count and learn by themselves; only
-   the short contexts' counts, the weights and the correction table, all of fixed
+sent once, ahead of the text, and stands in each context that reaches back that far.
+
+1. Each task counts what its documents' first bytes follow, in tables of fixed size, and
+   learns from them. Tables are summed in steps and sent to all tasks.
+2. Each task scores the first bytes of its documents, and lists the words in chunks with
+   a dictionary each. Spark sums the training counts of every word over all chunks.
+3. Words are grouped by their first bytes. Groups count, learn and score by themselves;
+   only the short contexts' counts, the weights and the correction table, all of fixed
    size, are summed over the groups.
-4. Pairs are scored in two parts, so that each group holds all that its contexts have
-   seen: the first bytes in groups by the word before, the others in groups by the
-   first bytes. The second mixture learns in each group by itself.
-5. The pairs' scores go back to the chunks, which add them up by document.
+4. The words' scores go back to the chunks, which add them up by document.
 
 A score is the log10 probability of the whole text; `bits_per_byte` is the same as
 bits for each byte of the text. Null texts count as empty: one end. Repeated doc_ids
-are scored row by row. Without training documents all counts are zero, and every
-bit costs one bit.
+are scored row by row, other columns are ignored, and an empty table has no scores.
+Without training documents all counts are zero, and every bit costs one bit.
 """
 
 from __future__ import annotations
@@ -48,50 +45,147 @@ from shelfwise.llm.divergence_rules import COMMON_WORDS, hashed_words
 from shelfwise.llm.frames import parts, table, text_bytes
 from shelfwise.llm.packed import pack, unpack
 from shelfwise.llm.text import Numbering, Texts, is_among, mixed, slices
-from shelfwise.sources.workspace import materialize
+from shelfwise.sources.workspace import materialize, materialized
 
 FOLDS, HELD_OUT = 5, 1
 #: A byte for each kind of text.
 MARKS = [b"%d" % k for k in range(len(COMMON_WORDS))]
-CHUNK_PAIRS = 400_000
+CHUNK_WORDS = 400_000
 GROUP_WORDS = 80_000
-GROUP_PAIRS = 200_000
+#: How many arrays one task adds up, and how often sums are summed again.
+SUMMED, SUM_STEPS = 128, 3
 SHARED_SLOTS = 1 << 19
 OWN_SLOTS = 1 << 20
 #: Contexts of up to three bytes are shared by all groups. Words are grouped by as
 #: many first bytes, so from there on a group has seen all that its contexts hold.
 SHARED, OWN = range(3), range(3, 6)
+#: Contexts of a first byte: the kind, one to three characters of the word before, and that word.
+START_SLOTS, START_PREDICTORS = 1 << 17, range(5)
 PRIOR = 0.05
-GATES, STEPS = 72, 33
+GATES, START_GATES, STEPS = 72, 64, 33
 BATCH = 1 << 16
 LEAST_CURVATURE = 0.001
-#: Weights of the first guess and of the context with the word before, by how often that has been seen, and whether with one outcome or both.
-PAIR_WEIGHTS = np.array([[1, 0]] + [[0.5, 0.5]] * 15, float)
 
 
 def in_training() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % FOLDS != HELD_OUT
 
 
-def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows for each chunk: its documents with the numbers of their pairs, then its dictionary.
+class Spelled:
+    """Bytes to predict, each with its hashed contexts and how many training tokens have it."""
 
-    A pair is a word and a hash of the word before it, 0 at the start of a text. Words
-    begin with the mark of their text's kind; a mark alone is the end of a text.
+    byte: np.ndarray
+    weight: np.ndarray
+    contexts: list[np.ndarray]
+
+    def bits(self, rows: slice | np.ndarray = slice(None)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each of the 8 bits: its node among the bits so far, and its value."""
+        byte = self.byte[rows]
+        for shift in range(7, -1, -1):
+            yield (1 << (7 - shift)) | (byte >> (shift + 1)), (byte >> shift) & 1
+
+    def slot(self, predictor: int, node: np.ndarray, slots: int, rows: slice | np.ndarray = slice(None)) -> np.ndarray:
+        """Where a predictor files the counts of its context and node."""
+        h = (self.contexts[predictor][rows] + node.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        return (h >> np.uint64(64 - (slots.bit_length() - 1))).astype(np.int64)
+
+    def tables(self, predictors: range, slots: int) -> np.ndarray:
+        """Training counts of both values of a bit, by predictor and slot."""
+        rows = np.flatnonzero(self.weight)
+        weight = np.tile(self.weight[rows], 8)
+        count = lambda p: np.bincount(np.concatenate([2 * self.slot(p, node, slots, rows) + bit for node, bit in self.bits(rows)]), weight, 2 * slots)
+        return np.stack([count(p).astype(np.float32) for p in predictors])
+
+
+class Tokens(Spelled):
+    """The tokens of some texts in order, and the first byte of each.
+
+    A first byte after one word is predicted once for all places in these texts; `which`
+    leads from the tokens to it.
+    """
+
+    def __init__(self, texts: Texts, train: np.ndarray, common: dict[int, np.ndarray]):
+        n = len(texts)
+        starts, ends = texts.words()
+        per_text = texts.count(starts)
+        starts, ends = (np.insert(x, np.cumsum(per_text), texts.bounds[1:]) for x in (starts, ends))
+        self.starts, self.ends = starts, ends
+        self.rows = rows = np.repeat(np.arange(n), per_text + 1)
+        lowered = texts.lowered()
+        self.hashes = lowered.hashes(starts, ends)
+        self.kind = np.argmax([np.bincount(rows, is_among(self.hashes, common[k]), n) for k in common], axis=0)
+        codes = np.append(lowered.codes, 0)
+        before = np.zeros(len(rows), np.uint64)
+        before[1:] = np.where(rows[1:] == rows[:-1], self.hashes[:-1], 0)
+        kind = self.kind[rows].astype(np.uint64) + np.uint64(1)
+        key = (mixed(before + kind) & ~np.uint64(255)) | np.where(starts < ends, first_bytes(codes[starts]), ord(" ")).astype(np.uint64)
+        key, at, self.which = np.unique(key, return_index=True, return_inverse=True)
+        self.byte = (key & np.uint64(255)).astype(np.int64)
+        self.weight = np.bincount(self.which, train[rows], len(key))
+        context, last = kind[at], np.maximum(at - 1, 0)
+        length = np.where(before[at] != 0, ends[last] - starts[last], 0)
+        self.contexts = [mixed(context)]
+        for back in range(1, 4):
+            code = np.where(length >= back, codes[ends[last] - np.minimum(back, length)] + np.uint64(1), 0)
+            context = context * np.uint64(0x110001) + code.astype(np.uint64)
+            self.contexts.append(mixed(context + np.uint64(back)))
+        self.contexts.append(key & ~np.uint64(255))
+
+
+def first_bytes(codes: np.ndarray) -> np.ndarray:
+    """The first UTF-8 byte of each character."""
+    return np.select([codes < 0x80, codes < 0x800, codes < 0x10000], [codes, 0xC0 | codes >> 6, 0xE0 | codes >> 12], 0xF0 | codes >> 18)
+
+
+def common_hashes() -> dict[int, np.ndarray]:
+    return {k: np.sort(hashed_words(words.split())[0]) for k, words in enumerate(COMMON_WORDS.values())}
+
+
+def start_guesses(tokens: Spelled, rows: slice | np.ndarray, tables: np.ndarray, left_out: int) -> Iterator[tuple]:
+    """For each bit of the first bytes: a row of stretched guesses by predictor, the gates and the bits."""
+    for node, bit in tokens.bits(rows):
+        both = np.stack([tables[p].view(np.complex64)[tokens.slot(p, node, START_SLOTS, rows)] for p in START_PREDICTORS])
+        guess, often = stretched_counts(both, bit, left_out, [3, 4])
+        yield guess, often[1] * 8 + often[0], bit
+
+
+def count_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts, weights and corrections for the first bytes of a task's tokens, as `packed_arrays`."""
+    common, mixer = common_hashes(), Mixer(start_weights())
+    tables, before = np.zeros((len(START_PREDICTORS), 2 * START_SLOTS), np.float32), mixer.corrections.copy()
+    for batch in batches:
+        done = 0
+        for texts in slices(batch.column("text")):
+            train = batch.column("train").slice(done, len(texts)).to_numpy(zero_copy_only=False)
+            done += len(texts)
+            tokens = Tokens(texts, train, common)
+            tables += tokens.tables(START_PREDICTORS, START_SLOTS)
+            trained = np.flatnonzero(tokens.weight)
+            for i in range(0, len(trained), BATCH):
+                rows = trained[i : i + BATCH]
+                for guess, gate, bit in start_guesses(tokens, rows, tables, 1):
+                    mixer.follow(guess, gate, bit, tokens.weight[rows])
+    found = packed_arrays([*tables, *mixer.learned(before)], TaskContext.get().partitionId())
+    yield pa.RecordBatch.from_pandas(found, preserve_index=False)
+
+
+def list_words(batches: Iterator[pa.RecordBatch], tables: np.ndarray, mixer: Mixer) -> Iterator[pa.RecordBatch]:
+    """Rows for each chunk: its documents with their first bytes' score and the numbers of their words, then its dictionary.
+
+    Words begin with the mark of their text's kind; a mark alone is the end of a text.
     """
     task, chunk = TaskContext.get().partitionId(), 0
-    names = ["chunk", "doc_id", "train", "n_bytes", "tokens", "number", "word", "before", "n"]
+    names = ["chunk", "doc_id", "train", "n_bytes", "start", "tokens", "number", "word", "n"]
 
     def dictionary() -> pa.RecordBatch:
         n = len(words)
-        empty = [pa.nulls(n, t) for t in (pa.int64(), pa.bool_(), pa.int64(), pa.binary())]
-        ids = pa.array(np.full(n, (task << 24) + chunk))
-        held = [np.arange(n, dtype=np.int32), pa.array(words, pa.binary()), np.concatenate([np.zeros(0, np.int32), *befores]), counts]
-        return pa.RecordBatch.from_arrays([ids, *empty, *map(pa.array, held)], names)
-
-    common = {k: np.sort(hashed_words(words.split())[0]) for k, words in enumerate(COMMON_WORDS.values())}
-    fresh = lambda: (Numbering(), [], [], np.zeros(0, np.int64))
-    known, words, befores, counts = fresh()
+        empty = [pa.nulls(n, t) for t in (pa.int64(), pa.bool_(), pa.int64(), pa.float64(), pa.binary())]
+        held = [np.arange(n, dtype=np.int32), pa.array(words, pa.binary()), counts]
+        return pa.RecordBatch.from_arrays([pa.array(np.full(n, (task << 24) + chunk)), *empty, *map(pa.array, held)], names)
+
+    common = common_hashes()
+    fresh = lambda: (Numbering(), [], np.zeros(0, np.int64))
+    known, words, counts = fresh()
     for batch in batches:
         done = 0
         for texts in slices(batch.column("text")):
@@ -99,39 +193,37 @@ def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(done, n)
             done += n
             train = part.column("train").to_numpy(zero_copy_only=False)
-            starts, ends = texts.words()
-            per_text = texts.count(starts)
-            closing = np.cumsum(per_text)
-            starts, ends = (np.insert(x, closing, texts.bounds[1:]) for x in (starts, ends))
-            rows = np.repeat(np.arange(n), per_text + 1)
-            hashes = texts.lowered().hashes(starts, ends)
-            kind = np.argmax([np.bincount(rows, is_among(hashes, common[k]), n) for k in common], axis=0)
-            before = np.zeros(len(rows), np.int32)
-            before[1:] = np.where(rows[1:] == rows[:-1], (hashes[:-1] >> np.uint64(32)).astype(np.uint32).view(np.int32), 0)
-            hashes = mixed(mixed(hashes + kind[rows].astype(np.uint64)) + before.view(np.uint32))
+            tokens = Tokens(texts, train, common)
+            cost = np.zeros(len(tokens.byte))
+            for i in range(0, len(cost), BATCH):
+                rows = slice(i, i + BATCH)
+                for guess, gate, bit in start_guesses(tokens, rows, tables, 0):
+                    cost[rows] += mixer.cost(guess, gate, bit)
+            rows, kind = tokens.rows, tokens.kind
+            start = np.bincount(rows, cost[tokens.which], n)
+            hashes = mixed(tokens.hashes + kind[rows].astype(np.uint64))
             hashes, first, which = np.unique(hashes, return_index=True, return_inverse=True)
             numbers, new = known.number(hashes)
             first = first[new]
-            words += [MARKS[k] + texts.joined[a:b].encode().lower() for k, a, b in zip(kind[rows[first]], starts[first], ends[first], strict=True)]
-            befores.append(before[first])
+            words += [MARKS[k] + texts.joined[a:b].encode().lower() for k, a, b in zip(kind[rows[first]], tokens.starts[first], tokens.ends[first], strict=True)]
             every = numbers[which]
             counts = np.concatenate([counts, np.zeros(len(first), np.int64)])
             counts += np.bincount(every, train[rows], len(counts)).astype(np.int64)
             width = len(counts)
-            pairs, times = np.unique(rows * width + every, return_counts=True)
-            ends_at = np.searchsorted(pairs, np.arange(n + 1) * width)
-            each = zip(*(np.split(x.astype(np.int32), ends_at[1:-1]) for x in (pairs % width, times)), strict=True)
-            lists = [pa.array([pack(np.diff(numbers, prepend=0).astype(np.int32), n) for numbers, n in each], pa.binary())]
-            empty = [pa.nulls(n, t) for t in (pa.int32(), pa.binary(), pa.int32(), pa.int64())]
+            held, times = np.unique(rows * width + every, return_counts=True)
+            ends_at = np.searchsorted(held, np.arange(n + 1) * width)
+            each = zip(*(np.split(x.astype(np.int32), ends_at[1:-1]) for x in (held % width, times)), strict=True)
+            lists = pa.array([pack(np.diff(numbers, prepend=0).astype(np.int32), n) for numbers, n in each], pa.binary())
+            empty = [pa.nulls(n, t) for t in (pa.int32(), pa.binary(), pa.int64())]
             ids = pa.array(np.full(n, (task << 24) + chunk))
-            yield pa.RecordBatch.from_arrays([ids, *(part.column(c) for c in ("doc_id", "train", "n_bytes")), *lists, *empty], names)
-            if len(known) >= CHUNK_PAIRS:
+            yield pa.RecordBatch.from_arrays([ids, *(part.column(c) for c in ("doc_id", "train", "n_bytes")), pa.array(start), lists, *empty], names)
+            if len(known) >= CHUNK_WORDS:
                 yield dictionary()
-                (known, words, befores, counts), chunk = fresh(), chunk + 1
+                (known, words, counts), chunk = fresh(), chunk + 1
     yield dictionary()
 
 
-class Spelling:
+class Spelling(Spelled):
     """The different beginnings of a group of spelled words, each with its last byte and how many training tokens pass it."""
 
     def __init__(self, words: list[bytes], counts: np.ndarray):
@@ -141,7 +233,6 @@ class Spelling:
         start = texts.bounds[row]
         _, first, self.which = np.unique(texts.hashes(start, at + 1), return_index=True, return_inverse=True)
         self.firsts = texts.bounds[:-1] - np.arange(len(texts))
-        self.lengths = np.diff(texts.bounds) - 1
         start, first = start[first], at[first]
         self.byte = texts.codes[first].astype(np.int64)
         self.weight = np.bincount(self.which, counts[row], len(first))
@@ -154,24 +245,6 @@ class Spelling:
             self.contexts.append(mixed(context + np.uint64(back)))
         self.contexts.append(texts.hashes(start, first))
 
-    def bits(self, rows: slice | np.ndarray = slice(None)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each of the 8 bits: its node among the bits so far, and its value."""
-        byte = self.byte[rows]
-        for shift in range(7, -1, -1):
-            yield (1 << (7 - shift)) | (byte >> (shift + 1)), (byte >> shift) & 1
-
-    def slot(self, predictor: int, node: np.ndarray, slots: int, rows: slice | np.ndarray = slice(None)) -> np.ndarray:
-        """Where a predictor files the counts of its context and node."""
-        h = (self.contexts[predictor][rows] + node.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        return (h >> np.uint64(64 - (slots.bit_length() - 1))).astype(np.int64)
-
-    def tables(self, predictors: range, slots: int) -> np.ndarray:
-        """Training counts of both values of a bit, by predictor and slot."""
-        rows = np.flatnonzero(self.weight)
-        weight = np.tile(self.weight[rows], 8)
-        count = lambda p: np.bincount(np.concatenate([2 * self.slot(p, node, slots, rows) + bit for node, bit in self.bits(rows)]), weight, 2 * slots)
-        return np.stack([count(p).astype(np.float32) for p in predictors])
-
 
 def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
@@ -186,6 +259,20 @@ def first_weights() -> np.ndarray:
     return out
 
 
+def start_weights() -> np.ndarray:
+    return np.full((START_GATES, len(START_PREDICTORS)), 0.25)
+
+
+def stretched_counts(both: np.ndarray, bit: np.ndarray, left_out: int, gating: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Guesses in the logistic domain from a slot's two counts, read as one complex number, and how often the gating contexts have been seen; `left_out` sightings don't count."""
+    zeros, ones = both.real.copy(), both.imag.copy()
+    if left_out:
+        zeros = np.maximum(zeros - (left_out * (1 - bit)).astype(np.float32), 0)
+        ones = np.maximum(ones - (left_out * bit).astype(np.float32), 0)
+    guess = np.log((ones + PRIOR) / (zeros + PRIOR))
+    return guess, np.minimum(np.log2(zeros[gating] + ones[gating] + 1), 7).astype(np.int64)
+
+
 class Mixer:
     """Gated weights, and a correction table of counts by gate and mixed guess."""
 
@@ -199,7 +286,7 @@ class Mixer:
         self.curvature = np.tile(10 * np.eye(inputs), (gates, 1, 1))
 
     def guesses(self, spelled: Spelling, rows: slice | np.ndarray, shared: np.ndarray, own: np.ndarray, left_out: int) -> Iterator[tuple]:
-        """For each bit: a row of stretched guesses by predictor, the gates and the bits; `left_out` sightings don't count."""
+        """For each bit: a row of stretched guesses by predictor, the gates and the bits."""
         grouped = spelled.depth[rows] >= len(SHARED)
         for node, bit in spelled.bits(rows):
             both = np.empty((6, len(bit)), np.complex64)  # a slot's two counts are read as one number
@@ -207,12 +294,7 @@ class Mixer:
                 for i, p in enumerate(predictors):
                     np.take(tables[i].view(np.complex64), spelled.slot(p, node, slots, rows), out=both[p], mode="clip")
             both[len(SHARED) :] *= grouped
-            zeros, ones = both.real.copy(), both.imag.copy()
-            if left_out:
-                zeros = np.maximum(zeros - (left_out * (1 - bit)).astype(np.float32), 0)
-                ones = np.maximum(ones - (left_out * bit).astype(np.float32), 0)
-            guess = np.log((ones + PRIOR) / (zeros + PRIOR))
-            often = np.minimum(np.log2(zeros[[2, 5]] + ones[[2, 5]] + 1), 7).astype(np.int64)
+            guess, often = stretched_counts(both, bit, left_out, [2, 5])
             yield guess, np.where(grouped, often[1] * 8 + often[0], 64 + often[0]), bit
 
     def mix(self, guess: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -220,11 +302,12 @@ class Mixer:
         x = (guess * self.weights.T.astype(np.float32)[:, gate]).sum(axis=0)
         return x, gate * STEPS + np.rint(np.clip(x, -8, 8) * 2).astype(np.int64) + STEPS // 2
 
-    def chance(self, guess: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        """The probability that a bit is one."""
+    def cost(self, guess: np.ndarray, gate: np.ndarray, bit: np.ndarray) -> np.ndarray:
+        """log10 of the probability of some bits."""
         x, place = self.mix(guess, gate)
         share = self.corrections[:, 1] / self.corrections.sum(axis=1)
-        return np.clip((squash(x) + share[place]) / 2, 1e-7, 1 - 1e-7)
+        one = np.clip((squash(x) + share[place]) / 2, 1e-7, 1 - 1e-7)
+        return np.log10(np.where(bit == 1, one, 1 - one))
 
     def follow(self, guess: np.ndarray, gate: np.ndarray, bit: np.ndarray, weight: np.ndarray) -> None:
         """Predict some bits, and follow the error by an online Newton step."""
@@ -249,131 +332,96 @@ class Mixer:
         All bytes that follow one beginning are predicted together, as only their
         errors taken together tell whether a guess was right.
         """
-        turn = np.flatnonzero(spelled.weight)
+        turn = np.flatnonzero((spelled.weight > 0) & (spelled.depth > 0))
         turn = turn[np.argsort(spelled.contexts[-1][turn])]
         for i in range(0, len(turn), BATCH):
             rows = turn[i : i + BATCH]
             for guess, gate, bit in self.guesses(spelled, rows, shared, own, 1):
                 self.follow(guess, gate, bit, spelled.weight[rows])
 
-    def stretched(self, spelled: Spelling, shared: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """The guess for each of the 8 bits of each beginning's last byte, in the logistic domain."""
-        out = np.zeros((8, len(spelled.byte)), np.float32)
-        for i in range(0, len(spelled.byte), BATCH):
-            rows = slice(i, i + BATCH)
-            for k, (guess, gate, _) in enumerate(self.guesses(spelled, rows, shared, own, 0)):
-                one = self.chance(guess, gate)
-                out[k, rows] = np.log(one / (1 - one))
+    def costs(self, spelled: Spelling, shared: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each beginning's last byte; 0 for first bytes, which are scored in their texts."""
+        out = np.zeros(len(spelled.byte))
+        later = np.flatnonzero(spelled.depth)
+        for i in range(0, len(later), BATCH):
+            rows = later[i : i + BATCH]
+            for guess, gate, bit in self.guesses(spelled, rows, shared, own, 0):
+                out[rows] += self.cost(guess, gate, bit)
         return out
 
+    def learned(self, before: np.ndarray) -> list[np.ndarray]:
+        """What to sum over tasks: weights by how often they were used, that use, and the corrections since `before`."""
+        return [self.weights * self.seen[:, None], self.seen, self.corrections - before]
 
-def pair_guesses(first: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first guess beside that of the context with the word before, and the gates."""
-    often = np.minimum(np.log2(zeros + ones + 1), 7).astype(np.int64)
-    return np.stack([first, np.log((ones + PRIOR) / (zeros + PRIOR)).astype(np.float32)]), often + 8 * (np.minimum(zeros, ones) > 0)
 
+def joint_mixer(first: np.ndarray, weights: np.ndarray, seen: np.ndarray, corrections: np.ndarray) -> Mixer:
+    """One mixer from the sums of what several have learned; gates that none has used keep the first weights."""
+    weights = np.where(seen[:, None] > 0, weights.reshape(first.shape) / np.maximum(seen, 1)[:, None], first)
+    return Mixer(weights, corrections.reshape(-1, 2).astype(float))
 
-def pair_costs(spelled: Spelling, first: np.ndarray, word: np.ndarray, before: np.ndarray, n: np.ndarray, since: int) -> np.ndarray:
-    """log10 of the probability of each pair's word from its byte `since` on.
 
-    `word` has the places of the pairs' words in `spelled`, and `first` the guesses for
-    its beginnings. The pairs must be all that share a word before and the bytes up to `since`.
-    """
-    length = np.maximum(spelled.lengths[word] - since, 0)
-    pair = np.repeat(np.arange(len(word)), length)
-    if not len(pair):
-        return np.zeros(len(word))
-    at = np.arange(len(pair)) + np.repeat(spelled.firsts[word] + since - np.cumsum(length) + length, length)
-    row = spelled.which[at]
-    context = mixed(spelled.contexts[-1][row] + mixed(before.astype(np.uint64) + np.uint64(1))[pair])
-    # Bytes that follow one context stand together in order, and so do those that share their first bits.
-    key = (context & ~np.uint64(255)) | spelled.byte[row].astype(np.uint64)
-    key, at, which = np.unique(key, return_index=True, return_inverse=True)
-    row, weight = row[at], np.bincount(which, n[pair], len(key))
-    trained = np.flatnonzero(weight)
-    cost = np.zeros(len(key))
-    for k, (_, bit) in enumerate(spelled.bits(row)):
-        node = key >> np.uint64(8 - k)
-        starts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
-        sizes = np.diff(starts, append=len(key))
-        zeros, ones = (np.repeat(np.add.reduceat(weight * (bit == b), starts), sizes) for b in (0, 1))
-        guess, mixer = first[k, row], Mixer(PAIR_WEIGHTS.copy())
-        for i in range(0, len(trained), BATCH):
-            t = trained[i : i + BATCH]
-            mixer.follow(*pair_guesses(guess[t], zeros[t] - (1 - bit[t]), ones[t] - bit[t]), bit[t], weight[t])
-        one = mixer.chance(*pair_guesses(guess, zeros, ones))
-        cost += np.log10(np.where(bit == 1, one, 1 - one))
-    return np.bincount(pair, cost[which], len(word))
-
-
-def word_scores(pairs: DataFrame) -> DataFrame:
-    """word, before, `c` and `score`, the log10 probability of each marked word after the word before it.
-
-    `pairs` is a stored table of `word`, the hash `before` and the pair's training count
-    `n`; without `before`, all words stand at the start of a text. `c` is the word's own
-    training count in texts of all kinds.
-    """
-    spark = pairs.sparkSession
-    if "before" not in pairs.columns:
-        pairs = pairs.withColumn("before", F.lit(0))
-    words = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n")))
-    n_groups = parts(words.count(), GROUP_WORDS)
-    groups = words.groupBy(F.pmod(F.xxhash64(F.substring("word", 1, len(SHARED) + 1)), F.lit(n_groups)))
-    spell = lambda pdf: Spelling([bytes(w) + b" " for w in pdf["word"]], pdf["n"].to_numpy())
+ARRAYS = "part int, turn long, data binary"
+
+
+def packed_arrays(arrays: list[np.ndarray], turn: int) -> pd.DataFrame:
+    """A row for each array; `turn` numbers the tasks or groups that send some."""
+    data = [pack(a.astype(np.float32).ravel()) for a in arrays]
+    return pd.DataFrame({"part": np.arange(len(arrays), dtype=np.int32), "turn": turn, "data": data})
 
-    def summed(rows: DataFrame) -> dict[int, np.ndarray]:
-        """Arrays of fixed size, summed by part."""
 
-        def add(pdf: pd.DataFrame) -> pd.DataFrame:
-            total = sum(np.frombuffer(x, np.float32).astype(float) for x in pdf["data"])
-            return pd.DataFrame({"part": pdf["part"][:1], "data": [total.astype(np.float32).tobytes()]})
+def summed(rows: DataFrame, sizes: list[int]) -> list[np.ndarray]:
+    """The sum of each part's arrays, added up in steps, so that no task receives them all; zeros where there are none."""
 
-        return {r.part: np.frombuffer(r.data, np.float32) for r in rows.groupBy("part").applyInPandas(add, "part int, data binary").collect()}
+    def add(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        total = sum(unpack(x, np.float32)[0].astype(float) for x in pdf["data"])
+        return pd.DataFrame({"part": [key[0]], "turn": [key[1]], "data": [pack(total.astype(np.float32))]})
 
-    def packed(arrays: list[np.ndarray]) -> pd.DataFrame:
-        return pd.DataFrame({"part": np.arange(len(arrays), dtype=np.int32), "data": [a.astype(np.float32).tobytes() for a in arrays]})
+    for _ in range(SUM_STEPS):
+        rows = rows.groupBy("part", F.expr(f"turn div {SUMMED}")).applyInPandas(add, ARRAYS)
+    out = [np.zeros(n, np.float32) for n in sizes]
+    for r in rows.collect():
+        out[r.part] = out[r.part] + unpack(r.data, np.float32)[0]
+    return out
+
+
+def mixer_sizes(first: np.ndarray) -> list[int]:
+    return [first.size, len(first), 2 * STEPS * len(first)]
 
-    def count(pdf: pd.DataFrame) -> pd.DataFrame:
-        return packed(list(spell(pdf).tables(SHARED, SHARED_SLOTS)))
 
-    found = summed(groups.applyInPandas(count, "part int, data binary"))
-    shared = spark.sparkContext.broadcast(np.stack([found[i] for i in SHARED]))
+def word_scores(words: DataFrame) -> DataFrame:
+    """word, `c`, `leads` and `score`, the log10 probability of each marked word after its first byte.
 
-    def learn(pdf: pd.DataFrame) -> pd.DataFrame:
+    `words` is a stored table of `word` and its training count `n`. `c` is the word's
+    training count in texts of all kinds, and `leads` marks one of its rows.
+    """
+    spark = words.sparkSession
+    group = F.pmod(F.xxhash64(F.substring("word", 2, len(SHARED))), F.lit(parts(words.count(), GROUP_WORDS)))
+    groups = words.groupBy(group)
+    spell = lambda pdf: Spelling([bytes(w) + b" " for w in pdf["word"]], pdf["n"].to_numpy())
+
+    def count(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        return packed_arrays(list(spell(pdf).tables(SHARED, SHARED_SLOTS)), key[0])
+
+    shared = spark.sparkContext.broadcast(np.stack(summed(groups.applyInPandas(count, ARRAYS), [2 * SHARED_SLOTS] * len(SHARED))))
+
+    def learn(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         spelled, mixer = spell(pdf), Mixer()
         before = mixer.corrections.copy()
         mixer.learn(spelled, shared.value, spelled.tables(OWN, OWN_SLOTS))
-        return packed([mixer.weights * mixer.seen[:, None], mixer.seen, mixer.corrections - before])
-
-    weights, seen, corrections = (a for _, a in sorted(summed(groups.applyInPandas(learn, "part int, data binary")).items()))
-    weights = np.where(seen[:, None] > 0, weights.reshape(GATES, -1) / np.maximum(seen, 1)[:, None], first_weights())
-    corrections = corrections.reshape(-1, 2).astype(float)
-
-    def distinct(words: pd.Series, n: pd.Series, end: bytes) -> tuple[np.ndarray, Spelling]:
-        which, different = pd.factorize(words)
-        return which, Spelling([bytes(w) + end for w in different], np.bincount(which, n, len(different)))
-
-    def score_heads(pdf: pd.DataFrame) -> pd.DataFrame:
-        which, spelled = distinct(pdf["head"], pdf["n"], b"")
-        first = Mixer(weights, corrections).stretched(spelled, shared.value, np.zeros((len(OWN), 2 * OWN_SLOTS), np.float32))
-        return pdf[["head", "before"]].assign(start=pair_costs(spelled, first, which, pdf["before"].to_numpy(), pdf["n"].to_numpy(), 0))
-
-    def score_rest(pdf: pd.DataFrame) -> pd.DataFrame:
-        which, spelled = distinct(pdf["word"], pdf["n"], b" ")
-        first = Mixer(weights, corrections).stretched(spelled, shared.value, spelled.tables(OWN, OWN_SLOTS))
-        rest = pair_costs(spelled, first, which, pdf["before"].to_numpy(), pdf["n"].to_numpy(), len(SHARED))
-        plain, _ = pd.factorize(pdf["word"].str[1:])
-        return pdf[["word", "before"]].assign(c=np.bincount(plain, pdf["n"])[plain].astype(np.int64), rest=rest)
-
-    n_groups = parts(pairs.count(), GROUP_PAIRS)
-    grouped = lambda rows, key: rows.groupBy(F.pmod(F.xxhash64(key), F.lit(n_groups)))
-    head = F.substring(F.concat("word", F.lit(b" ")), 1, len(SHARED) + 1).alias("head")
-    heads = grouped(pairs.groupBy(head, "before").agg(F.sum("n").alias("n")), "before")
-    rest = grouped(pairs, F.substring("word", 2, len(SHARED))).applyInPandas(score_rest, "word binary, before int, c long, rest double")
-    return (
-        rest.withColumn("head", head).join(heads.applyInPandas(score_heads, "head binary, before int, start double"), ["head", "before"])
-        .select("word", "before", "c", (F.col("start") + F.col("rest")).alias("score"))
-    )
+        return packed_arrays(mixer.learned(before), key[0])
+
+    mixer = joint_mixer(first_weights(), *summed(groups.applyInPandas(learn, ARRAYS), mixer_sizes(first_weights())))
+
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        spelled = spell(pdf)
+        cost = mixer.costs(spelled, shared.value, spelled.tables(OWN, OWN_SLOTS))
+        plain, different = pd.factorize(pdf["word"].str[1:])
+        leads = np.zeros(len(pdf), bool)
+        leads[np.unique(plain, return_index=True)[1]] = True
+        c = np.bincount(plain, pdf["n"], len(different))[plain].astype(np.int64)
+        return pdf[["word"]].assign(c=c, leads=leads, score=np.add.reduceat(cost[spelled.which], spelled.firsts))
+
+    return groups.applyInPandas(score, "word binary, c long, leads boolean, score double")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -385,36 +433,40 @@ def score_documents(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), in_training().alias("train"), text_bytes().alias("n_bytes"),
         F.col("text").cast("string").alias("text"),
     )
+    first = start_weights()
+    *tables, weights, seen, corrections = summed(
+        rows.select("train", "text").mapInArrow(count_starts, ARRAYS), [2 * START_SLOTS] * len(START_PREDICTORS) + mixer_sizes(first)
+    )
+    starts = docs.sparkSession.sparkContext.broadcast((np.stack(tables), joint_mixer(first, weights, seen, corrections)))
     listed = materialize(
         rows.mapInArrow(
-            list_pairs,
-            "chunk long, doc_id long, train boolean, n_bytes long, tokens binary, number int, word binary, before int, n long",
+            lambda batches: list_words(batches, *starts.value),
+            "chunk long, doc_id long, train boolean, n_bytes long, start double, tokens binary, number int, word binary, n long",
         )
     )
-    entries = listed.where("word is not null").select("chunk", "number", "word", "before", "n")
-    pairs = materialize(entries.groupBy("word", "before").agg(F.sum("n").alias("n")))
-    tokens = pairs.groupBy(F.substring("word", 2, 2**31 - 1)).agg(F.sum("n").alias("c"))
-    total, different = tokens.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    unlearned = pairs.select("word", "before", F.lit(0).cast("long").alias("c"), (-8 * np.log10(2) * F.length("word")).alias("score"))
-    scored = materialize(word_scores(pairs) if total else unlearned)
-    values = entries.join(scored, ["word", "before"]).select("chunk", "number", "c", "score")
+    entries = listed.where("word is not null").select("chunk", "number", "word", "n")
+    with materialized(entries.groupBy("word").agg(F.sum("n").alias("n"))) as words:
+        scored = materialize(word_scores(words))
+    total, different = scored.where("leads").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
+    values = entries.join(scored, "word").select("chunk", "number", "c", "score")
 
     def add_up(texts: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         c, score = np.zeros(len(held), np.int64), np.zeros(len(held))
         c[held["number"]], score[held["number"]] = held["c"], held["score"]
         base = np.log10((c + 0.5) / (total + 0.5 * (different + 1)))
-        mark = np.log10(len(MARKS))
-        pairs = [unpack(x, np.int32, np.int32) for x in texts["tokens"]]
-        pairs = [(np.cumsum(numbers), times) for numbers, times in pairs]
-        out = [(t.sum(), t[c[n] > 0].sum(), base[n] @ t, score[n] @ t - mark) for n, t in pairs]
+        lists = [unpack(x, np.int32, np.int32) for x in texts["tokens"]]
+        lists = [(np.cumsum(numbers), times) for numbers, times in lists]
+        out = [(t.sum(), t[c[n] > 0].sum(), base[n] @ t, score[n] @ t) for n, t in lists]
         n_tokens, n_known, base_score, model = zip(*out, strict=True) if out else ((),) * 4
         return pd.DataFrame({
-            "doc_id": texts["doc_id"], "train": texts["train"], "n_bytes": texts["n_bytes"],
-            "n_tokens": n_tokens, "n_known": n_known, "base_score": base_score, "score": model,
+            "doc_id": texts["doc_id"], "train": texts["train"], "n_bytes": texts["n_bytes"], "n_tokens": n_tokens,
+            "n_known": n_known, "base_score": base_score, "score": texts["start"] + np.array(model, float) - np.log10(len(MARKS)),
         })
 
     # Ids travel as text, as pandas would turn those beside a null into floating point.
-    texts = listed.where("word is null").select(F.col("chunk").alias("of"), F.col("doc_id").cast("string").alias("doc_id"), "train", "n_bytes", "tokens")
+    texts = listed.where("word is null").select(
+        F.col("chunk").alias("of"), F.col("doc_id").cast("string").alias("doc_id"), "train", "n_bytes", "start", "tokens"
+    )
     out = texts.groupBy("of").cogroup(values.groupBy("chunk")).applyInPandas(
         add_up, "doc_id string, train boolean, n_bytes long, n_tokens long, n_known long, base_score double, score double"
     )
