@@ -1,24 +1,26 @@
 """Language-model scores by logistic mixing of hashed-context bit predictors.
 
-The model spells each token, a lower-cased word or the end of a text, as its bytes
-and a closing blank, bit by bit. Several predictors guess each bit from counts filed
-under a hash of their context. A gated set of weights, chosen by how often the longest
-contexts have been seen, mixes the guesses in the logistic domain, and an adaptive table
-corrects what the mixture gets wrong. Weights and table learn online: they predict the
-training tokens in turn, each as if it had been seen once less, and follow the error.
-
-A token's first byte is guessed in its place in the text, from contexts that reach into
-the word before: its last one to three characters, and the whole word. The other bytes are
-guessed from contexts within the word: the last one to five bytes, or the word so far.
-Their cost is the same wherever the word stands, and is worked out once for each word.
+A token is a lower-cased word or the end of a text. Two tables hold the word that most
+often follows the last word, and the last two. One bit tells whether the token is the word
+so foretold. If not, the token is spelled as its bytes and a closing blank, bit by bit;
+spellings leave room for all words, so that chances add up to less than one.
+Several predictors guess each of these bits from counts filed under a hash of their context:
+the last one to five bytes, or the whole word so far.
+
+A gated set of weights, chosen by how often the longest contexts have been seen, mixes the
+guesses in the logistic domain, and an adaptive table corrects what the mixture gets wrong.
+Weights and table learn online: they predict the training tokens in turn, each as if it had
+been seen once less, and follow the error.
 
 Texts come in kinds, by the language whose common words they use most. The kind is
-sent once, ahead of the text, and stands in each context that reaches back that far.
-
-1. Each task counts what its documents' first bytes follow, in tables of fixed size, and
-   learns from them. Tables are summed in steps and sent to all tasks.
-2. Each task scores the first bytes of its documents, and lists the words in chunks with
-   a dictionary each. Spark sums the training counts of every word over all chunks.
+sent once, ahead of the text, and stands before the first byte of each context that
+reaches back that far. So a word's spelling costs the same wherever it stands, and is
+worked out once for each different word:
+
+1. Each task lists which words follow which in its documents, in tables of fixed size, and
+   learns how far to trust them. The tables are joined in steps and sent to all tasks.
+2. Each task scores the foretold tokens of its documents, and lists the words in chunks
+   with a dictionary each. Spark sums the training counts of every word over all chunks.
 3. Words are grouped by their first bytes. Groups count, learn and score by themselves;
    only the short contexts' counts, the weights and the correction table, all of fixed
    size, are summed over the groups.
@@ -32,7 +34,7 @@ Without training documents all counts are zero, and every bit costs one bit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -59,10 +61,10 @@ OWN_SLOTS = 1 << 20
 #: Contexts of up to three bytes are shared by all groups. Words are grouped by as
 #: many first bytes, so from there on a group has seen all that its contexts hold.
 SHARED, OWN = range(3), range(3, 6)
-#: Contexts of a first byte: the kind, one to three characters of the word before, and that word.
-START_SLOTS, START_PREDICTORS = 1 << 17, range(5)
+#: Slots of the tables of following words, after one and after two words.
+FOLLOWING_SLOTS = 1 << 19
 PRIOR = 0.05
-GATES, START_GATES, STEPS = 72, 64, 33
+GATES, FORETOLD_GATES, STEPS = 72, 24, 33
 BATCH = 1 << 16
 LEAST_CURVATURE = 0.001
 
@@ -71,111 +73,109 @@ def in_training() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % FOLDS != HELD_OUT
 
 
-class Spelled:
-    """Bytes to predict, each with its hashed contexts and how many training tokens have it."""
-
-    byte: np.ndarray
-    weight: np.ndarray
-    contexts: list[np.ndarray]
-
-    def bits(self, rows: slice | np.ndarray = slice(None)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each of the 8 bits: its node among the bits so far, and its value."""
-        byte = self.byte[rows]
-        for shift in range(7, -1, -1):
-            yield (1 << (7 - shift)) | (byte >> (shift + 1)), (byte >> shift) & 1
-
-    def slot(self, predictor: int, node: np.ndarray, slots: int, rows: slice | np.ndarray = slice(None)) -> np.ndarray:
-        """Where a predictor files the counts of its context and node."""
-        h = (self.contexts[predictor][rows] + node.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        return (h >> np.uint64(64 - (slots.bit_length() - 1))).astype(np.int64)
-
-    def tables(self, predictors: range, slots: int) -> np.ndarray:
-        """Training counts of both values of a bit, by predictor and slot."""
-        rows = np.flatnonzero(self.weight)
-        weight = np.tile(self.weight[rows], 8)
-        count = lambda p: np.bincount(np.concatenate([2 * self.slot(p, node, slots, rows) + bit for node, bit in self.bits(rows)]), weight, 2 * slots)
-        return np.stack([count(p).astype(np.float32) for p in predictors])
-
-
-class Tokens(Spelled):
-    """The tokens of some texts in order, and the first byte of each.
-
-    A first byte after one word is predicted once for all places in these texts; `which`
-    leads from the tokens to it.
-    """
+class Tokens:
+    """The tokens of some texts in order, with the text and the hash of each, and each text's kind."""
 
-    def __init__(self, texts: Texts, train: np.ndarray, common: dict[int, np.ndarray]):
+    def __init__(self, texts: Texts, common: dict[int, np.ndarray]):
         n = len(texts)
         starts, ends = texts.words()
         per_text = texts.count(starts)
-        starts, ends = (np.insert(x, np.cumsum(per_text), texts.bounds[1:]) for x in (starts, ends))
-        self.starts, self.ends = starts, ends
+        self.starts, self.ends = (np.insert(x, np.cumsum(per_text), texts.bounds[1:]) for x in (starts, ends))
         self.rows = rows = np.repeat(np.arange(n), per_text + 1)
-        lowered = texts.lowered()
-        self.hashes = lowered.hashes(starts, ends)
+        self.hashes = texts.lowered().hashes(self.starts, self.ends)
         self.kind = np.argmax([np.bincount(rows, is_among(self.hashes, common[k]), n) for k in common], axis=0)
-        codes = np.append(lowered.codes, 0)
-        before = np.zeros(len(rows), np.uint64)
-        before[1:] = np.where(rows[1:] == rows[:-1], self.hashes[:-1], 0)
-        kind = self.kind[rows].astype(np.uint64) + np.uint64(1)
-        key = (mixed(before + kind) & ~np.uint64(255)) | np.where(starts < ends, first_bytes(codes[starts]), ord(" ")).astype(np.uint64)
-        key, at, self.which = np.unique(key, return_index=True, return_inverse=True)
-        self.byte = (key & np.uint64(255)).astype(np.int64)
-        self.weight = np.bincount(self.which, train[rows], len(key))
-        context, last = kind[at], np.maximum(at - 1, 0)
-        length = np.where(before[at] != 0, ends[last] - starts[last], 0)
-        self.contexts = [mixed(context)]
-        for back in range(1, 4):
-            code = np.where(length >= back, codes[ends[last] - np.minimum(back, length)] + np.uint64(1), 0)
-            context = context * np.uint64(0x110001) + code.astype(np.uint64)
-            self.contexts.append(mixed(context + np.uint64(back)))
-        self.contexts.append(key & ~np.uint64(255))
-
-
-def first_bytes(codes: np.ndarray) -> np.ndarray:
-    """The first UTF-8 byte of each character."""
-    return np.select([codes < 0x80, codes < 0x800, codes < 0x10000], [codes, 0xC0 | codes >> 6, 0xE0 | codes >> 12], 0xF0 | codes >> 18)
+        self.short = (self.hashes >> np.uint64(32)).astype(np.uint32)
+        inside = rows[1:] == rows[:-1]
+        one, two = np.zeros((2, len(rows)), np.uint64)
+        one[1:] = self.hashes[:-1] * inside
+        two[1:] = mixed(one[:-1] + np.uint64(1)) * inside
+        shift = np.uint64(64 - (FOLLOWING_SLOTS.bit_length() - 1))
+        #: Where the tables file what follows the last word, and the last two.
+        self.slots = [(mixed(x) >> shift).astype(np.int64) for x in (one, one + two)]
+
+
+class Following:
+    """By slot: the word that most often follows, how often it did, and how often any word did."""
+
+    def __init__(self, word: np.ndarray | None = None, hits: np.ndarray | None = None, seen: np.ndarray | None = None):
+        empty = np.zeros(FOLLOWING_SLOTS, np.float32)
+        self.word = empty.astype(np.uint32) if word is None else word
+        self.hits, self.seen = (empty.copy() if x is None else x for x in (hits, seen))
+
+    def add(self, slots: np.ndarray, word: np.ndarray, hits: np.ndarray, seen: np.ndarray) -> None:
+        """Join in other counts for some slots. Of two different words the more frequent stays, or the greater."""
+        word_here, hits_here = self.word[slots], self.hits[slots]
+        stays = (hits_here > hits) | ((hits_here == hits) & (word_here > word))
+        self.hits[slots] = np.where(word_here == word, hits_here + hits, np.maximum(hits_here, hits))
+        self.word[slots] = np.where(stays, word_here, word)
+        self.seen[slots] += seen
+
+    def count(self, slots: np.ndarray, words: np.ndarray) -> None:
+        """Count words that follow in these slots."""
+        pairs, times = np.unique((slots.astype(np.uint64) << np.uint64(32)) | words, return_counts=True)
+        slots, words = (pairs >> np.uint64(32)).astype(np.int64), pairs.astype(np.uint32)
+        order = np.lexsort((times, slots))
+        slots, words, times = slots[order], words[order], times[order].astype(np.float32)
+        last = np.flatnonzero(np.append(slots[1:] != slots[:-1], True)) if len(slots) else order
+        seen = np.diff(np.cumsum(times, dtype=float)[last], prepend=0)
+        self.add(slots[last], words[last], times[last], seen.astype(np.float32))
+
+    def packed(self) -> bytes:
+        return pack(self.word, self.hits, self.seen)
+
+
+def foretold(tokens: Tokens, tables: list[Following], rows: np.ndarray, left_out: int) -> tuple[np.ndarray, ...]:
+    """Which of some tokens had a word foretold, with the guesses of both tables, the gates, and whether it came; `left_out` sightings don't count.
+
+    Two words foretell the next one if they have been met, else one does.
+    """
+    word, hits, seen = (np.stack([getattr(t, name)[slots[rows]] for t, slots in zip(tables, tokens.slots, strict=True)]) for name in ("word", "hits", "seen"))
+    came = word == tokens.short[rows]
+    hits, seen = np.maximum(hits - left_out * came, 0), np.maximum(seen - left_out, 0)
+    long = hits[1] > 0
+    some = np.flatnonzero(long | (hits[0] > 0))
+    long = long[some]
+    came, word, hits, seen = (x[:, some] for x in (came, word, hits, seen))
+    agree = word[0] == word[1]
+    hits[0] *= agree | ~long
+    guess = np.log((hits + PRIOR) / (seen - hits + PRIOR)).astype(np.float32)
+    guess[1] *= long
+    often = np.minimum(np.log2(np.where(long, hits[1], hits[0]) + 1), 7).astype(np.int64)
+    return rows[some], guess, often + 8 * (long + (long & agree)), np.where(long, came[1], came[0]).astype(np.int64)
 
 
 def common_hashes() -> dict[int, np.ndarray]:
     return {k: np.sort(hashed_words(words.split())[0]) for k, words in enumerate(COMMON_WORDS.values())}
 
 
-def start_guesses(tokens: Spelled, rows: slice | np.ndarray, tables: np.ndarray, left_out: int) -> Iterator[tuple]:
-    """For each bit of the first bytes: a row of stretched guesses by predictor, the gates and the bits."""
-    for node, bit in tokens.bits(rows):
-        both = np.stack([tables[p].view(np.complex64)[tokens.slot(p, node, START_SLOTS, rows)] for p in START_PREDICTORS])
-        guess, often = stretched_counts(both, bit, left_out, [3, 4])
-        yield guess, often[1] * 8 + often[0], bit
-
-
-def count_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts, weights and corrections for the first bytes of a task's tokens, as `packed_arrays`."""
-    common, mixer = common_hashes(), Mixer(start_weights())
-    tables, before = np.zeros((len(START_PREDICTORS), 2 * START_SLOTS), np.float32), mixer.corrections.copy()
+def count_following(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's two tables of following words, and what its mixer has learned about them."""
+    common, mixer, tables = common_hashes(), Mixer(foretold_weights()), [Following(), Following()]
+    before = mixer.corrections.copy()
     for batch in batches:
         done = 0
         for texts in slices(batch.column("text")):
             train = batch.column("train").slice(done, len(texts)).to_numpy(zero_copy_only=False)
             done += len(texts)
-            tokens = Tokens(texts, train, common)
-            tables += tokens.tables(START_PREDICTORS, START_SLOTS)
-            trained = np.flatnonzero(tokens.weight)
+            tokens = Tokens(texts, common)
+            trained = np.flatnonzero(train[tokens.rows])
+            for t, slots in zip(tables, tokens.slots, strict=True):
+                t.count(slots[trained], tokens.short[trained])
             for i in range(0, len(trained), BATCH):
-                rows = trained[i : i + BATCH]
-                for guess, gate, bit in start_guesses(tokens, rows, tables, 1):
-                    mixer.follow(guess, gate, bit, tokens.weight[rows])
-    found = packed_arrays([*tables, *mixer.learned(before)], TaskContext.get().partitionId())
-    yield pa.RecordBatch.from_pandas(found, preserve_index=False)
+                _, guess, gate, came = foretold(tokens, tables, trained[i : i + BATCH], 1)
+                mixer.follow(guess, gate, came, np.ones(len(came)))
+    found = packed_arrays(mixer.learned(before), TaskContext.get().partitionId())
+    more = pd.DataFrame({"part": np.arange(3, 5, dtype=np.int32), "turn": found["turn"][:2], "data": [t.packed() for t in tables]})
+    yield pa.RecordBatch.from_pandas(pd.concat([found, more]), preserve_index=False)
 
 
-def list_words(batches: Iterator[pa.RecordBatch], tables: np.ndarray, mixer: Mixer) -> Iterator[pa.RecordBatch]:
-    """Rows for each chunk: its documents with their first bytes' score and the numbers of their words, then its dictionary.
+def list_words(batches: Iterator[pa.RecordBatch], tables: list[Following], mixer: Mixer) -> Iterator[pa.RecordBatch]:
+    """Rows for each chunk: its documents with the score of what was foretold and the numbers of their words, then its dictionary.
 
     Words begin with the mark of their text's kind; a mark alone is the end of a text.
     """
     task, chunk = TaskContext.get().partitionId(), 0
-    names = ["chunk", "doc_id", "train", "n_bytes", "start", "tokens", "number", "word", "n"]
+    names = ["chunk", "doc_id", "train", "n_bytes", "foretold", "tokens", "number", "word", "n"]
 
     def dictionary() -> pa.RecordBatch:
         n = len(words)
@@ -193,14 +193,13 @@ def list_words(batches: Iterator[pa.RecordBatch], tables: np.ndarray, mixer: Mix
             part = batch.slice(done, n)
             done += n
             train = part.column("train").to_numpy(zero_copy_only=False)
-            tokens = Tokens(texts, train, common)
-            cost = np.zeros(len(tokens.byte))
-            for i in range(0, len(cost), BATCH):
-                rows = slice(i, i + BATCH)
-                for guess, gate, bit in start_guesses(tokens, rows, tables, 0):
-                    cost[rows] += mixer.cost(guess, gate, bit)
+            tokens = Tokens(texts, common)
             rows, kind = tokens.rows, tokens.kind
-            start = np.bincount(rows, cost[tokens.which], n)
+            cost, hit = np.zeros((2, len(rows)))
+            for i in range(0, len(rows), BATCH):
+                some, guess, gate, came = foretold(tokens, tables, np.arange(i, min(i + BATCH, len(rows))), 0)
+                cost[some], hit[some] = mixer.cost(guess, gate, came), came
+            told = np.bincount(rows, cost, n)
             hashes = mixed(tokens.hashes + kind[rows].astype(np.uint64))
             hashes, first, which = np.unique(hashes, return_index=True, return_inverse=True)
             numbers, new = known.number(hashes)
@@ -210,20 +209,20 @@ def list_words(batches: Iterator[pa.RecordBatch], tables: np.ndarray, mixer: Mix
             counts = np.concatenate([counts, np.zeros(len(first), np.int64)])
             counts += np.bincount(every, train[rows], len(counts)).astype(np.int64)
             width = len(counts)
-            held, times = np.unique(rows * width + every, return_counts=True)
+            held, of, times = np.unique(rows * width + every, return_inverse=True, return_counts=True)
             ends_at = np.searchsorted(held, np.arange(n + 1) * width)
-            each = zip(*(np.split(x.astype(np.int32), ends_at[1:-1]) for x in (held % width, times)), strict=True)
-            lists = pa.array([pack(np.diff(numbers, prepend=0).astype(np.int32), n) for numbers, n in each], pa.binary())
+            each = zip(*(np.split(x.astype(np.int32), ends_at[1:-1]) for x in (held % width, times, np.bincount(of, hit))), strict=True)
+            lists = pa.array([pack(np.diff(numbers, prepend=0).astype(np.int32), *times) for numbers, *times in each], pa.binary())
             empty = [pa.nulls(n, t) for t in (pa.int32(), pa.binary(), pa.int64())]
             ids = pa.array(np.full(n, (task << 24) + chunk))
-            yield pa.RecordBatch.from_arrays([ids, *(part.column(c) for c in ("doc_id", "train", "n_bytes")), pa.array(start), lists, *empty], names)
+            yield pa.RecordBatch.from_arrays([ids, *(part.column(c) for c in ("doc_id", "train", "n_bytes")), pa.array(told), lists, *empty], names)
             if len(known) >= CHUNK_WORDS:
                 yield dictionary()
                 (known, words, counts), chunk = fresh(), chunk + 1
     yield dictionary()
 
 
-class Spelling(Spelled):
+class Spelling:
     """The different beginnings of a group of spelled words, each with its last byte and how many training tokens pass it."""
 
     def __init__(self, words: list[bytes], counts: np.ndarray):
@@ -245,6 +244,24 @@ class Spelling(Spelled):
             self.contexts.append(mixed(context + np.uint64(back)))
         self.contexts.append(texts.hashes(start, first))
 
+    def bits(self, rows: slice | np.ndarray = slice(None)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each of the 8 bits: its node among the bits so far, and its value."""
+        byte = self.byte[rows]
+        for shift in range(7, -1, -1):
+            yield (1 << (7 - shift)) | (byte >> (shift + 1)), (byte >> shift) & 1
+
+    def slot(self, predictor: int, node: np.ndarray, slots: int, rows: slice | np.ndarray = slice(None)) -> np.ndarray:
+        """Where a predictor files the counts of its context and node."""
+        h = (self.contexts[predictor][rows] + node.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        return (h >> np.uint64(64 - (slots.bit_length() - 1))).astype(np.int64)
+
+    def tables(self, predictors: range, slots: int) -> np.ndarray:
+        """Training counts of both values of a bit, by predictor and slot."""
+        rows = np.flatnonzero(self.weight)
+        weight = np.tile(self.weight[rows], 8)
+        count = lambda p: np.bincount(np.concatenate([2 * self.slot(p, node, slots, rows) + bit for node, bit in self.bits(rows)]), weight, 2 * slots)
+        return np.stack([count(p).astype(np.float32) for p in predictors])
+
 
 def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
@@ -259,8 +276,8 @@ def first_weights() -> np.ndarray:
     return out
 
 
-def start_weights() -> np.ndarray:
-    return np.full((START_GATES, len(START_PREDICTORS)), 0.25)
+def foretold_weights() -> np.ndarray:
+    return np.full((FORETOLD_GATES, 2), 0.5)
 
 
 def stretched_counts(both: np.ndarray, bit: np.ndarray, left_out: int, gating: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -332,7 +349,7 @@ class Mixer:
         All bytes that follow one beginning are predicted together, as only their
         errors taken together tell whether a guess was right.
         """
-        turn = np.flatnonzero((spelled.weight > 0) & (spelled.depth > 0))
+        turn = np.flatnonzero(spelled.weight)
         turn = turn[np.argsort(spelled.contexts[-1][turn])]
         for i in range(0, len(turn), BATCH):
             rows = turn[i : i + BATCH]
@@ -340,11 +357,10 @@ class Mixer:
                 self.follow(guess, gate, bit, spelled.weight[rows])
 
     def costs(self, spelled: Spelling, shared: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each beginning's last byte; 0 for first bytes, which are scored in their texts."""
+        """log10 of the probability of each beginning's last byte."""
         out = np.zeros(len(spelled.byte))
-        later = np.flatnonzero(spelled.depth)
-        for i in range(0, len(later), BATCH):
-            rows = later[i : i + BATCH]
+        for i in range(0, len(out), BATCH):
+            rows = slice(i, i + BATCH)
             for guess, gate, bit in self.guesses(spelled, rows, shared, own, 0):
                 out[rows] += self.cost(guess, gate, bit)
         return out
@@ -369,19 +385,34 @@ def packed_arrays(arrays: list[np.ndarray], turn: int) -> pd.DataFrame:
     return pd.DataFrame({"part": np.arange(len(arrays), dtype=np.int32), "turn": turn, "data": data})
 
 
-def summed(rows: DataFrame, sizes: list[int]) -> list[np.ndarray]:
-    """The sum of each part's arrays, added up in steps, so that no task receives them all; zeros where there are none."""
+def add_arrays(part: int, data: pd.Series) -> bytes:
+    return pack(sum(unpack(x, np.float32)[0].astype(float) for x in data).astype(np.float32))
+
 
-    def add(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        total = sum(unpack(x, np.float32)[0].astype(float) for x in pdf["data"])
-        return pd.DataFrame({"part": [key[0]], "turn": [key[1]], "data": [pack(total.astype(np.float32))]})
+def join_following(part: int, data: pd.Series) -> bytes:
+    """One table of following words from several; parts before the third are plain sums."""
+    if part < 3:
+        return add_arrays(part, data)
+    out = Following()
+    for x in data:
+        out.add(np.arange(FOLLOWING_SLOTS), *unpack(x, np.uint32, np.float32, np.float32))
+    return out.packed()
+
+
+def joined(rows: DataFrame, join: Callable[[int, pd.Series], bytes] = add_arrays) -> dict[int, bytes]:
+    """Each part's data, joined in steps, so that no task receives them all."""
+
+    def step(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"part": [key[0]], "turn": [key[1]], "data": [join(key[0], pdf.sort_values("turn")["data"])]})
 
     for _ in range(SUM_STEPS):
-        rows = rows.groupBy("part", F.expr(f"turn div {SUMMED}")).applyInPandas(add, ARRAYS)
-    out = [np.zeros(n, np.float32) for n in sizes]
-    for r in rows.collect():
-        out[r.part] = out[r.part] + unpack(r.data, np.float32)[0]
-    return out
+        rows = rows.groupBy("part", F.expr(f"turn div {SUMMED}")).applyInPandas(step, ARRAYS)
+    return {r.part: bytes(r.data) for r in rows.collect()}
+
+
+def summed(found: dict[int, bytes], sizes: list[int]) -> list[np.ndarray]:
+    """The first parts as arrays; zeros where there are none."""
+    return [unpack(found[i], np.float32)[0] if i in found else np.zeros(n, np.float32) for i, n in enumerate(sizes)]
 
 
 def mixer_sizes(first: np.ndarray) -> list[int]:
@@ -389,7 +420,7 @@ def mixer_sizes(first: np.ndarray) -> list[int]:
 
 
 def word_scores(words: DataFrame) -> DataFrame:
-    """word, `c`, `leads` and `score`, the log10 probability of each marked word after its first byte.
+    """word, `c`, `leads` and `score`, the log10 probability of each marked word's spelling.
 
     `words` is a stored table of `word` and its training count `n`. `c` is the word's
     training count in texts of all kinds, and `leads` marks one of its rows.
@@ -402,7 +433,7 @@ def word_scores(words: DataFrame) -> DataFrame:
     def count(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         return packed_arrays(list(spell(pdf).tables(SHARED, SHARED_SLOTS)), key[0])
 
-    shared = spark.sparkContext.broadcast(np.stack(summed(groups.applyInPandas(count, ARRAYS), [2 * SHARED_SLOTS] * len(SHARED))))
+    shared = spark.sparkContext.broadcast(np.stack(summed(joined(groups.applyInPandas(count, ARRAYS)), [2 * SHARED_SLOTS] * len(SHARED))))
 
     def learn(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         spelled, mixer = spell(pdf), Mixer()
@@ -410,7 +441,7 @@ def word_scores(words: DataFrame) -> DataFrame:
         mixer.learn(spelled, shared.value, spelled.tables(OWN, OWN_SLOTS))
         return packed_arrays(mixer.learned(before), key[0])
 
-    mixer = joint_mixer(first_weights(), *summed(groups.applyInPandas(learn, ARRAYS), mixer_sizes(first_weights())))
+    mixer = joint_mixer(first_weights(), *summed(joined(groups.applyInPandas(learn, ARRAYS)), mixer_sizes(first_weights())))
 
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         spelled = spell(pdf)
@@ -433,15 +464,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), in_training().alias("train"), text_bytes().alias("n_bytes"),
         F.col("text").cast("string").alias("text"),
     )
-    first = start_weights()
-    *tables, weights, seen, corrections = summed(
-        rows.select("train", "text").mapInArrow(count_starts, ARRAYS), [2 * START_SLOTS] * len(START_PREDICTORS) + mixer_sizes(first)
-    )
-    starts = docs.sparkSession.sparkContext.broadcast((np.stack(tables), joint_mixer(first, weights, seen, corrections)))
+    first = foretold_weights()
+    found = joined(rows.select("train", "text").mapInArrow(count_following, ARRAYS), join_following)
+    tables = [Following(*unpack(found[i], np.uint32, np.float32, np.float32)) if i in found else Following() for i in (3, 4)]
+    following = docs.sparkSession.sparkContext.broadcast((tables, joint_mixer(first, *summed(found, mixer_sizes(first)))))
     listed = materialize(
         rows.mapInArrow(
-            lambda batches: list_words(batches, *starts.value),
-            "chunk long, doc_id long, train boolean, n_bytes long, start double, tokens binary, number int, word binary, n long",
+            lambda batches: list_words(batches, *following.value),
+            "chunk long, doc_id long, train boolean, n_bytes long, foretold double, tokens binary, number int, word binary, n long",
         )
     )
     entries = listed.where("word is not null").select("chunk", "number", "word", "n")
@@ -454,18 +484,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
         c, score = np.zeros(len(held), np.int64), np.zeros(len(held))
         c[held["number"]], score[held["number"]] = held["c"], held["score"]
         base = np.log10((c + 0.5) / (total + 0.5 * (different + 1)))
-        lists = [unpack(x, np.int32, np.int32) for x in texts["tokens"]]
-        lists = [(np.cumsum(numbers), times) for numbers, times in lists]
-        out = [(t.sum(), t[c[n] > 0].sum(), base[n] @ t, score[n] @ t) for n, t in lists]
+        lists = [unpack(x, np.int32, np.int32, np.int32) for x in texts["tokens"]]
+        lists = [(np.cumsum(numbers), *times) for numbers, *times in lists]
+        out = [(t.sum(), t[c[n] > 0].sum(), base[n] @ t, score[n] @ (t - hits)) for n, t, hits in lists]
         n_tokens, n_known, base_score, model = zip(*out, strict=True) if out else ((),) * 4
         return pd.DataFrame({
             "doc_id": texts["doc_id"], "train": texts["train"], "n_bytes": texts["n_bytes"], "n_tokens": n_tokens,
-            "n_known": n_known, "base_score": base_score, "score": texts["start"] + np.array(model, float) - np.log10(len(MARKS)),
+            "n_known": n_known, "base_score": base_score, "score": texts["foretold"] + np.array(model, float) - np.log10(len(MARKS)),
         })
 
     # Ids travel as text, as pandas would turn those beside a null into floating point.
     texts = listed.where("word is null").select(
-        F.col("chunk").alias("of"), F.col("doc_id").cast("string").alias("doc_id"), "train", "n_bytes", "start", "tokens"
+        F.col("chunk").alias("of"), F.col("doc_id").cast("string").alias("doc_id"), "train", "n_bytes", "foretold", "tokens"
     )
     out = texts.groupBy("of").cogroup(values.groupBy("chunk")).applyInPandas(
         add_up, "doc_id string, train boolean, n_bytes long, n_tokens long, n_known long, base_score double, score double"

@@ -192,31 +192,29 @@ def test_blocks_fill_the_gaps_beside_large_groups(spark, large):
 
 
 def test_held_out_words_cost_less_than_by_share_alone(docs, spark):
-    """Every token's probability is that of its bits, so all tokens with one first byte stay below one together."""
+    """Every token's probability is that of its bits, so all tokens together stay below one."""
     words = [b"0" + w for w in (b"", b"the", b"then", b"them", b"cat", b"cats", b"\xc3\xa9t\xc3\xa9")]
     table = spark.createDataFrame([(bytearray(w), 50 // (i + 1)) for i, w in enumerate(words)], "word binary, n long")
-    total = Counter()
-    for r in context_mixing.word_scores(table).collect():
-        total[bytes(r.word)[1:2]] += 10**r.score
-    assert len(total) == 4 and all(0.5 < t <= 1 + 1e-9 for t in total.values())
+    total = sum(10**r.score for r in context_mixing.word_scores(table).collect())
+    assert 0.5 < total <= 1
     scored = context_mixing.score_documents(docs).collect()
     assert all(r.score < 0 and r.base_score < 0 and 0 <= r.n_known <= r.n_tokens for r in scored)
     assert {r.train_tokens for r in scored} == {sum(r.n_tokens for r in scored if not r.held_out)}
 
 
-def test_first_bytes_share_one_probability():
-    """After any word, the chances of all 256 first bytes add up to one."""
-    texts = Texts(["the cat saw the dog", "the cow"])
-    seen = context_mixing.Tokens(texts, np.ones(2, bool), context_mixing.common_hashes())
-    assert seen.weight.sum() == 9 and Counter(np.repeat(seen.byte, seen.weight.astype(int))) == Counter(b"tcstd tc ")
-    tables = seen.tables(context_mixing.START_PREDICTORS, context_mixing.START_SLOTS)
-    mixer = context_mixing.Mixer(context_mixing.start_weights())
-    for at in range(len(seen.byte)):
-        every = context_mixing.Spelled()
-        every.byte, every.contexts = np.arange(256), [np.repeat(c[at], 256) for c in seen.contexts]
-        cost = sum(mixer.cost(*guess) for guess in context_mixing.start_guesses(every, slice(None), tables, 0))
-        assert abs((10**cost).sum() - 1) < 1e-6
-        assert 10 ** cost[seen.byte[at]] > 1 / 256
+def test_the_word_that_most_often_follows_is_foretold():
+    """Counts of following words are the same whether texts are counted together or apart."""
+    texts = [["a b a b a c", "b a c"], ["a b a", ""]]
+    common = context_mixing.common_hashes()
+    together, apart = [[context_mixing.Following(), context_mixing.Following()] for _ in range(2)]
+    for held, tables in ((sum(texts, []), together), *((t, apart) for t in texts)):
+        tokens = context_mixing.Tokens(Texts(held), common)
+        for t, slots in zip(tables, tokens.slots, strict=True):
+            t.count(slots, tokens.short)
+    assert all(one.seen.sum() == 16 and (one.seen == other.seen).all() for one, other in zip(together, apart, strict=True))
+    tokens = context_mixing.Tokens(Texts(["a b"]), common)
+    rows, _, _, came = context_mixing.foretold(tokens, together, np.arange(3), 0)
+    assert rows.tolist() == [0, 1, 2] and came.tolist() == [1, 1, 0]  # most start with a, then comes b, then a
 
 
 def test_a_text_in_order_scores_above_its_words_shuffled(spark):
