@@ -46,7 +46,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.divergence_rules import COMMON_WORDS, hashed_words
 from shelfwise.llm.frames import parts, table, text_bytes
 from shelfwise.llm.packed import pack, unpack
-from shelfwise.llm.text import Numbering, Texts, is_among, mixed, slices
+from shelfwise.llm.text import MULTIPLIER, Numbering, Texts, is_among, mixed, slices
 from shelfwise.sources.workspace import materialize, materialized
 
 FOLDS, HELD_OUT = 5, 1
@@ -76,14 +76,17 @@ def in_training() -> Column:
 class Tokens:
     """The tokens of some texts in order, with the text and the hash of each, and each text's kind."""
 
-    def __init__(self, texts: Texts, common: dict[int, np.ndarray]):
+    def __init__(self, texts: Texts, common: tuple[np.ndarray, np.ndarray]):
         n = len(texts)
         starts, ends = texts.words()
         per_text = texts.count(starts)
         self.starts, self.ends = (np.insert(x, np.cumsum(per_text), texts.bounds[1:]) for x in (starts, ends))
         self.rows = rows = np.repeat(np.arange(n), per_text + 1)
         self.hashes = texts.lowered().hashes(self.starts, self.ends)
-        self.kind = np.argmax([np.bincount(rows, is_among(self.hashes, common[k]), n) for k in common], axis=0)
+        known, kinds = common
+        met = np.flatnonzero(is_among(self.hashes, known))
+        of = kinds[:, np.searchsorted(known, self.hashes[met])]
+        self.kind = np.argmax([np.bincount(rows[met], k, n) for k in of], axis=0)
         self.short = (self.hashes >> np.uint64(32)).astype(np.uint32)
         inside = rows[1:] == rows[:-1]
         one, two = np.zeros((2, len(rows)), np.uint64)
@@ -144,8 +147,11 @@ def foretold(tokens: Tokens, tables: list[Following], rows: np.ndarray, left_out
     return rows[some], guess, often + 8 * (long + (long & agree)), np.where(long, came[1], came[0]).astype(np.int64)
 
 
-def common_hashes() -> dict[int, np.ndarray]:
-    return {k: np.sort(hashed_words(words.split())[0]) for k, words in enumerate(COMMON_WORDS.values())}
+def common_hashes() -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all kinds' common words in ascending order, and for each kind which of them it has."""
+    each = [np.sort(hashed_words(words.split())[0]) for words in COMMON_WORDS.values()]
+    known = np.unique(np.concatenate(each))
+    return known, np.stack([is_among(known, k) for k in each])
 
 
 def count_following(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,6 +175,17 @@ def count_following(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_pandas(pd.concat([found, more]), preserve_index=False)
 
 
+def byte_places(texts: Texts) -> np.ndarray:
+    """Where each character, and the end, stands in the texts' UTF-8 bytes."""
+    out = np.arange(len(texts.codes) + 1)
+    for least in (0x80, 0x800, 0x10000):
+        more = texts.codes >= least
+        if not more.any():
+            break
+        out[1:] += np.cumsum(more)
+    return out
+
+
 def list_words(batches: Iterator[pa.RecordBatch], tables: list[Following], mixer: Mixer) -> Iterator[pa.RecordBatch]:
     """Rows for each chunk: its documents with the score of what was foretold and the numbers of their words, then its dictionary.
 
@@ -204,15 +221,23 @@ def list_words(batches: Iterator[pa.RecordBatch], tables: list[Following], mixer
             hashes, first, which = np.unique(hashes, return_index=True, return_inverse=True)
             numbers, new = known.number(hashes)
             first = first[new]
-            words += [MARKS[k] + texts.joined[a:b].encode().lower() for k, a, b in zip(kind[rows[first]], tokens.starts[first], tokens.ends[first], strict=True)]
+            raw, places = texts.joined.encode().lower(), byte_places(texts)
+            spans = (places[x[first]].tolist() for x in (tokens.starts, tokens.ends))
+            words += [MARKS[k] + raw[a:b] for k, a, b in zip(kind[rows[first]].tolist(), *spans, strict=True)]
             every = numbers[which]
             counts = np.concatenate([counts, np.zeros(len(first), np.int64)])
             counts += np.bincount(every, train[rows], len(counts)).astype(np.int64)
             width = len(counts)
-            held, of, times = np.unique(rows * width + every, return_inverse=True, return_counts=True)
+            held = np.sort(2 * (rows * width + every) + hit.astype(np.int64))
+            last = np.flatnonzero(np.append(held[1:] >> 1 != held[:-1] >> 1, True))
+            times, hits = np.diff(last, prepend=-1), np.diff(np.cumsum(held & 1)[last], prepend=0)
+            held = held[last] >> 1
             ends_at = np.searchsorted(held, np.arange(n + 1) * width)
-            each = zip(*(np.split(x.astype(np.int32), ends_at[1:-1]) for x in (held % width, times, np.bincount(of, hit))), strict=True)
-            lists = pa.array([pack(np.diff(numbers, prepend=0).astype(np.int32), *times) for numbers, *times in each], pa.binary())
+            numbers = held % width
+            steps = np.diff(numbers, prepend=0)
+            steps[ends_at[:-1]] = numbers[ends_at[:-1]]  # every text has a token, its end
+            each = zip(*(np.split(x.astype(np.int32), ends_at[1:-1]) for x in (steps, times, hits)), strict=True)
+            lists = pa.array([pack(*arrays) for arrays in each], pa.binary())
             empty = [pa.nulls(n, t) for t in (pa.int32(), pa.binary(), pa.int64())]
             ids = pa.array(np.full(n, (task << 24) + chunk))
             yield pa.RecordBatch.from_arrays([ids, *(part.column(c) for c in ("doc_id", "train", "n_bytes")), pa.array(told), lists, *empty], names)
@@ -222,6 +247,10 @@ def list_words(batches: Iterator[pa.RecordBatch], tables: list[Following], mixer
     yield dictionary()
 
 
+def scaled(node: np.ndarray) -> np.ndarray:
+    return node.astype(np.uint64) * MULTIPLIER
+
+
 class Spelling:
     """The different beginnings of a group of spelled words, each with its last byte and how many training tokens pass it."""
 
@@ -243,6 +272,7 @@ class Spelling:
             context = context * np.uint64(257) + code
             self.contexts.append(mixed(context + np.uint64(back)))
         self.contexts.append(texts.hashes(start, first))
+        self.scaled = [c * MULTIPLIER for c in self.contexts]
 
     def bits(self, rows: slice | np.ndarray = slice(None)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each of the 8 bits: its node among the bits so far, and its value."""
@@ -250,16 +280,19 @@ class Spelling:
         for shift in range(7, -1, -1):
             yield (1 << (7 - shift)) | (byte >> (shift + 1)), (byte >> shift) & 1
 
-    def slot(self, predictor: int, node: np.ndarray, slots: int, rows: slice | np.ndarray = slice(None)) -> np.ndarray:
-        """Where a predictor files the counts of its context and node."""
-        h = (self.contexts[predictor][rows] + node.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        return (h >> np.uint64(64 - (slots.bit_length() - 1))).astype(np.int64)
+    def slots(self, predictor: int, slots: int, nodes: list[np.ndarray], rows: slice | np.ndarray = slice(None)) -> Iterator[np.ndarray]:
+        """Where a predictor files the counts of its context and each node; nodes are scaled like contexts."""
+        context, shift = self.scaled[predictor][rows], np.uint64(64 - (slots.bit_length() - 1))
+        for node in nodes:
+            yield ((context + node) >> shift).view(np.int64)
 
     def tables(self, predictors: range, slots: int) -> np.ndarray:
         """Training counts of both values of a bit, by predictor and slot."""
         rows = np.flatnonzero(self.weight)
         weight = np.tile(self.weight[rows], 8)
-        count = lambda p: np.bincount(np.concatenate([2 * self.slot(p, node, slots, rows) + bit for node, bit in self.bits(rows)]), weight, 2 * slots)
+        nodes, bits = zip(*self.bits(rows), strict=True)
+        nodes, bits = [scaled(n) for n in nodes], np.concatenate(bits)
+        count = lambda p: np.bincount(2 * np.concatenate(list(self.slots(p, slots, nodes, rows))) + bits, weight, 2 * slots)
         return np.stack([count(p).astype(np.float32) for p in predictors])
 
 
@@ -305,11 +338,13 @@ class Mixer:
     def guesses(self, spelled: Spelling, rows: slice | np.ndarray, shared: np.ndarray, own: np.ndarray, left_out: int) -> Iterator[tuple]:
         """For each bit: a row of stretched guesses by predictor, the gates and the bits."""
         grouped = spelled.depth[rows] >= len(SHARED)
-        for node, bit in spelled.bits(rows):
+        nodes, bits = zip(*spelled.bits(rows), strict=True)
+        nodes = [scaled(n) for n in nodes]
+        places = [spelled.slots(p, SHARED_SLOTS if p in SHARED else OWN_SLOTS, nodes, rows) for p in (*SHARED, *OWN)]
+        for bit, *at in zip(bits, *places, strict=True):
             both = np.empty((6, len(bit)), np.complex64)  # a slot's two counts are read as one number
-            for tables, slots, predictors in ((shared, SHARED_SLOTS, SHARED), (own, OWN_SLOTS, OWN)):
-                for i, p in enumerate(predictors):
-                    np.take(tables[i].view(np.complex64), spelled.slot(p, node, slots, rows), out=both[p], mode="clip")
+            for out, counts, slot in zip(both, (*shared, *own), at, strict=True):
+                np.take(counts.view(np.complex64), slot, out=out, mode="clip")
             both[len(SHARED) :] *= grouped
             guess, often = stretched_counts(both, bit, left_out, [2, 5])
             yield guess, np.where(grouped, often[1] * 8 + often[0], 64 + often[0]), bit
@@ -478,7 +513,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     with materialized(entries.groupBy("word").agg(F.sum("n").alias("n"))) as words:
         scored = materialize(word_scores(words))
     total, different = scored.where("leads").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    values = entries.join(scored, "word").select("chunk", "number", "c", "score")
+    # Scored words are distinct, so they spread evenly and need no sorting to be looked up.
+    values = entries.join(scored.hint("shuffle_hash"), "word").select("chunk", "number", "c", "score")
 
     def add_up(texts: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         c, score = np.zeros(len(held), np.int64), np.zeros(len(held))
