@@ -55,7 +55,7 @@ MARKS = [b"%d" % k for k in range(len(COMMON_WORDS))]
 CHUNK_WORDS = 400_000
 GROUP_WORDS = 80_000
 #: How many arrays one task adds up, and how often sums are summed again.
-SUMMED, SUM_STEPS = 128, 3
+SUMMED, SUM_STEPS = 16, 5
 SHARED_SLOTS = 1 << 19
 OWN_SLOTS = 1 << 20
 #: Contexts of up to three bytes are shared by all groups. Words are grouped by as
