@@ -7,14 +7,16 @@ lowest id per SKU among otherwise valid rows. Accepted rows are written
 unchanged as the table; rejected rows go to a quarantine with the table name
 and the rule. Writes replace earlier outputs, so a rerun never doubles rows.
 
-Every rule is a column expression or a join with a small key set, so a load is
-a few shuffles per table whatever its size. Each link is one left join, in which
-rows with a NULL link or SKU are spread over many tasks.
+Only keys and link values are shuffled to find repeated keys and missing parents.
+Whole rows then meet these lists where they are read, and just the rows whose key
+repeats are compared with each other. Lists too long for that are joined by a
+shuffle, in which rows with a NULL link or SKU are spread over many tasks.
 """
 
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,6 +34,15 @@ RULE = "_rule"
 # Join keys that rows without a SKU are spread over.
 NULL_SKU_PARTS = 256
 
+# Values that a list may hold to be sent to every executor.
+LISTED_VALUES = 4_000_000
+
+
+def short_list(values: DataFrame, scratch: ExitStack | None = None) -> DataFrame:
+    """A written list of values, marked for a broadcast join unless it is long; deleted when `scratch` closes."""
+    listed = scratch.enter_context(materialized(values)) if scratch else materialize(values)
+    return F.broadcast(listed) if listed.count() <= LISTED_VALUES else listed
+
 
 def _first_rule(df: DataFrame, rule: str, broken: Column) -> DataFrame:
     """Record `rule` for rows that break it and have no earlier broken rule."""
@@ -87,23 +98,21 @@ def _check_rules(rows: DataFrame, table: str) -> DataFrame:
     return rows
 
 
-def _link_rules(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
-    """Tag rows whose non-NULL link value is absent from the parent's keys."""
+def _link_rules(
+    rows: DataFrame, table: str, parents: dict[str, DataFrame], raw: DataFrame, scratch: ExitStack | None = None
+) -> DataFrame:
+    """Tag rows whose non-NULL link value is absent from the parent's keys; `raw` holds the same link values."""
     for link in LINKS:
         if link.child != table or link.parent not in parents:
             continue
-        keys = (
-            parents[link.parent]
-            .select(F.col(link.parent_key).cast("long").alias("_link"))
-            .where(F.col("_link").isNotNull())
-            .distinct()
-            .withColumn("_found", F.lit(True))
-        )
+        keys = parents[link.parent].select(F.col(link.parent_key).cast("long").alias("_absent"))
+        linked = raw.select(F.col(link.column).cast("long").alias("_absent")).where(F.col("_absent").isNotNull()).distinct()
+        absent = short_list(linked.join(keys, "_absent", "left_anti"), scratch)
         # A NULL link breaks no rule; its row joins by a hash of its key, so that such rows don't meet in one task.
         spread = F.coalesce(F.col(link.column).cast("long"), F.xxhash64(TABLES[table].key))
-        joined = rows.withColumn("_link", spread).join(keys, "_link", "left")
-        absent = F.col(link.column).isNotNull() & F.col("_found").isNull()
-        rows = _first_rule(joined, f"foreign_key:{link.column}", absent).drop("_link", "_found")
+        joined = rows.withColumn("_link", spread).join(absent, F.col("_link") == F.col("_absent"), "left")
+        broken = F.col(link.column).isNotNull() & F.col("_absent").isNotNull()
+        rows = _first_rule(joined, f"foreign_key:{link.column}", broken).drop("_link", "_absent")
     return rows
 
 
@@ -132,14 +141,23 @@ class Validated:
     rejected: DataFrame
 
 
-def tag(df: DataFrame, table: str, parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Distinct rows with the first rule that each breaks, or NULL."""
+def tag(
+    df: DataFrame, table: str, parents: dict[str, DataFrame] | None = None, scratch: ExitStack | None = None
+) -> DataFrame:
+    """Distinct rows with the first rule that each breaks, or NULL. They can be read until `scratch` closes."""
     spec = TABLES[table]
-    rows = apply_defaults(df, table).dropDuplicates().withColumn(RULE, F.lit(None).cast(T.StringType()))
-    rows = _key_rule(rows, spec.key)
+    raw = apply_defaults(df, table)
+    untagged = raw.withColumn(RULE, F.lit(None).cast(T.StringType()))
+    key = F.col(spec.key)
+    counted = raw.where(key.isNotNull()).groupBy(key.alias("_repeated")).agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = short_list(counted.where("_rows > 1").select("_repeated"), scratch)
+    same_key = key == F.col("_repeated")
+    once = untagged.where(key.isNotNull()).join(repeated, same_key, "left_anti")
+    several = untagged.join(repeated, same_key, "left_semi").unionByName(untagged.where(key.isNull()))
+    rows = once.unionByName(_key_rule(several.dropDuplicates(), spec.key).select(once.columns))
     rows = _size_rules(rows, table)
     rows = _check_rules(rows, table)
-    rows = _link_rules(rows, table, parents or {})
+    rows = _link_rules(rows, table, parents or {}, raw, scratch)
     if table == "products":
         rows = _unique_sku_rule(rows)
     return rows
@@ -171,7 +189,7 @@ def validate_batch(df: DataFrame, table: str, parents: dict[str, DataFrame] | No
     rows = _first_rule(rows, "primary_key", F.col(TABLES[table].key).isNull())
     rows = _size_rules(rows, table)
     rows = _check_rules(rows, table)
-    rows = _link_rules(rows, table, parents or {})
+    rows = _link_rules(rows, table, parents or {}, rows)
     spec = TABLES[table]
     return Validated(
         table,
@@ -224,8 +242,8 @@ def load_table(
     it can skip collapsing copies (`copies=False`).
     """
     table_dir = table_path(target, table)
-    with materialized(tag(raw, table, parents)) as rows:  # both parts are written from one validation
-        result = split(rows, table)
+    with ExitStack() as scratch:
+        result = split(tag(raw, table, parents, scratch), table)
         write_table(result.accepted, table_dir, table)
         result.rejected.write.mode("overwrite").parquet(quarantine_path(target, table))
     stored = read_table(spark, table_dir, table)
