@@ -44,3 +44,12 @@ def test_late_parents_admit_rows_and_smaller_products_push_others_out(spark, tmp
     again = updates.merge(spark, second, folder).where("batch = 3")
     assert again.where("rows_added > 0 or rows_removed > 0").isEmpty()
     assert ids(updates.accepted(spark, folder, "order_items")) == [3]
+
+
+def test_a_merge_writes_only_new_rows(spark, tmp_path):
+    folder = str(tmp_path / "store")
+    ann, bo = (1, "Ann", None, None, None), (2, "Bo", None, None, None)
+    updates.merge(spark, {"customers": frame(spark, "customers", [ann])}, folder)
+    updates.merge(spark, {"customers": frame(spark, "customers", [ann, bo])}, folder)
+    assert ids(spark.read.parquet(f"{folder}/customers/accepted/batch=2")) == [2]
+    assert ids(updates.accepted(spark, folder, "customers")) == [1, 2]
