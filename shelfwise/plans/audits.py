@@ -1,8 +1,8 @@
 """Integrity audits: the declared rules, reported as violations instead of rejected writes.
 
 Parquet tables cannot enforce keys, checks or column sizes, so each declared
-rule becomes a job that returns the rows breaking it. Every audit is a single
-scan per table; key audits are aggregations (partial aggregation first), and
+rule becomes a job that returns the rows breaking it. Key audits count each key in
+one of many tasks, whose number follows the table's rows, and
 link audits pre-aggregate child values before an anti-join with the parent keys.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.plans.common import spread
 from shelfwise.sources.schema import CHECKS, LINKS, TABLES, UNIQUE
 
 
@@ -36,8 +37,11 @@ PK_SCHEMA = T.StructType(
 
 def audit_primary_key(df: DataFrame, table: str, key: str) -> DataFrame:
     """Key values of one table that are NULL or held by more than one row (copies included)."""
-    counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    bad = counted.where(F.col(key).isNull() | (F.col("rows") > 1))
+    rows = F.count(F.lit(1)).alias("rows")
+    # Nearly all keys differ, so counting them before the shuffle would only fill memory. NULL keys are counted there.
+    filled = spread(df.select(key).where(F.col(key).isNotNull()), df.count(), key)
+    missing = df.select(key).where(F.col(key).isNull())
+    bad = filled.groupBy(key).agg(rows).where(F.col("rows") > 1).unionByName(missing.groupBy(key).agg(rows))
     return bad.select(
         F.lit(table).alias("table_name"),
         F.lit(key).alias("key_column"),

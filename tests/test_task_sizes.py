@@ -2,7 +2,7 @@
 
 from helpers import frame, same_rows
 
-from shelfwise.plans import baskets, common
+from shelfwise.plans import audits, baskets, common
 
 
 def lines(spark, orders):
@@ -15,3 +15,11 @@ def test_pairs_are_counted_in_tasks_that_follow_the_lines(spark, monkeypatch):
     counts = baskets.pair_counts(baskets.order_products(items, None), rows=40)
     assert counts.rdd.getNumPartitions() == 20
     assert same_rows(counts, [(0, 1, 20)])
+
+
+def test_keys_are_audited_in_tasks_that_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 2)
+    items = lines(spark, 20).unionByName(frame(spark, "order_items", [(3, 1, 1, 1, None), (None, 1, 1, 1, None), (None, 1, 1, 1, None)]))
+    found = audits.audit_primary_key(items, "order_items", "order_item_id")
+    assert found.rdd.getNumPartitions() >= 20
+    assert same_rows(found.select("key_value", "rows"), [(3, 2), (None, 2)])
