@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import days_between
 from shelfwise.functions.exact import ratio
-from shelfwise.plans.common import is_sale, non_null
+from shelfwise.plans.common import is_sale, non_null, spread
 
 
 def supplier_lead_times(purchases: DataFrame, suppliers: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -32,10 +32,11 @@ def supplier_lead_times(purchases: DataFrame, suppliers: DataFrame, ledger: Data
         .groupBy("warehouse_id", "product_id", F.to_date("transaction_date").alias("day"))
         .agg(F.max("transaction_date").alias("last_sale"))
     )
-    later = Window.partitionBy("warehouse_id", "product_id").orderBy("number").rangeBetween(1, Window.unboundedFollowing)
-    same_day = Window.partitionBy("warehouse_id", "product_id", "number")
+    # Latest day first: a frame that only grows is kept up row by row, one that shrinks is read again for each row.
+    latest_first = Window.partitionBy("warehouse_id", "product_id").orderBy(F.desc("number"))
+    later, same_day = latest_first.rangeBetween(Window.unboundedPreceding, -1), latest_first.rangeBetween(0, 0)
     first = (
-        received.unionByName(sold, allowMissingColumns=True)
+        spread(received.unionByName(sold, allowMissingColumns=True), ledger.count(), "warehouse_id", "product_id")
         .withColumn("number", F.unix_date("day"))
         .withColumn("next_day", F.min(F.when(F.col("last_sale").isNotNull(), F.col("day"))).over(later))
         .withColumn("last_sale", F.max("last_sale").over(same_day))
