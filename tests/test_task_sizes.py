@@ -17,6 +17,18 @@ def test_pairs_are_counted_in_tasks_that_follow_the_lines(spark, monkeypatch):
     assert same_rows(counts, [(0, 1, 20)])
 
 
+def test_pairs_are_formed_without_sorting_or_joining_whole_orders(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, "-1")  # plan as for large tables
+    try:
+        counts = baskets.pair_counts(baskets.order_products(lines(spark, 20), None), rows=40)
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+        assert same_rows(counts, [(0, 1, 20)])
+    finally:
+        spark.conf.unset(limit)
+
+
 def test_keys_are_audited_in_tasks_that_follow_the_rows(spark, monkeypatch):
     monkeypatch.setattr(common, "ROWS_PER_TASK", 2)
     items = lines(spark, 20).unionByName(frame(spark, "order_items", [(3, 1, 1, 1, None), (None, 1, 1, 1, None), (None, 1, 1, 1, None)]))
