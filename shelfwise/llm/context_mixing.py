@@ -46,7 +46,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.divergence_rules import COMMON_WORDS, hashed_words
 from shelfwise.llm.frames import parts, table, text_bytes
 from shelfwise.llm.packed import pack, unpack
-from shelfwise.llm.text import MULTIPLIER, Numbering, Texts, is_among, mixed, slices
+from shelfwise.llm.text import MULTIPLIER, Numbering, Texts, is_among, mixed, release_memory, slices
 from shelfwise.sources.workspace import materialize, materialized
 
 FOLDS, HELD_OUT = 5, 1
@@ -159,6 +159,7 @@ def count_following(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     common, mixer, tables = common_hashes(), Mixer(foretold_weights()), [Following(), Following()]
     before = mixer.corrections.copy()
     for batch in batches:
+        release_memory()
         done = 0
         for texts in slices(batch.column("text")):
             train = batch.column("train").slice(done, len(texts)).to_numpy(zero_copy_only=False)
@@ -204,6 +205,7 @@ def list_words(batches: Iterator[pa.RecordBatch], tables: list[Following], mixer
     fresh = lambda: (Numbering(), [], np.zeros(0, np.int64))
     known, words, counts = fresh()
     for batch in batches:
+        release_memory()
         done = 0
         for texts in slices(batch.column("text")):
             n = len(texts)
@@ -463,7 +465,10 @@ def word_scores(words: DataFrame) -> DataFrame:
     spark = words.sparkSession
     group = F.pmod(F.xxhash64(F.substring("word", 2, len(SHARED))), F.lit(parts(words.count(), GROUP_WORDS)))
     groups = words.groupBy(group)
-    spell = lambda pdf: Spelling([bytes(w) + b" " for w in pdf["word"]], pdf["n"].to_numpy())
+
+    def spell(pdf: pd.DataFrame) -> Spelling:
+        release_memory()
+        return Spelling([bytes(w) + b" " for w in pdf["word"]], pdf["n"].to_numpy())
 
     def count(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         return packed_arrays(list(spell(pdf).tables(SHARED, SHARED_SLOTS)), key[0])
@@ -517,6 +522,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     values = entries.join(scored.hint("shuffle_hash"), "word").select("chunk", "number", "c", "score")
 
     def add_up(texts: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        release_memory()
         c, score = np.zeros(len(held), np.int64), np.zeros(len(held))
         c[held["number"]], score[held["number"]] = held["c"], held["score"]
         base = np.log10((c + 0.5) / (total + 0.5 * (different + 1)))

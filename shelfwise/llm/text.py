@@ -130,11 +130,16 @@ class Texts:
         return np.repeat(np.arange(len(self)), self.count(starts))
 
 
+def release_memory() -> None:
+    """Return what Arrow has freed to the system; a Python worker would keep it for its next tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(column: pa.Array, limit: int = SLICE_CHARS) -> Iterator[Texts]:
     """The texts of a column in order, in slices of about `limit` characters; null counts as empty."""
     held, size = [], 0
-    for text in column.to_pylist():
-        text = text or ""
+    for value in column:  # one by one, as a list would hold all texts of the batch once more
+        text = value.as_py() or ""
         if held and size + len(text) > limit:
             yield Texts(held)
             held, size = [], 0

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm import (
     byte_pairs, components, context_mixing, divergence_rules, packing, rule_ensemble, sharding, simhash, suffix_dedup,
 )
-from shelfwise.llm.text import Texts
+from shelfwise.llm.text import Texts, slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCHEMA = "doc_id long, text string, bytes string, chunk int, shard string, n long"
@@ -266,3 +267,17 @@ def test_a_long_chain_is_one_component(spark, monkeypatch):
     found = components.components(chain).collect()
     assert len(found) == 1001 and {r.root for r in found} == {0}
     assert len(written) <= 15
+
+
+def test_slices_read_texts_one_by_one():
+    read = []
+
+    def column():
+        for value in pa.array(["six in", "length", None, "short"]):
+            read.append(value)
+            yield value
+
+    found = slices(column(), limit=6)
+    assert next(found).joined == "six in"
+    assert len(read) == 2
+    assert [len(texts) for texts in found] == [2, 1]
