@@ -54,6 +54,8 @@ FOLDS, HELD_OUT = 5, 1
 MARKS = [b"%d" % k for k in range(len(COMMON_WORDS))]
 CHUNK_WORDS = 400_000
 GROUP_WORDS = 80_000
+#: Characters of the texts whose words are listed at once, beside the dictionary.
+LISTED_CHARS = 1 << 19
 #: How many arrays one task adds up, and how often sums are summed again.
 SUMMED, SUM_STEPS = 16, 5
 SHARED_SLOTS = 1 << 19
@@ -207,7 +209,7 @@ def list_words(batches: Iterator[pa.RecordBatch], tables: list[Following], mixer
     for batch in batches:
         release_memory()
         done = 0
-        for texts in slices(batch.column("text")):
+        for texts in slices(batch.column("text"), LISTED_CHARS):
             n = len(texts)
             part = batch.slice(done, n)
             done += n
@@ -267,14 +269,14 @@ class Spelling:
         self.byte = texts.codes[first].astype(np.int64)
         self.weight = np.bincount(self.which, counts[row], len(first))
         self.depth = depth = first - start - 1
-        self.contexts = []
+        contexts = []
         context = np.zeros(len(first), np.uint64)
         for back in range(1, 6):
             code = np.where(depth + 1 >= back, texts.codes[first - np.minimum(back, depth + 1)].astype(np.uint64) + np.uint64(1), np.uint64(0))
             context = context * np.uint64(257) + code
-            self.contexts.append(mixed(context + np.uint64(back)))
-        self.contexts.append(texts.hashes(start, first))
-        self.scaled = [c * MULTIPLIER for c in self.contexts]
+            contexts.append(mixed(context + np.uint64(back)))
+        self.beginning = texts.hashes(start, first)
+        self.scaled = [c * MULTIPLIER for c in (*contexts, self.beginning)]
 
     def bits(self, rows: slice | np.ndarray = slice(None)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each of the 8 bits: its node among the bits so far, and its value."""
@@ -291,11 +293,15 @@ class Spelling:
     def tables(self, predictors: range, slots: int) -> np.ndarray:
         """Training counts of both values of a bit, by predictor and slot."""
         rows = np.flatnonzero(self.weight)
-        weight = np.tile(self.weight[rows], 8)
-        nodes, bits = zip(*self.bits(rows), strict=True)
-        nodes, bits = [scaled(n) for n in nodes], np.concatenate(bits)
-        count = lambda p: np.bincount(2 * np.concatenate(list(self.slots(p, slots, nodes, rows))) + bits, weight, 2 * slots)
-        return np.stack([count(p).astype(np.float32) for p in predictors])
+        weight = self.weight[rows]
+        out = np.empty((len(predictors), 2 * slots), np.float32)
+        for counts, p in zip(out, predictors, strict=True):
+            each = np.zeros(2 * slots)
+            for node, bit in self.bits(rows):  # one by one, as all bits together take eight times the memory
+                for at in self.slots(p, slots, [scaled(node)], rows):
+                    np.add.at(each, 2 * at + bit, weight)
+            counts[:] = each
+        return out
 
 
 def squash(x: np.ndarray) -> np.ndarray:
@@ -387,7 +393,7 @@ class Mixer:
         errors taken together tell whether a guess was right.
         """
         turn = np.flatnonzero(spelled.weight)
-        turn = turn[np.argsort(spelled.contexts[-1][turn])]
+        turn = turn[np.argsort(spelled.beginning[turn])]
         for i in range(0, len(turn), BATCH):
             rows = turn[i : i + BATCH]
             for guess, gate, bit in self.guesses(spelled, rows, shared, own, 1):
@@ -468,7 +474,9 @@ def word_scores(words: DataFrame) -> DataFrame:
 
     def spell(pdf: pd.DataFrame) -> Spelling:
         release_memory()
-        return Spelling([bytes(w) + b" " for w in pdf["word"]], pdf["n"].to_numpy())
+        spelled = Spelling([bytes(w) + b" " for w in pdf["word"]], pdf["n"].to_numpy())
+        release_memory()
+        return spelled
 
     def count(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         return packed_arrays(list(spell(pdf).tables(SHARED, SHARED_SLOTS)), key[0])

@@ -7,6 +7,7 @@ batch holds; only a single text longer than the bound makes a larger slice.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from copy import copy
 
@@ -130,9 +131,15 @@ class Texts:
         return np.repeat(np.arange(len(self)), self.count(starts))
 
 
+#: Returns NumPy's freed arrays to the system; only the GNU C library has it.
+_trim = getattr(ctypes.pythonapi, "malloc_trim", None)
+
+
 def release_memory() -> None:
-    """Return what Arrow has freed to the system; a Python worker would keep it for its next tasks."""
+    """Return what Arrow and NumPy have freed to the system; a Python worker would keep it for its next tasks."""
     pa.default_memory_pool().release_unused()
+    if _trim is not None:
+        _trim(0)
 
 
 def slices(column: pa.Array, limit: int = SLICE_CHARS) -> Iterator[Texts]:

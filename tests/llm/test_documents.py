@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm import (
     byte_pairs, components, context_mixing, divergence_rules, packing, rule_ensemble, sharding, simhash, suffix_dedup,
 )
-from shelfwise.llm.text import Texts, slices
+from shelfwise.llm.text import Texts, release_memory, slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCHEMA = "doc_id long, text string, bytes string, chunk int, shard string, n long"
@@ -281,3 +282,24 @@ def test_slices_read_texts_one_by_one():
     assert next(found).joined == "six in"
     assert len(read) == 2
     assert [len(texts) for texts in found] == [2, 1]
+
+
+def test_memory_of_freed_arrays_goes_back_to_the_system():
+    held = lambda: int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+    arrays = [np.ones(8000) for _ in range(2000)]  # small enough to come from the heap
+    last, before = arrays[-1], held()
+    del arrays
+    release_memory()
+    assert before - held() > 100e6
+    assert last.sum() == 8000
+
+
+def test_spelled_words_are_counted_one_bit_at_a_time():
+    words = [b"0%06d " % i for i in range(50_000)]
+    spelled = context_mixing.Spelling(words, np.ones(len(words), np.int64))
+    tracemalloc.start()
+    counts = spelled.tables(range(2), 1 << 10)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100 * len(spelled.byte)
+    assert counts.sum() == 2 * 8 * 7 * len(words)
